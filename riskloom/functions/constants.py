@@ -14,6 +14,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sql_double(value: float) -> str:
+    """A double for use in SQL text, exact to the last bit."""
+    return f"double('{float(value)!r}')"
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A literal ``array<double>``."""
     return constant([float(value) for value in values], "array<double>")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom.functions.constants import sql_double
+
 
 def finite(value: Column) -> Column:
     """The value, or null where it is NaN or infinite."""
@@ -23,9 +27,19 @@ def or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    """The quotient, or 0 where the denominator is."""
-    return or_zero(F.try_divide(numerator, denominator))
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of SQL expressions, each times its weight.
+
+    Terms are held within ±1e300, since two that overflow in opposite directions have no sum.
+    """
+    terms = [
+        f"least(greatest({value} * {sql_double(weight)}, -1e300), 1e300)"
+        for value, weight in weights.items()
+    ]
+    # Adding in pairs keeps the expression shallow, however many terms there are.
+    while len(terms) > 1:
+        terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
+    return F.expr(terms[0] if terms else "0D")
 
 
 def logistic(margin: Column) -> Column:
@@ -44,16 +58,23 @@ def over(aggregate: Column, window: WindowSpec | None) -> Column:
     return aggregate if window is None else aggregate.over(window)
 
 
-def weighted_squares(value: Column, weight: Column, window: WindowSpec | None = None) -> Column:
+def weighted_squares(value: str, weight: str, window: WindowSpec | None = None) -> Column:
     """Aggregate: the weighted sum of squared deviations from the weighted mean.
 
     The textbook ``sum(w * x * x) - sum(w * x) ** 2 / sum(w)`` loses every digit for large values
     with a small spread. The terms ``w * (x - mean)`` add up to zero, so the same quantity is the
     row count times their covariance with ``x``, which Spark computes stably in one pass.
-    The value may be null only where the weight is 0.
+    Value and weight are SQL expressions; the value may be null only where the weight is 0.
     """
-    mean = F.try_divide(over(F.sum(weight * value), window), over(F.sum(weight), window))
-    with_product = over(F.covar_pop(weight * value, value), window)
-    with_weight = over(F.covar_pop(weight, value), window)
-    squares = over(F.count(value), window) * (with_product - mean * with_weight)
+    rows, total, weights, with_product, with_weight = (
+        over(F.expr(aggregate), window)
+        for aggregate in (
+            f"count({value})",
+            f"sum({weight} * {value})",
+            f"sum({weight})",
+            f"covar_pop({weight} * {value}, {value})",
+            f"covar_pop({weight}, {value})",
+        )
+    )
+    squares = rows * (with_product - F.try_divide(total, weights) * with_weight)
     return F.greatest(squares, F.lit(0.0))

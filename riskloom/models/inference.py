@@ -8,59 +8,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import doubles
-from riskloom.functions.numeric import clamp, logistic
+from riskloom.functions.constants import constant
+from riskloom.functions.numeric import logistic, or_zero, weighted_sum
 from riskloom.functions.scores import credit_score
 from riskloom.models.model import FOREST, LOGISTIC, RiskModel
 from riskloom.models.trees import as_matrix, sum_of_leaves
-from riskloom.operators.encoding import input_vector
+from riskloom.operators.encoding import PREFIXES, STATISTIC_INPUTS, indicator_name, input_vector
 
-# Terms are held within this, since two that overflow in opposite directions have no sum.
-_LARGEST_TERM = 1e300
 
-
-def margin(model: RiskModel, inputs: Column) -> Column:
-    """The model's margin for an ``array<double>`` of its inputs; null for a null array."""
-    if model.family == LOGISTIC:
-        terms = F.zip_with(inputs, doubles(model.weights), lambda value, weight: value * weight)
-        return F.aggregate(
-            terms,
-            F.lit(float(model.intercept)),
-            lambda total, term: total + clamp(term, -_LARGEST_TERM, _LARGEST_TERM),
-        )
-
-    trees, width = model.trees, len(model.feature_names)
-
-    @F.arrow_udf("double")
-    def reached_leaves(batch: pa.Array) -> pa.Array:
-        is_null = batch.is_null().to_numpy(zero_copy_only=False)
-        return pa.array(sum_of_leaves(trees, as_matrix(batch, width)), mask=is_null)
-
-    leaves = reached_leaves(inputs)
-    return leaves / model.leaf_divisor if model.family == FOREST else model.intercept + leaves
-
-
-def probability(model: RiskModel, inputs: Column) -> Column:
-    """The probability of high risk for an ``array<double>`` of the model's inputs."""
-    value = margin(model, inputs)
-    return value if model.family == FOREST else logistic(value)
+def input_probability(model: RiskModel) -> Column:
+    """The probability of high risk for a row's ``inputs`` array; null if that is null."""
+    if model.family != LOGISTIC:
+        return _tree_probability(model, F.col("inputs"))
+    terms = weighted_sum({f"inputs[{at}]": weight for at, weight in enumerate(model.weights)})
+    return F.when(F.col("inputs").isNotNull(), logistic(model.intercept + terms))
 
 
 def customer_probability(model: RiskModel) -> Column:
     """The probability for a row of customer features, encoded by the model's own vocabulary."""
-    return probability(model, input_vector(model.feature_names))
+    if model.family != LOGISTIC:
+        return _tree_probability(model, input_vector(model.feature_names))
+    weights = dict(zip(model.feature_names, model.weights))
+    statistics = {column: weights.pop(name, 0.0) for name, column in STATISTIC_INPUTS.items()}
+    of_indicator = constant(weights, "map<string,double>")
+    modes = sum(or_zero(of_indicator[indicator_name(mode)]) for mode in PREFIXES)
+    return logistic(model.intercept + weighted_sum(statistics) + modes)
 
 
 def with_score(rows: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``risk_probability`` and ``credit_score`` to rows with ``inputs``."""
-    predicted = rows.withColumn("risk_probability", probability(model, F.col("inputs")))
+    predicted = rows.withColumn("risk_probability", input_probability(model))
     return predicted.withColumn("credit_score", credit_score(F.col("risk_probability")))
 
 
 def score_features(features: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``risk_probability`` and ``credit_score`` to customer features."""
-    encoded = features.withColumn("inputs", input_vector(model.feature_names))
-    return with_score(encoded, model).drop("inputs")
+    predicted = features.withColumn("risk_probability", customer_probability(model))
+    return predicted.withColumn("credit_score", credit_score(F.col("risk_probability")))
 
 
 def apply_each(features: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
@@ -68,3 +52,16 @@ def apply_each(features: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
     each = F.array(*map(customer_probability, models)).cast("array<double>")
     predicted = features.withColumn("_each", each)
     return predicted.select("*", F.posexplode("_each").alias("place", "probability")).drop("_each")
+
+
+def _tree_probability(model: RiskModel, inputs: Column) -> Column:
+    trees, width = model.trees, len(model.feature_names)
+
+    @F.arrow_udf("double")
+    def reached_leaves(batch: pa.Array) -> pa.Array:
+        is_null = batch.is_null().to_numpy(zero_copy_only=False)
+        return pa.array(sum_of_leaves(trees, as_matrix(batch, width)), mask=is_null)
+
+    if model.family == FOREST:
+        return reached_leaves(inputs) / model.leaf_divisor
+    return logistic(model.intercept + reached_leaves(inputs))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant
-from riskloom.models import inference
+from riskloom.functions.numeric import logistic, weighted_sum
 from riskloom.models.fitting import examples_of, fit_logistic
 from riskloom.models.model import RiskModel
 from riskloom.operators.woe import WOE_COLUMNS, WoeBins, edge_of_bin
@@ -24,29 +24,23 @@ class Scorecard:
     model: RiskModel
 
     @classmethod
-    def fit(cls, bins: WoeBins, encoded: DataFrame, C: float = 1.0) -> Scorecard:
-        """Fit the penalised model to the ``is_high_risk`` of encoded customers."""
-        with examples_of(encoded, list(WOE_COLUMNS), inputs=_inputs()) as examples:
+    def fit(
+        cls, bins: WoeBins, encoded: DataFrame, label: str = "is_high_risk", C: float = 1.0
+    ) -> Scorecard:
+        """Fit the penalised model to customers that the bins have encoded."""
+        inputs = F.array(*WOE_COLUMNS.values())
+        with examples_of(encoded, list(WOE_COLUMNS), inputs=inputs, label=label) as examples:
             return cls(bins, fit_logistic(examples, C).model)
 
     @classmethod
     def imitate(cls, bins: WoeBins, encoded: DataFrame, target: str) -> Scorecard:
-        """Fit, without penalty, to another model's probability in the ``target`` column.
-
-        The cross-entropy against a probability ``p`` is the log loss of two rows: label 1 with
-        weight ``p``, and label 0 with weight ``1 - p``.
-        """
-        p = F.col(target)
-        sides = F.stack(F.lit(2), F.lit(1), p, F.lit(0), 1.0 - p).alias("side", "share")
-        rows = encoded.select("customer_id", *WOE_COLUMNS.values(), sides).where("share > 0")
-        with examples_of(
-            rows, list(WOE_COLUMNS), inputs=_inputs(), label="side", weight="share"
-        ) as examples:
-            return cls(bins, fit_logistic(examples, C=math.inf).model)
+        """Minimise, without penalty, the cross-entropy against another model's probability."""
+        return cls.fit(bins, encoded, label=target, C=math.inf)
 
     def probability(self) -> Column:
         """The probability of high risk for an encoded customer."""
-        return inference.probability(self.model, _inputs())
+        weights = dict(zip(WOE_COLUMNS.values(), self.model.weights))
+        return logistic(self.model.intercept + weighted_sum(weights))
 
     def to_table(self) -> DataFrame:
         """The card: a customer's log-odds are the intercept plus one bin's for each feature."""
@@ -64,7 +58,3 @@ class Scorecard:
             bins.sparkSession, [("intercept", self.model.intercept)], "feature string, log_odds double"
         )
         return bins.unionByName(intercept, allowMissingColumns=True)
-
-
-def _inputs() -> Column:
-    return F.array(*WOE_COLUMNS.values())

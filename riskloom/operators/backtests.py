@@ -14,7 +14,7 @@ from riskloom.functions.scores import predicted_class, score_band
 from riskloom.functions.times import month_start
 from riskloom.models.model import RiskModel
 from riskloom.operators.metrics import CONFUSION, confusion_cells, evaluate, with_rates
-from riskloom.operators.ordering import Slices, running_totals
+from riskloom.operators.ordering import totals_by_value
 from riskloom.operators.requests import distinct_scores
 from riskloom.operators.selection import is_greatest
 from riskloom.sources.workspace import materialize
@@ -98,22 +98,17 @@ def false_alarms_by_spending(customers: DataFrame, loans: DataFrame) -> DataFram
     has repaid a loan and defaulted on none. Equal spenders share a decile.
     """
     records = ended(loans).groupBy("customer_id").agg(F.max("defaulted").alias("ever_defaulted"))
-    reliable = F.col("ever_defaulted") == 0
+    reliable = F.col("ever_defaulted").eqNullSafe(0).cast("int")
     counts = {
-        "customers": F.count("*"),
-        "reliable": F.count_if(reliable),
-        "proxy_flagged": F.count_if(reliable & (F.col("is_high_risk") == 1)),
-        "model_flagged": F.count_if(reliable & (predicted_class(F.col("risk_probability")) == 1)),
+        "customers": F.lit(1),
+        "reliable": reliable,
+        "proxy_flagged": reliable * F.col("is_high_risk"),
+        "model_flagged": reliable * predicted_class(F.col("risk_probability")),
     }
-    levels = materialize(
-        customers.join(records, "customer_id", "left")
-        .groupBy("monetary")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-    )
-    slice_number = Slices.of(levels, "monetary").number("monetary")
+    counted = customers.join(records, "customer_id", "left").withColumns(counts)
     decile = F.expr("int(1 + 10 * customers_before div customers_total)")
     return (
-        running_totals(levels, [], ["monetary"], ["customers"], slice_number)
+        totals_by_value(materialize(counted.select("monetary", *counts)), [], "monetary", [*counts])
         .groupBy(decile.alias("spend_decile"))
         .agg(*[F.sum(name).alias(name) for name in counts])
         .withColumn("proxy_share", F.try_divide("proxy_flagged", "reliable"))

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import constant, strings
+from riskloom.functions.constants import strings
 from riskloom.functions.scores import SCORE_BANDS, score_band
 from riskloom.functions.times import month_start
 from riskloom.operators.encoding import input_vector
@@ -17,10 +17,10 @@ from riskloom.operators.woe import BINS, bin_number, decile_edges
 LEAST_SHARE = 0.0001
 
 
-def shares(bin_of_row: Column, bins: Iterable[int]) -> Column:
+def shares(column: str, bins: Iterable[int]) -> Column:
     """Aggregate: each bin's share of the rows, at least ``LEAST_SHARE``."""
-    counts = F.array(*[F.count_if(bin_of_row == number) for number in bins])
-    return F.transform(counts, lambda count: F.greatest(count / F.count("*"), F.lit(LEAST_SHARE)))
+    each = [f"greatest(avg(int({column} = {number})), {LEAST_SHARE}D)" for number in bins]
+    return F.expr(f"array({', '.join(each)})")
 
 
 def stability_index(actual: Column, expected: Column) -> Column:
@@ -31,10 +31,11 @@ def stability_index(actual: Column, expected: Column) -> Column:
 
 def monthly_score_stability(scored: DataFrame) -> DataFrame:
     """Per month of distinct scored requests, the index of its bands against the first month's."""
-    monthly = scored.groupBy(month_start(F.col("received_at")).alias("request_month")).agg(
+    banded = scored.withColumn("band", score_band(F.col("credit_score")))
+    monthly = banded.groupBy(month_start(F.col("received_at")).alias("request_month")).agg(
         F.count("*").alias("requests"),
         F.avg("credit_score").alias("mean_score"),
-        shares(score_band(F.col("credit_score")), SCORE_BANDS).alias("shares"),
+        shares("band", SCORE_BANDS).alias("shares"),
     )
     return (
         monthly.coalesce(1)
@@ -52,22 +53,25 @@ def monthly_feature_drift(
     A statistic is binned by the customers' deciles, and an indicator by whether it is set.
     """
     deciles = decile_edges(features)
-    edges = constant([deciles.get(name) for name in names], "array<array<double>>")
-
-    def bin_of(value: Column, its_edges: Column) -> Column:
-        is_set = (value > 0.5).cast("int")
-        return F.when(its_edges.isNull(), is_set).otherwise(bin_number(value, its_edges))
+    bins = F.array(
+        *[
+            bin_number(f"inputs[{at}]", deciles[name])
+            if name in deciles
+            else F.expr(f"int(inputs[{at}] > 0.5)")
+            for at, name in enumerate(names)
+        ]
+    )
 
-    def distribution(rows: DataFrame, inputs: Column, *keys: str) -> DataFrame:
-        binned = rows.select(*keys, F.posexplode(F.zip_with(inputs, edges, bin_of)))
+    def distribution(rows: DataFrame, *keys: str) -> DataFrame:
+        binned = rows.select(*keys, F.posexplode(bins).alias("pos", "bin"))
         return binned.groupBy(*keys, "pos").agg(
-            F.count("*").alias("requests"), shares(F.col("col"), range(BINS)).alias("shares")
+            F.count("*").alias("requests"), shares("bin", range(BINS)).alias("shares")
         )
 
-    expected = distribution(features, input_vector(names))
+    expected = distribution(features.withColumn("inputs", input_vector(names)))
     monthly = requests.withColumn("request_month", month_start(F.col("received_at")))
     return (
-        distribution(monthly, F.col("inputs"), "request_month")
+        distribution(monthly, "request_month")
         .join(expected.select("pos", F.col("shares").alias("expected")), "pos", "left")
         .select(
             "request_month",

@@ -13,10 +13,10 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import strings
+from riskloom.functions.constants import doubles, strings
 from riskloom.operators.features import STATISTICS
 from riskloom.operators.lookups import look_up
-from riskloom.operators.ordering import Slices, running_totals
+from riskloom.operators.ordering import totals_by_value
 from riskloom.sources.workspace import materialize, small_copy
 
 # Input names of the statistics, and the prefixes of the two indicator groups.
@@ -51,8 +51,7 @@ def fit_vocabulary(features: DataFrame) -> DataFrame:
         )
     else:
         levels = materialize(levels).withColumns(flags)
-        slices = Slices.of(levels, "feature")
-        ranked = running_totals(levels, [], ["feature"], list(flags), slices.number("feature"))
+        ranked = totals_by_value(levels, [], "feature", [*flags, "customers"])
 
     categories, channels = F.col("categories_before"), F.col("channels_before")
     return ranked.select(
@@ -79,15 +78,15 @@ def with_indicators(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     column names apart by case, so the later of two such names gets a ``#`` appended.
     """
     taken: set[str] = set()
-    columns = []
-    set_names = [indicator_name(mode) for mode in PREFIXES]
-    for name in _spelled_out(vocabulary) or ():
-        column = name
-        while column.casefold() in taken:
-            column += "#"
-        taken.add(column.casefold())
-        columns.append(F.lit(name).isin(set_names).cast("int").alias(column))
-    return with_indexes(features, vocabulary).select("*", *columns)
+    columns = {}
+    for mode, names in groupby(_spelled_out(vocabulary) or (), _mode_behind):
+        for place, name in enumerate(names):
+            while name.casefold() in taken:
+                name += "#"
+            taken.add(name.casefold())
+            columns[name] = f"int({INDEX_COLUMNS[mode]} = {place})"
+    indexed = with_indexes(features, vocabulary)
+    return indexed.selectExpr("*", *columns.values()).toDF(*indexed.columns, *columns)
 
 
 def input_names(features: DataFrame) -> list[str]:
@@ -103,16 +102,9 @@ def input_names(features: DataFrame) -> list[str]:
 
 def input_vector(names: Sequence[str]) -> Column:
     """A customer's features as the ``array<double>`` with the given input names."""
-    category, channel = (indicator_name(mode) for mode in PREFIXES)
-
-    def indicator(name: Column) -> Column:
-        return ((name == category) | (name == channel)).cast("double")
-
     runs = [
-        F.array(*[STATISTIC_INPUTS[name] for name in run])
-        if is_statistic
-        else F.transform(strings(run), indicator)
-        for is_statistic, run in groupby(names, STATISTIC_INPUTS.__contains__)
+        _one_hot(mode, list(run)) if mode else F.array(*[STATISTIC_INPUTS[name] for name in run])
+        for mode, run in groupby(names, _mode_behind)
     ]
     return F.concat(*runs) if runs else doubles([])
 
@@ -130,6 +122,17 @@ def list_inputs(rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     return values.select(key, "feature_index", name.alias("feature"), "feature_value")
 
 
+def _mode_behind(name: str) -> str | None:
+    return next((mode for mode, prefix in PREFIXES.items() if name.startswith(f"{prefix}_")), None)
+
+
+def _one_hot(mode: str, names: Sequence[str]) -> Column:
+    """A window on zeros around a single 1, shifted to put the 1 at the mode's place or outside."""
+    zeros = [0.0] * len(names)
+    place = F.array_position(strings(names), indicator_name(mode)).cast("int")
+    return F.slice(doubles([*zeros, 1.0, *zeros]), len(names) + 2 - place, len(names))
+
+
 def _indicator_counts(features: DataFrame) -> DataFrame:
     names = F.explode(F.array(*[indicator_name(mode) for mode in PREFIXES])).alias("feature")
     return features.select(names).groupBy("feature").agg(F.count("*").alias("customers"))

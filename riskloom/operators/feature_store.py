@@ -49,7 +49,7 @@ class FeatureStore:
 
         state = [name for name in sums.columns if name not in ("customer_id", "load_month")]
         as_struct = F.struct(*state).alias("earlier")
-        merged, features = _merged_with(F.col("earlier")), _features()
+        merged, features = _merged_with_earlier(), _features()
         for month, last_load in months:
             rows = sums.where(F.col("load_month") == month).drop("load_month")
             if self._table.exists:
@@ -63,8 +63,9 @@ class FeatureStore:
 def _summarize(payments: DataFrame) -> DataFrame:
     keys = ["load_month", "customer_id"]
     monthly = payments.withColumn("load_month", month_start(F.col("loaded_at")))
-    sums = monthly.groupBy(*keys).agg(
-        *moments.of_payments(),
+    sums = moments.summarize(
+        monthly,
+        keys,
         F.lit(1).cast("bigint").alias("increments"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
@@ -76,7 +77,9 @@ def _summarize(payments: DataFrame) -> DataFrame:
     return sums.join(value_counts(monthly, keys).groupBy(*keys).agg(*tallies), keys, "left")
 
 
-def _merged_with(earlier: Column) -> list[Column]:
+def _merged_with_earlier() -> list[Column]:
+    earlier = F.col("earlier")
+
     def tally(name: str) -> Column:
         both = F.map_zip_with(name, earlier[name], lambda _, a, b: or_zero(a) + or_zero(b))
         return F.coalesce(both, name, earlier[name]).alias(name)
@@ -84,7 +87,7 @@ def _merged_with(earlier: Column) -> list[Column]:
     is_new_month = month_start(F.col("last_loaded_at")) > month_start(earlier["last_loaded_at"])
     increments = F.coalesce(earlier["increments"] + is_new_month.cast("int"), "increments")
     return [
-        *moments.added_to(earlier),
+        *moments.added_to("earlier"),
         increments.alias("increments"),
         F.col("last_loaded_at"),
         *map(tally, _TALLIES.values()),

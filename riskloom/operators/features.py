@@ -14,18 +14,28 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import finite
 from riskloom.sources.schemas import FEATURE_INPUTS, RFM_INPUTS, require_columns
 
+# A sample deviation. Merging partial results leaves dust, so equal values are given an exact 0.
+_DEVIATION = "if(count({0}) > 1 AND min({0}) = max({0}), 0, stddev_samp({0}))"
+
 # The numeric features, in the order in which a model takes them.
-STATISTICS = (
-    "amount_sum",
-    "amount_mean",
-    "amount_std",
-    "amount_min",
-    "amount_max",
-    "hour_mean",
-    "hour_std",
-    "day_mean",
-    "month_mean",
-)
+_STATISTIC_AGGREGATES = {
+    "amount_sum": "sum(amount)",
+    "amount_mean": "avg(amount)",
+    "amount_std": _DEVIATION.format("amount"),
+    "amount_min": "min(amount)",
+    "amount_max": "max(amount)",
+    "hour_mean": "avg(hour)",
+    "hour_std": _DEVIATION.format("hour"),
+    "day_mean": "avg(day)",
+    "month_mean": "avg(month)",
+}
+STATISTICS = tuple(_STATISTIC_AGGREGATES)
+
+_AGGREGATES = _STATISTIC_AGGREGATES | {
+    "frequency": "count(*)",
+    "last_time": "max(transaction_start_time)",
+}
+
 # Each categorical feature is the most frequent value of a payment column, or UNKNOWN.
 MODES = {"modal_category": "product_category", "modal_channel": "channel_id"}
 UNKNOWN = "Unknown"
@@ -38,29 +48,15 @@ def with_customer(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("customer_id").isNotNull())
 
 
-def time_parts() -> dict[str, Column]:
-    """The hour (0-23), day of the month and month (1-12) of a payment."""
+def with_time_parts(payments: DataFrame) -> DataFrame:
+    """Add the ``hour`` (0-23), ``day`` of the month and ``month`` (1-12) of each payment."""
     time = F.col("transaction_start_time")
-    return {"hour": F.hour(time), "day": F.dayofmonth(time), "month": F.month(time)}
-
-
-def statistic_aggregates() -> list[Column]:
-    """The nine statistics, null where undefined, and ``frequency`` and ``last_time``."""
-    amount = finite(F.col("amount").cast("double"))
-    parts = time_parts()
-    return [
-        F.sum(amount).alias("amount_sum"),
-        F.avg(amount).alias("amount_mean"),
-        _deviation(amount).alias("amount_std"),
-        F.min(amount).alias("amount_min"),
-        F.max(amount).alias("amount_max"),
-        F.avg(parts["hour"]).alias("hour_mean"),
-        _deviation(parts["hour"]).alias("hour_std"),
-        F.avg(parts["day"]).alias("day_mean"),
-        F.avg(parts["month"]).alias("month_mean"),
-        F.count("*").alias("frequency"),
-        F.max("transaction_start_time").alias("last_time"),
-    ]
+    return payments.withColumns({"hour": F.hour(time), "day": F.day(time), "month": F.month(time)})
+
+
+def with_measurements(payments: DataFrame) -> DataFrame:
+    """What the statistics are taken of: the time parts, and ``amount`` where it is finite."""
+    return with_time_parts(payments).withColumn("amount", finite(F.col("amount").cast("double")))
 
 
 def fill_missing(features: DataFrame) -> DataFrame:
@@ -69,10 +65,12 @@ def fill_missing(features: DataFrame) -> DataFrame:
     return features.fillna({name: defaults[name] for name in features.columns if name in defaults})
 
 
-def raw_statistics(payments: DataFrame) -> DataFrame:
-    """Per customer, the ``statistic_aggregates`` before any is filled in."""
+def raw_statistics(payments: DataFrame, *others: Column) -> DataFrame:
+    """Like ``customer_statistics`` with any other aggregates, but null where undefined."""
     require_columns(payments, RFM_INPUTS)
-    return with_customer(payments).groupBy("customer_id").agg(*statistic_aggregates())
+    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _AGGREGATES.items()]
+    measured = with_measurements(with_customer(payments))
+    return measured.groupBy("customer_id").agg(*aggregates, *others)
 
 
 def customer_statistics(payments: DataFrame) -> DataFrame:
@@ -128,9 +126,3 @@ def decided(labels: DataFrame) -> DataFrame:
 def join_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``is_high_risk``, keeping only customers with both features and a decided label."""
     return features.join(decided(labels), "customer_id")
-
-
-def _deviation(value: Column) -> Column:
-    """The sample deviation. Merging partial results leaves dust, so equal values are set to 0."""
-    is_constant = (F.min(value) == F.max(value)) & (F.count(value) > 1)
-    return F.when(is_constant, 0.0).otherwise(F.stddev_samp(value))

@@ -8,20 +8,21 @@ only on its key. Only centres and their totals leave the executors.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant
-from riskloom.sources.workspace import cached
+from riskloom.sources.workspace import cached, evenly_sized
 
 MAX_ITERATIONS = 300
 # A start ends once no centre moves further than this share of a typical point's distance to its
 # centre. All starts go far enough to be compared; the best one then goes on to settle.
-COMPARABLE = 1e-2
-SETTLED = 5e-4
+COMPARABLE = 3e-2
+SETTLED = 2e-3
 
 Centre = tuple[float, ...]
 
@@ -37,10 +38,13 @@ class Clustering:
     cost: float
 
 
-def squared_distance(coordinates: Sequence[str], centre: Sequence[Column | float]) -> Column:
-    """The squared Euclidean distance from a row's point to a centre."""
-    gaps = [F.col(name) - value for name, value in zip(coordinates, centre)]
-    return sum((gap * gap for gap in gaps[1:]), gaps[0] * gaps[0])
+def squared_distances(coordinates: Sequence[str], centres: Iterable[Iterable[str]]) -> Column:
+    """The squared Euclidean distances from a row's point to centres given as SQL expressions."""
+    each = [
+        " + ".join(f"({x} - {c}) * ({x} - {c})" for x, c in zip(coordinates, centre))
+        for centre in centres
+    ]
+    return F.expr(f"cast(array({', '.join(each)}) AS array<double>)")
 
 
 def nearest(distances: Column) -> Column:
@@ -87,7 +91,8 @@ def continue_from(
 
 
 def _points(rows: DataFrame, key: str, coordinates: Sequence[str], seed: int) -> DataFrame:
-    return rows.select(F.xxhash64(F.lit(seed), key).alias("token"), *coordinates)
+    token = F.xxhash64(F.lit(seed), key).alias("token")
+    return evenly_sized(rows.select(token, *coordinates), "token")
 
 
 def _per_start(points: DataFrame, starts: Sequence[Sequence[Centre]], distances: Column):
@@ -99,10 +104,8 @@ def _per_start(points: DataFrame, starts: Sequence[Sequence[Centre]], distances:
 
 def _distances(coordinates: Sequence[str], clusters: int) -> Column:
     """Distances to the flattened ``centres``; null beyond those of a start with fewer."""
-    width = len(coordinates)
-    values = [F.get("centres", at) for at in range(clusters * width)]
-    centres = [values[at : at + width] for at in range(0, len(values), width)]
-    return F.array(*[squared_distance(coordinates, centre) for centre in centres])
+    values = [f"get(centres, {at})" for at in range(clusters * len(coordinates))]
+    return squared_distances(coordinates, batched(values, len(coordinates)))
 
 
 def _add_seeds(

@@ -12,12 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import doubles
-from riskloom.functions.numeric import clamp, or_zero, ratio_or_zero, weighted_squares
+from riskloom.functions.numeric import clamp, or_zero, weighted_squares
 from riskloom.functions.scores import credit_score, predicted_class
-from riskloom.operators.ordering import Slices, running_totals
+from riskloom.operators.ordering import totals_by_value
 
 CONFUSION = ("tp", "fp", "fn", "tn")
-RATES = ("accuracy", "precision", "recall", "f1")
+# Each rate's numerator and denominator.
+RATES = {
+    "accuracy": "tp + tn, tp + fp + fn + tn",
+    "precision": "tp, tp + fp",
+    "recall": "tp, tp + fn",
+    "f1": "2 * tp, 2 * tp + fp + fn",
+}
 TEST_METRICS = (*RATES, "roc_auc")
 
 Z_95 = 1.96
@@ -29,9 +35,8 @@ _SKETCH_ACCURACY = 2000
 
 
 def is_usable() -> Column:
-    """Whether a prediction has a 0/1 label and a probability from 0 to 1."""
-    usable = F.col("actual").isin(0, 1) & F.col("probability").between(0.0, 1.0)
-    return F.coalesce(usable, F.lit(False))
+    """True if a prediction has a 0/1 label and a probability from 0 to 1."""
+    return F.expr("actual IN (0, 1) AND probability >= 0 AND probability <= 1")
 
 
 def confusion_cells(flagged: Column, positives: Column, negatives: Column) -> list[Column]:
@@ -42,15 +47,8 @@ def confusion_cells(flagged: Column, positives: Column, negatives: Column) -> li
 
 def with_rates(confusion: DataFrame) -> DataFrame:
     """Add the ``RATES`` to confusion counts; each is 0 where its denominator is."""
-    tp, fp, fn, tn = map(F.col, CONFUSION)
-    return confusion.withColumns(
-        {
-            "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
-            "precision": ratio_or_zero(tp, tp + fp),
-            "recall": ratio_or_zero(tp, tp + fn),
-            "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-        }
-    )
+    rates = [f"coalesce(try_divide({quotient}), 0) AS {name}" for name, quotient in RATES.items()]
+    return confusion.selectExpr("*", *rates)
 
 
 def threshold_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,12 +56,12 @@ def threshold_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     flagged = F.when(is_usable(), predicted_class(F.col("probability")) == 1)
     positive, negative = ((F.col("actual") == label).cast("int") for label in (1, 0))
     counts = predictions.groupBy(*keys).agg(
-        F.count_if(~is_usable()).alias("skipped"), *confusion_cells(flagged, positive, negative)
+        F.count_if(flagged.isNull()).alias("skipped"), *confusion_cells(flagged, positive, negative)
     )
     return with_rates(counts.where("tp + fp + fn + tn > 0"))
 
 
-def evaluate(predictions: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+def evaluate(predictions: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
     """Every exact metric per group with a usable row. Those not selected later cost nothing.
 
     - ``positives``, ``negatives``, the ``CONFUSION`` counts and the ``RATES``;
@@ -74,36 +72,40 @@ def evaluate(predictions: DataFrame, keys: Sequence[str], weight: str | None = N
     Pairs are never formed: equal probabilities are counted together, and each such level only
     needs to know how much of either class lies below it.
     """
-    usable = predictions.where(is_usable())
-    rows = F.col(weight) if weight else F.lit(1)
-    levels = usable.groupBy(*keys, "probability").agg(
-        F.sum(rows * F.col("actual")).alias("ones"),
-        F.sum(rows * (1 - F.col("actual"))).alias("zeros"),
+    counted = predictions.where(is_usable()).selectExpr(
+        *keys, "probability", f"{weight} * actual AS ones", f"{weight} * (1 - actual) AS zeros"
     )
-    slice_number = Slices.of(usable, "probability").number("probability")
-    ranked = running_totals(levels, keys, ["probability"], ["ones", "zeros"], slice_number)
-
-    def share_below(name: str, of_level: float) -> Column:
-        return F.try_divide(F.col(f"{name}_before") + of_level * F.col(name), f"{name}_total")
-
-    def variance_of_mean(placement: Column, count: Column) -> Column:
-        return F.try_divide(weighted_squares(placement, count), F.sum(count) * (F.sum(count) - 1.0))
-
-    ones, zeros, probability = F.col("ones"), F.col("zeros"), F.col("probability")
-    won_pairs = F.sum(ones * (F.col("zeros_before") + 0.5 * zeros))
-    variance = variance_of_mean(share_below("zeros", 0.5), ones)
-    variance += variance_of_mean(share_below("ones", 0.5), zeros)
-    squared_error = ones * (1.0 - probability) ** 2 + zeros * probability**2
-    return with_rates(
-        ranked.groupBy(*keys).agg(
-            F.sum(ones).alias("positives"),
-            F.sum(zeros).alias("negatives"),
-            *confusion_cells(predicted_class(probability) == 1, ones, zeros),
-            F.try_divide(won_pairs, F.sum(ones).cast("double") * F.sum(zeros)).alias("roc_auc"),
-            F.sqrt(variance).alias("standard_error"),
-            F.max(F.abs(share_below("ones", 1.0) - share_below("zeros", 1.0))).alias("ks"),
-            (F.sum(squared_error) / F.sum(ones + zeros)).alias("brier"),
-        )
+    levels = totals_by_value(counted, keys, "probability", ["ones", "zeros"]).selectExpr(
+        "*",
+        "zeros_before + zeros / 2 AS zeros_beaten",
+        "try_divide(zeros_before + zeros / 2, zeros_total) AS place_among_zeros",
+        "try_divide(ones_before + ones / 2, ones_total) AS place_among_ones",
+        "try_divide(ones_before + ones, ones_total) AS ones_reached",
+        "try_divide(zeros_before + zeros, zeros_total) AS zeros_reached",
+        "ones * pow(1 - probability, 2) + zeros * pow(probability, 2) AS squared_error",
+    )
+    ones, zeros = F.col("ones"), F.col("zeros")
+    sums = levels.groupBy(*keys).agg(
+        F.expr("sum(ones) AS positives"),
+        F.expr("sum(zeros) AS negatives"),
+        F.expr("sum(ones * zeros_beaten) AS won_pairs"),
+        F.expr("max(abs(ones_reached - zeros_reached)) AS ks"),
+        F.expr("sum(squared_error) / sum(ones + zeros) AS brier"),
+        weighted_squares("place_among_zeros", "ones").alias("spread_of_ones"),
+        weighted_squares("place_among_ones", "zeros").alias("spread_of_zeros"),
+        *confusion_cells(predicted_class(F.col("probability")) == 1, ones, zeros),
+    )
+    return with_rates(sums).selectExpr(
+        *keys,
+        "positives",
+        "negatives",
+        *CONFUSION,
+        *RATES,
+        "try_divide(won_pairs, double(positives) * negatives) AS roc_auc",
+        "sqrt(try_divide(spread_of_ones, double(positives) * (positives - 1))"
+        " + try_divide(spread_of_zeros, double(negatives) * (negatives - 1))) AS standard_error",
+        "ks",
+        "brier",
     )
 
 

@@ -6,89 +6,76 @@ deviations from their own mean, which stay accurate where a plain sum of squares
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import finite, or_zero, over, weighted_squares
-from riskloom.operators.features import time_parts
-
-_ADDITIVE = (
-    "frequency",
-    "amounts",
-    "amount_total",
-    "times",
-    "hour_total",
-    "hour_squares",
-    "day_total",
-    "month_total",
-)
-MOMENTS = (*_ADDITIVE, "amount_spread", "least_amount", "greatest_amount", "last_time")
-
-
-def of_payments() -> list[Column]:
-    """Aggregates that give the ``MOMENTS`` of a group of payments."""
-    amount = finite(F.col("amount"))
-    parts = time_parts()
-    return [
-        F.count("*").alias("frequency"),
-        F.count(amount).alias("amounts"),
-        F.sum(amount).alias("amount_total"),
-        F.count("transaction_start_time").alias("times"),
-        F.sum(parts["hour"]).alias("hour_total"),
-        F.sum(parts["hour"] * parts["hour"]).alias("hour_squares"),
-        F.sum(parts["day"]).alias("day_total"),
-        F.sum(parts["month"]).alias("month_total"),
-        (F.var_pop(amount) * F.count(amount)).alias("amount_spread"),
-        F.min(amount).alias("least_amount"),
-        F.max(amount).alias("greatest_amount"),
-        F.max("transaction_start_time").alias("last_time"),
-    ]
+from riskloom.functions.numeric import over, weighted_squares
+from riskloom.operators.features import with_measurements
+
+# Each moment, as an aggregate of payments.
+_SUMS = {
+    "frequency": "count(*)",
+    "amounts": "count(amount)",
+    "amount_total": "sum(amount)",
+    "times": "count(hour)",
+    "hour_total": "sum(hour)",
+    "hour_squares": "sum(hour * hour)",
+    "day_total": "sum(day)",
+    "month_total": "sum(month)",
+}
+_LEAST = {"least_amount": "min(amount)"}
+_GREATEST = {"greatest_amount": "max(amount)", "last_time": "max(transaction_start_time)"}
+MOMENTS = _SUMS | _LEAST | _GREATEST | {"amount_spread": "var_pop(amount) * count(amount)"}
+
+_STATISTICS = {
+    "amount_sum": "amount_total",
+    "amount_mean": "try_divide(amount_total, amounts)",
+    "amount_std": "if(least_amount < greatest_amount, sqrt(amount_spread / (amounts - 1)), 0)",
+    "amount_min": "least_amount",
+    "amount_max": "greatest_amount",
+    "hour_mean": "try_divide(hour_total, times)",
+    "hour_std": (
+        "if(times > 1, sqrt(abs(hour_squares - hour_total / times * hour_total) / (times - 1)), 0)"
+    ),
+    "day_mean": "try_divide(day_total, times)",
+    "month_mean": "try_divide(month_total, times)",
+}
+
 
+def summarize(payments: DataFrame, keys: list[str], *others: Column) -> DataFrame:
+    """The ``MOMENTS`` of each group of payments, and any other aggregates."""
+    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in MOMENTS.items()]
+    return with_measurements(payments).groupBy(*keys).agg(*aggregates, *others)
 
-def of_rows(window: WindowSpec | None = None) -> list[Column]:
+
+def combined(window: WindowSpec | None = None) -> list[Column]:
     """Aggregates that combine rows of ``MOMENTS``, in a group or over a window."""
-    between = weighted_squares(F.try_divide("amount_total", "amounts"), F.col("amounts"), window)
-    return [
-        *[over(F.sum(name), window).alias(name) for name in _ADDITIVE],
-        (over(F.sum("amount_spread"), window) + between).alias("amount_spread"),
-        over(F.min("least_amount"), window).alias("least_amount"),
-        over(F.max("greatest_amount"), window).alias("greatest_amount"),
-        over(F.max("last_time"), window).alias("last_time"),
+    simple = [
+        over(F.expr(f"{aggregate}({name})"), window).alias(name)
+        for aggregate, names in (("sum", _SUMS), ("min", _LEAST), ("max", _GREATEST))
+        for name in names
     ]
+    between = weighted_squares("try_divide(amount_total, amounts)", "amounts", window)
+    return [*simple, (over(F.sum("amount_spread"), window) + between).alias("amount_spread")]
 
 
-def added_to(earlier: Column) -> list[Column]:
-    """A row's ``MOMENTS`` combined with those in a struct, which may be null."""
-    count, earlier_count = F.col("amounts"), earlier["amounts"]
-    gap = F.try_divide("amount_total", count) - F.try_divide(earlier["amount_total"], earlier_count)
-    between = or_zero(gap * gap * count * F.try_divide(earlier_count, count + earlier_count))
+def added_to(earlier: str) -> list[Column]:
+    """A row's ``MOMENTS`` combined with those in the named struct, which may be null."""
+    gap = f"try_divide(amount_total, amounts) - try_divide({earlier}.amount_total, {earlier}.amounts)"
+    between = f"pow({gap}, 2) * amounts * try_divide({earlier}.amounts, amounts + {earlier}.amounts)"
 
-    def total(name: str) -> Column:
-        return or_zero(F.col(name)) + or_zero(earlier[name])
+    def total(*terms: str) -> str:
+        return " + ".join(f"coalesce({term}, 0)" for term in terms)
 
-    return [
-        *[total(name).alias(name) for name in _ADDITIVE],
-        (total("amount_spread") + between).alias("amount_spread"),
-        F.least("least_amount", earlier["least_amount"]).alias("least_amount"),
-        F.greatest("greatest_amount", earlier["greatest_amount"]).alias("greatest_amount"),
-        F.greatest("last_time", earlier["last_time"]).alias("last_time"),
-    ]
+    merged = {
+        **{name: total(name, f"{earlier}.{name}") for name in _SUMS},
+        **{name: f"least({name}, {earlier}.{name})" for name in _LEAST},
+        **{name: f"greatest({name}, {earlier}.{name})" for name in _GREATEST},
+        "amount_spread": total("amount_spread", f"{earlier}.amount_spread", between),
+    }
+    return [F.expr(f"{value} AS {name}") for name, value in merged.items()]
 
 
 def statistics() -> list[Column]:
     """The nine statistics of a row of ``MOMENTS``, 0 where undefined."""
-    hour_mean = F.try_divide("hour_total", "times")
-    hour_spread = F.greatest(F.col("hour_squares") - hour_mean * F.col("hour_total"), F.lit(0.0))
-    amount_spread = F.when(F.col("least_amount") < F.col("greatest_amount"), F.col("amount_spread"))
-    values = {
-        "amount_sum": F.col("amount_total"),
-        "amount_mean": F.try_divide("amount_total", "amounts"),
-        "amount_std": F.sqrt(F.try_divide(amount_spread, F.col("amounts") - 1)),
-        "amount_min": F.col("least_amount"),
-        "amount_max": F.col("greatest_amount"),
-        "hour_mean": hour_mean,
-        "hour_std": F.when(F.col("times") > 1, F.sqrt(hour_spread / (F.col("times") - 1))),
-        "day_mean": F.try_divide("day_total", "times"),
-        "month_mean": F.try_divide("month_total", "times"),
-    }
-    return [or_zero(value).alias(name) for name, value in values.items()]
+    return [F.expr(f"coalesce({value}, 0) AS {name}") for name, value in _STATISTICS.items()]

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from riskloom.functions.constants import constant
+from riskloom.operators.projection import computed_once
 from riskloom.session import shuffle_partitions
 
+SLICE = "_slice"
 SLICES_PER_TASK = 16
 MAX_SLICES = 32_768
 
@@ -37,9 +39,9 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, *order: str) -> Slices:
-        """Draw at most ``MAX_SLICES`` cuts, in one pass over the key columns."""
+        """Draw fewer than ``MAX_SLICES`` cuts, in one pass over the key columns."""
         keys = rows.select(*order)
-        lot = F.floor(F.col("_draw") * slice_count(rows.sparkSession))
+        lot = F.floor(F.col("_draw") * (slice_count(rows.sparkSession) - 1))
         drawn = (
             keys.withColumn("_draw", F.rand(0))
             .groupBy(lot)
@@ -49,15 +51,18 @@ class Slices:
         as_json = "[" + ",".join(cut for _, cut in drawn) + "]"
         return cls(F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema))), len(drawn))
 
-    def number(self, *key: Column | str) -> Column:
-        """The slice of a key: how many cuts are at or below it, found by bisection."""
-        steps = [2**power for power in reversed(range(self.count.bit_length()))]
+    def number(self, rows: DataFrame, *key: Column | str, into: str = SLICE) -> DataFrame:
+        """Add the slice of each row's key: how many cuts are at or below it.
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1) <= F.struct(*key)
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+        The bisection is a chain of projections, which Spark compiles, unlike a lambda function.
+        """
+        numbered = rows.withColumn("_passed", F.lit(0))
+        own_key = F.struct(*key)
+        for power in reversed(range(self.count.bit_length())):
+            is_reached = F.get(self.cuts, F.expr(f"_passed + {2**power - 1}")) <= own_key
+            advanced = F.when(is_reached, F.expr(f"_passed + {2**power}"))
+            numbered = numbered.withColumn("_passed", F.coalesce(advanced, "_passed"))
+        return computed_once(numbered, **{into: F.col("_passed")}).drop("_passed")
 
 
 def running_totals(
@@ -65,22 +70,23 @@ def running_totals(
     keys: Sequence[str],
     order: Sequence[str],
     counts: Sequence[str],
-    slice_number: Column,
+    merge_ties: bool = False,
 ) -> DataFrame:
     """Add ``<count>_before`` and ``<count>_total``: sums over earlier rows and the whole group.
 
-    ``order`` must be unique within a group of non-null ``keys``, and ``slice_number`` must never
-    fall along it. Each slice is summed by itself and then shifted by the slices before it, so a
-    window over a whole group sees only one row per slice.
+    The rows need non-null ``keys`` and a ``SLICE`` that never falls along ``order``. Each slice is
+    summed by itself and then shifted by the slices before it, so a window over a whole group sees
+    only one row per slice. ``order`` must be unique within a group, unless ``merge_ties`` has
+    equal rows added up first; that leaves only the named columns.
     """
-    sliced = rows.withColumn("_slice", slice_number)
-    slice_keys = [*keys, "_slice"]
+    slice_keys = [*keys, SLICE]
+    sums = [F.sum(name).alias(name) for name in counts]
 
     group = Window.partitionBy(*keys)
-    up_to_slice = group.orderBy("_slice")
+    up_to_slice = group.orderBy(SLICE)
     shifts = (
-        sliced.groupBy(*slice_keys)
-        .agg(*[F.sum(name).alias(name) for name in counts])
+        rows.groupBy(*slice_keys)
+        .agg(*sums)
         .select(
             *slice_keys,
             *[(F.sum(name).over(up_to_slice) - F.col(name)).alias(f"_{name}") for name in counts],
@@ -88,21 +94,32 @@ def running_totals(
         )
     )
 
+    if merge_ties:
+        rows = rows.groupBy(*slice_keys, *order).agg(*sums)
     up_to_row = (
         Window.partitionBy(*slice_keys)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_slice = {f"{name}_before": F.sum(name).over(up_to_row) - F.col(name) for name in counts}
-    shifted = {f"{name}_before": F.col(f"{name}_before") + F.col(f"_{name}") for name in counts}
     return (
-        sliced.withColumns(in_slice)
+        rows.withColumns({f"{name}_before": F.sum(name).over(up_to_row) for name in counts})
         .join(shifts, slice_keys)
-        .withColumns(shifted)
-        .drop("_slice", *[f"_{name}" for name in counts])
+        .withColumns({f"{c}_before": F.expr(f"{c}_before - {c} + _{c}") for c in counts})
+        .drop(SLICE, *[f"_{name}" for name in counts])
     )
 
 
+def totals_by_value(
+    rows: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str]
+) -> DataFrame:
+    """One row per group and distinct value, with its summed counts and their ``running_totals``.
+
+    The rows are read three times, but only the distinct values are shuffled.
+    """
+    sliced = Slices.of(rows, value).number(rows, value)
+    return running_totals(sliced, keys, [value], counts, merge_ties=True)
+
+
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
     """For each non-null column, the values at ascending positions ``ceil(i * n / parts)``.
 

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_zero
 from riskloom.functions.times import clock_time, whole_days
 from riskloom.operators import moments
 from riskloom.operators.features import MODES, fill_missing, vote, with_customer
-from riskloom.operators.ordering import Slices
+from riskloom.operators.ordering import SLICE, Slices
 
 _KINDS = list(MODES.values())
 
@@ -38,15 +38,10 @@ def features_at_opening(loans: DataFrame, payments: DataFrame) -> DataFrame:
     )
     place = ("customer_id", "moment")
     slices = Slices.of(timed.select(*place).union(openings.select(*place)), *place)
-    own_slice = slices.number(*place)
-
-    arrivals = (
-        timed.groupBy(*place, *_KINDS).agg(*moments.of_payments()).withColumn("slice", own_slice)
-    )
-    last_slice = slices.number("customer_id", clock_time(dt.datetime.max).alias("moment"))
+    arrivals = slices.number(moments.summarize(timed, [*place, *_KINDS]), *place)
     timeline = arrivals.unionByName(
-        _brought_forward(arrivals, last_slice), allowMissingColumns=True
-    ).unionByName(openings.withColumn("slice", own_slice), allowMissingColumns=True)
+        _brought_forward(arrivals, slices), allowMissingColumns=True
+    ).unionByName(slices.number(openings, *place), allowMissingColumns=True)
 
     # A value's count only grows, so the best ballot so far is that of the current mode.
     ballots = {
@@ -54,11 +49,11 @@ def features_at_opening(loans: DataFrame, payments: DataFrame) -> DataFrame:
         for mode, kind in MODES.items()
     }
     known = (
-        timeline.repartition("customer_id", "slice")
+        timeline.repartition("customer_id", SLICE)
         .withColumns(ballots)
         .select(
             "loan",
-            *moments.of_rows(_so_far()),
+            *moments.combined(_so_far()),
             *[F.min(mode).over(_so_far())["value"].alias(mode) for mode in MODES],
         )
         .where(F.col("loan").isNotNull())
@@ -77,27 +72,28 @@ def features_at_opening(loans: DataFrame, payments: DataFrame) -> DataFrame:
 def _so_far(*within: str) -> WindowSpec:
     """A slice up to this row: first what is brought forward, and payments before loans on ties."""
     return (
-        Window.partitionBy("customer_id", "slice", *within)
+        Window.partitionBy("customer_id", SLICE, *within)
         .orderBy(F.col("moment").asc_nulls_first(), F.col("loan").isNotNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
 
-def _brought_forward(arrivals: DataFrame, last_slice: Column) -> DataFrame:
+def _brought_forward(arrivals: DataFrame, slices: Slices) -> DataFrame:
     """For each later slice of a timeline, the earlier slices' sums per category and channel."""
-    earlier = Window.partitionBy("customer_id", *_KINDS).orderBy("slice")
-    holds_until = F.coalesce(F.lead("slice").over(earlier), "last_slice")
+    end_of_time = clock_time(dt.datetime.max).alias("moment")
+    earlier = Window.partitionBy("customer_id", *_KINDS).orderBy(SLICE)
+    holds_until = F.coalesce(F.lead(SLICE).over(earlier), "last_slice")
     return (
-        arrivals.withColumn("last_slice", last_slice)
-        .where(F.col("slice") < F.col("last_slice"))
-        .groupBy("customer_id", *_KINDS, "slice", "last_slice")
-        .agg(*moments.of_rows())
+        slices.number(arrivals, "customer_id", end_of_time, into="last_slice")
+        .where(F.col(SLICE) < F.col("last_slice"))
+        .groupBy("customer_id", *_KINDS, SLICE, "last_slice")
+        .agg(*moments.combined())
         .select(
             "customer_id",
             *_KINDS,
-            *moments.of_rows(earlier),
-            F.sequence(F.col("slice") + 1, holds_until).alias("later_slices"),
+            *moments.combined(earlier),
+            F.sequence(F.col(SLICE) + 1, holds_until).alias("later_slices"),
         )
-        .withColumn("slice", F.explode("later_slices"))
+        .withColumn(SLICE, F.explode("later_slices"))
         .drop("later_slices")
     )

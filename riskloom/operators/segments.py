@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import constant
+from riskloom.functions.constants import constant, sql_double
 from riskloom.operators import kmeans
 from riskloom.operators.rfm import MEASURES, SCALED, Bounds, fit_bounds, scale, with_recency
 from riskloom.sources.schemas import TABLES, ddl
@@ -58,9 +58,8 @@ class Segmentation:
 
     def distances(self) -> Column:
         """A scaled customer's squared distances to the centres, in the order of their ids."""
-        centres = [self.centres[cluster] for cluster in sorted(self.centres)]
-        distances = [kmeans.squared_distance(SCALED, centre) for centre in centres]
-        return F.array(*distances).cast("array<double>")
+        centres = [map(sql_double, self.centres[cluster]) for cluster in sorted(self.centres)]
+        return kmeans.squared_distances(SCALED, centres)
 
     def assign(self, rfm: DataFrame) -> DataFrame:
         """Add the nearest ``cluster_id``, the lowest on ties, and the ``squared_distance`` to it.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import constant, doubles
+from riskloom.functions.constants import constant, doubles, sql_double
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.encoding import PREFIXES, STATISTIC_INPUTS
 from riskloom.operators.features import STATISTICS
@@ -40,9 +40,10 @@ def decile_edges(features: DataFrame) -> Edges:
     return {name: deciles[column] for name, column in STATISTIC_INPUTS.items()}
 
 
-def bin_number(value: Column, edges: Column) -> Column:
-    """How many of the edges a value exceeds."""
-    return F.size(F.filter(edges, lambda edge: value - edge > EDGE_TOLERANCE))
+def bin_number(value: str, edges: Sequence[float]) -> Column:
+    """How many of the edges the value of a SQL expression exceeds."""
+    passed = [f"int({value} - {sql_double(edge)} > {EDGE_TOLERANCE})" for edge in edges]
+    return F.expr(" + ".join(["0", *passed]))
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class WoeBins:
         """Bin the statistics by deciles and the modes by value. The rows are read three times."""
         edges = decile_edges(labelled)
         bins = {
-            name: bin_number(F.col(column), doubles(edges[name])).cast("string")
+            name: bin_number(column, edges[name]).cast("string")
             for name, column in STATISTIC_INPUTS.items()
         } | {name: F.col(mode) for mode, name in PREFIXES.items()}
         counts = (
@@ -96,7 +97,7 @@ class WoeBins:
             {
                 WOE_COLUMNS[name]: F.get(
                     doubles(weight.get((name, number), 0.0) for number in range(BINS)),
-                    bin_number(F.col(column), doubles(self.edges[name])),
+                    bin_number(column, self.edges[name]),
                 )
                 for name, column in STATISTIC_INPUTS.items()
             }

@@ -61,8 +61,9 @@ FROM (SELECT cluster_id, count(*) AS customers, avg(monetary) AS monetary_mean,
 """
 
 HIGH_RISK_FLAGS = f"""
-SELECT customer_id, CAST(is_riskiest AS INT) AS is_high_risk
-FROM ({ASSIGNMENTS}) JOIN ({CLUSTER_PROFILE}) USING (cluster_id)
+WITH riskiest AS (SELECT cluster_id FROM ({CLUSTER_PROFILE}) WHERE is_riskiest)
+SELECT customer_id, CAST(cluster_id = (SELECT cluster_id FROM riskiest) AS INT) AS is_high_risk
+FROM ({ASSIGNMENTS})
 """
 
 SEGMENT_MOVES = f"""

@@ -29,7 +29,7 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the hour, day of the month and month of every payment row."""
     payments = read_table(spark, data_dir, "payments", ["transaction_id", "transaction_start_time"])
-    return payments.withColumns(features.time_parts()).drop("transaction_start_time")
+    return features.with_time_parts(payments).drop("transaction_start_time")
 
 
 def amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:

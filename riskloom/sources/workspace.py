@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 SMALL_ROWS = 100_000
 SMALL_BYTES = 32 * 1024 * 1024
 
+_ROWS_OF_A_LONE_TASK = 5_000
+_ROWS_OF_A_FULL_TASK = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -59,6 +63,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def evenly_sized(rows: DataFrame, key: str) -> DataFrame:
+    """Lay rows out for an iterative fit, in partitions and an order that depend only on the keys.
+
+    Sums, and the random numbers that MLlib draws by position, then repeat on any cluster and
+    however the input was stored. Every pass pays for each task, so their number grows only with
+    the root of the rows until they are full.
+    """
+    count = rows.count()
+    tasks = math.ceil(max(1, math.sqrt(count / _ROWS_OF_A_LONE_TASK), count / _ROWS_OF_A_FULL_TASK))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
+
+
 def small_copy(rows: DataFrame) -> DataFrame | None:
     """The rows as an in-memory table if they prove small enough to broadcast, else ``None``."""
     head = rows.limit(SMALL_ROWS + 1).toArrow()

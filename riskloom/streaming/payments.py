@@ -11,7 +11,7 @@ from riskloom.functions.times import hours, month_start, whole_days
 from riskloom.models.inference import score_features
 from riskloom.models.model import RiskModel
 from riskloom.models.registry import load_served
-from riskloom.operators.features import MODES, fill_missing, statistic_aggregates, with_customer
+from riskloom.operators.features import MODES, fill_missing, raw_statistics, with_customer
 from riskloom.sources.stored_table import Outputs, StoredTable
 from riskloom.sources.tables import stream_table
 from riskloom.streaming.sinks import batch_writer, drain, upsert_writer
@@ -104,8 +104,7 @@ def customer_score_writer(
 ) -> DataStreamWriter:
     """Upsert new scores. The state is a customer's running statistics and value counts."""
     modes = [F.mode(source, deterministic=True).alias(mode) for mode, source in MODES.items()]
-    features = with_customer(payments).groupBy("customer_id").agg(*statistic_aggregates(), *modes)
-    scores = score_features(fill_missing(features), model).select(
+    scores = score_features(fill_missing(raw_statistics(payments, *modes)), model).select(
         "customer_id", "frequency", *MODES, "risk_probability", "credit_score"
     )
     return upsert_writer(scores, outputs, LIVE_SCORES, ["customer_id"])

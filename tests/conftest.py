@@ -30,3 +30,9 @@ def data_dir(tmp_path):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Make every size check fail, so that jobs take the way meant for large tables."""
+    monkeypatch.setattr("riskloom.sources.workspace.SMALL_ROWS", 0)

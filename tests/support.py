@@ -1,15 +1,21 @@
 """Building small input tables, and comparing results."""
 
 import datetime as dt
+import json
 import math
 import os
 import shutil
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from riskloom.sources.folders import Folder
 from riskloom.sources.schemas import TABLES
 
 MODEL_TABLES = ("model_versions", "model_trees")
@@ -100,3 +106,69 @@ def _same_value(got, wanted):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
     return got == wanted
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_before_commit(number):
+    """Let the job die when its ``number``-th write is on disk but not yet committed."""
+    commit, calls = Folder.write_text, count(1)
+
+    def commit_or_stop(folder, name, text):
+        if next(calls) == number:
+            raise Stop("stopped by the test")
+        commit(folder, name, text)
+
+    with (
+        mock.patch.object(Folder, "write_text", commit_or_stop),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
+
+
+def split(feature, threshold, left, right):
+    """A tree's node list from two subtrees, each a node list or a leaf value."""
+    left, right = (side if isinstance(side, list) else leaf(side) for side in (left, right))
+    root = dict(feature=feature, threshold=threshold, left_node=1, right_node=1 + len(left))
+    return [root | {"leaf_value": None}, *_shifted(left, 1), *_shifted(right, 1 + len(left))]
+
+
+def leaf(value):
+    return [dict(feature=None, threshold=None, left_node=None, right_node=None, leaf_value=value)]
+
+
+def _shifted(nodes, by):
+    links = ("left_node", "right_node")
+    return [node | {k: node[k] + by for k in links if node[k] is not None} for node in nodes]
+
+
+def add_model(data_dir, family, baseline, weights=(), trees=(), intercept=0.0, model_id=1, day=1):
+    """Register a model whose inputs are the keys of ``baseline``, and return its version row."""
+    version = {
+        "model_id": model_id,
+        "model_family": family,
+        "registered_at": dt.datetime(2024, 1, day),
+        "feature_names": list(baseline),
+        "baseline": list(baseline.values()),
+        "intercept": intercept,
+        "weights": list(weights),
+    }
+    add_file(data_dir, "model_versions", [version])
+    numbered = enumerate(trees, 100 * model_id)
+    rows = [{"tree_id": number, "model_id": model_id, "nodes": nodes} for number, nodes in numbered]
+    add_file(data_dir, "model_trees", rows)
+    return version
+
+
+def request(request_id, body, customer=1, time="2024-03-01"):
+    """A scoring request; a dict is taken for its features."""
+    text = json.dumps({"features": body}) if isinstance(body, dict) else body
+    return dict(request_id=request_id, customer_id=customer, received_at=at(time), body=text)
+
+
+def loan(loan_id, customer=1, opened="2024-03-02", defaulted=0, **others):
+    row = dict(loan_id=loan_id, customer_id=customer, opened_at=at(opened), defaulted=defaulted)
+    return row | others
