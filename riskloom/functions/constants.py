@@ -19,6 +19,11 @@ def sql_double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def sql_doubles(values: Iterable[float]) -> str:
+    """A short ``array<double>`` for use in SQL text."""
+    return f"cast(array({', '.join(map(sql_double, values))}) AS array<double>)"
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A literal ``array<double>``."""
     return constant([float(value) for value in values], "array<double>")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.constants import sql_double
 
+_HEADROOM = 2.0**64
+
 
 def finite(value: Column) -> Column:
     """The value, or null where it is NaN or infinite."""
@@ -30,16 +32,14 @@ def or_zero(value: Column) -> Column:
 def weighted_sum(weights: Mapping[str, float]) -> Column:
     """The sum of SQL expressions, each times its weight.
 
-    Terms are held within ±1e300, since two that overflow in opposite directions have no sum.
+    Two terms that overflow in opposite directions would have no sum, so the terms are added at a
+    smaller scale. That is a power of two, which changes no digit.
     """
-    terms = [
-        f"least(greatest({value} * {sql_double(weight)}, -1e300), 1e300)"
-        for value, weight in weights.items()
-    ]
+    terms = [f"{value} * {sql_double(weight / _HEADROOM)}" for value, weight in weights.items()]
     # Adding in pairs keeps the expression shallow, however many terms there are.
     while len(terms) > 1:
         terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
-    return F.expr(terms[0] if terms else "0D")
+    return F.expr(terms[0] if terms else "0D") * _HEADROOM
 
 
 def logistic(margin: Column) -> Column:

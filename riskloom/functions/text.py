@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite
 
-_INTEGER = r"\A[+-]?\d+\z"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_INTEGER = r"[+-]?\d+"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _TIME = (
     r"\A(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?))(?:Z|[+-]\d\d:\d\d)?\z"
 )
@@ -24,12 +24,24 @@ _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """Optionally signed digits within the range of the type."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast(data_type))
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number with an optional exponent."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return F.when(text.rlike(rf"\A{_DECIMAL}\z"), finite(text.try_cast("double")))
+
+
+def parse_numbers(texts: Column, count: int) -> Column:
+    """An array of ``count`` decimals, ``true`` or ``false``; a huge decimal becomes infinite.
+
+    The items are checked and converted as one line, which is far cheaper than one by one.
+    """
+    item = f"(?:{_DECIMAL}|true|false)"
+    line = F.array_join(texts, ",", "null")
+    digits = F.replace(F.replace(line, F.lit("true"), F.lit("1")), F.lit("false"), F.lit("0"))
+    fits = line.rlike(rf"\A{item}(?:,{item}){{{count - 1}}}+\z")
+    return F.when(fits, F.split(digits, ",").cast("array<double>"))
 
 
 def parse_clock_time(text: Column) -> Column:
@@ -37,6 +49,17 @@ def parse_clock_time(text: Column) -> Column:
     return F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
 
 
+def parse_field(text: Column, data_type: str) -> Column:
+    """Text as a string, double, clock time or integer type."""
+    if data_type == "string":
+        return text
+    if data_type == "double":
+        return parse_decimal(text)
+    if data_type == "timestamp_ntz":
+        return parse_clock_time(text)
+    return parse_integer(text, data_type)
+
+
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line, or null if it has a stray or unclosed quote."""
     as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), 1)

@@ -34,3 +34,8 @@ def whole_days(start: Column, end: Column) -> Column:
 def month_start(time: Column) -> Column:
     """The first day of the time's calendar month, as a date."""
     return F.trunc(time.cast("date"), "month")
+
+
+def months_apart(start: Column, end: Column) -> Column:
+    """How many calendar months lie from the month of ``start`` to that of ``end``."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)

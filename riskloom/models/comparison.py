@@ -28,6 +28,7 @@ def band_moves(
 ) -> DataFrame:
     """Per challenger, the customers by their score band under the champion and under it."""
     served, challenging = F.col("served"), F.col("probability")
+    changes_class = predicted_class(served) != predicted_class(challenging)
     return (
         apply_each(features.withColumn("served", customer_probability(champion)), challengers)
         .groupBy(
@@ -37,7 +38,7 @@ def band_moves(
         )
         .agg(
             F.count("*").alias("customers"),
-            F.count_if(predicted_class(served) != predicted_class(challenging)).alias("class_changes"),
+            F.count_if(changes_class).alias("class_changes"),
             F.avg(served).alias("champion_probability"),
             F.avg(challenging).alias("challenger_probability"),
         )

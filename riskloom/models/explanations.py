@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import doubles, strings
@@ -46,6 +46,17 @@ def list_contributions(rows: DataFrame, model: RiskModel, key: str) -> DataFrame
     return explained.select(key, F.inline(_by_feature(model, "contribution")))
 
 
+def rank_features(listed: DataFrame) -> DataFrame:
+    """Sum up ``list_contributions`` per feature. Its ``importance`` is their mean absolute size."""
+    per_feature = listed.groupBy("feature").agg(
+        F.expr("avg(abs(contribution)) AS importance"),
+        F.expr("avg(contribution) AS mean_contribution"),
+        F.expr(f"avg(int(contribution > {LEAST_CONTRIBUTION})) AS share_raised"),
+    )
+    by_importance = Window.orderBy(F.desc(F.round("importance", 12)), "feature")
+    return per_feature.coalesce(1).withColumn("importance_rank", F.row_number().over(by_importance))
+
+
 def top_reasons(rows: DataFrame, model: RiskModel, count: int = REASONS_GIVEN) -> DataFrame:
     """Each row once for each of the ``count`` inputs that raise its risk most.
 
@@ -105,7 +116,8 @@ def local_surrogates(rows: DataFrame, model: RiskModel, key: str, seed: int = 42
         copies = np.where(kept, inputs[:, None, :], typical).reshape(-1, len(typical))
         if family == FOREST:
             return sum_of_leaves(trees, copies) / len(trees)
-        margin = intercept + (copies @ weights if family == LOGISTIC else sum_of_leaves(trees, copies))
+        terms = copies @ weights if family == LOGISTIC else sum_of_leaves(trees, copies)
+        margin = intercept + terms
         return 0.5 + 0.5 * np.tanh(np.nan_to_num(margin) / 2)
 
     @F.arrow_udf("struct<risk_probability:double,fidelity:double,terms:array<double>>")

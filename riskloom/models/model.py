@@ -48,7 +48,7 @@ class RiskModel:
         if self.family != LOGISTIC and not self.trees:
             raise ValueError(f"a {self.family} model needs trees")
         if sum(len(tree.value) for tree in self.trees) > MAX_NODES:
-            raise ValueError(f"a model of over {MAX_NODES} nodes is too large to send to every task")
+            raise ValueError(f"over {MAX_NODES} nodes are too many to send to every task")
 
     @property
     def leaf_divisor(self) -> int:

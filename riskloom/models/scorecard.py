@@ -55,6 +55,8 @@ class Scorecard:
             (weight * F.col("woe")).alias("log_odds"),
         )
         intercept = fitted_table(
-            bins.sparkSession, [("intercept", self.model.intercept)], "feature string, log_odds double"
+            bins.sparkSession,
+            [("intercept", self.model.intercept)],
+            "feature string, log_odds double",
         )
         return bins.unionByName(intercept, allowMissingColumns=True)

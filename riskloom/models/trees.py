@@ -61,7 +61,8 @@ class Tree(NamedTuple):
         renumbered = np.full(len(self.value), -1)
         renumbered[kept] = np.arange(len(kept))
         left, right = np.where(self.is_leaf[kept], -1, renumbered[self.children[kept]].T)
-        return Tree.from_links(self.feature[kept], self.threshold[kept], left, right, self.value[kept])
+        feature, threshold, _, value = (field[kept] for field in self)
+        return Tree.from_links(feature, threshold, left, right, value)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches."""
@@ -70,7 +71,8 @@ class Tree(NamedTuple):
         node = np.zeros(1, dtype=np.intp)
         links = self.children.ravel().astype(np.intp)
         for _ in self.levels()[1:]:
-            goes_right = cells.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
+            tested = cells.take(row_starts + self.feature.take(node))
+            goes_right = tested > self.threshold.take(node)
             node = links.take(2 * node + goes_right)
         return np.broadcast_to(self.value.take(node), len(inputs))
 
@@ -109,7 +111,9 @@ def shapley_values(trees: tuple[Tree, ...], inputs: np.ndarray, baseline: np.nda
     values = np.zeros_like(columns)
     for tree in trees:
         for leaf, box in tree.leaf_boxes():
-            outside = {f: (columns[f] <= low) | (columns[f] > high) for f, (low, high) in box.items()}
+            outside = {
+                f: (columns[f] <= low) | (columns[f] > high) for f, (low, high) in box.items()
+            }
             needed = [f for f, (low, high) in box.items() if not low < baseline[f] <= high]
             others = [f for f in box if f not in needed]
             is_reachable = sum(outside[f] for f in needed) == 0

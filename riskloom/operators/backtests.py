@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite, or_zero
 from riskloom.functions.scores import predicted_class, score_band
-from riskloom.functions.times import month_start
+from riskloom.functions.times import month_start, months_apart
 from riskloom.models.model import RiskModel
 from riskloom.operators.metrics import CONFUSION, confusion_cells, evaluate, with_rates
 from riskloom.operators.ordering import totals_by_value
-from riskloom.operators.requests import distinct_scores
+from riskloom.operators.requests import distinct_scores, without_copies
 from riskloom.operators.selection import is_greatest
 from riskloom.sources.workspace import materialize
 
@@ -37,7 +37,8 @@ def count_outcomes(loans: DataFrame, key: str) -> DataFrame:
 def scored_outcomes(loans: DataFrame, requests: DataFrame, model: RiskModel) -> DataFrame:
     """``count_outcomes`` per accepted request, with its score. Other requests are never parsed."""
     outcomes = count_outcomes(loans, "request_id")
-    scores = distinct_scores(requests.join(outcomes, "request_id", "left_semi"), model)
+    behind_loans = without_copies(requests).join(outcomes, "request_id", "left_semi")
+    scores = distinct_scores(behind_loans, model)
     return outcomes.join(scores.drop("customer_id", "received_at"), "request_id")
 
 
@@ -91,6 +92,36 @@ def performance_by_month(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def vintage_curves(loans: DataFrame) -> DataFrame:
+    """Per month of opening and calendar ``months_on_book``, the loans defaulted and repaid by then.
+
+    Every curve runs to the last month in which any loan opened or closed, so that young loans
+    are compared with old ones at the same age. An outcome without a date is never counted.
+    """
+    opened, closed = F.col("loan_month"), F.col("closing_month")
+    cells = loans.groupBy(
+        month_start(F.col("opened_at")).alias("loan_month"),
+        month_start(F.col("closed_at")).alias("closing_month"),
+        "defaulted",
+    ).count()
+    latest = F.max(F.greatest(opened, closed)).over(Window.partitionBy())
+    ages = F.sequence(F.lit(0), months_apart(opened, F.col("latest")))
+    has_closed = closed <= F.add_months(opened, "months_on_book")
+    outcomes = [
+        or_zero(F.sum(F.when(has_closed & (F.col("defaulted") == outcome), F.col("count"))))
+        for outcome in (1, 0)
+    ]
+    return (
+        cells.coalesce(1)
+        .withColumn("latest", latest)
+        .withColumn("months_on_book", F.explode(ages))
+        .groupBy("loan_month", "months_on_book")
+        .agg(F.sum("count"), *outcomes)
+        .toDF("loan_month", "months_on_book", "loans", "defaults", "repaid")
+        .withColumn("default_rate", F.col("defaults") / F.col("loans"))
+    )
+
+
 def false_alarms_by_spending(customers: DataFrame, loans: DataFrame) -> DataFrame:
     """Per spending decile, how many reliable borrowers the proxy and the model call high risk.
 

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import strings
-from riskloom.functions.text import csv_fields
+from riskloom.functions.text import csv_fields, parse_field
 from riskloom.operators.lookups import look_up
 from riskloom.operators.projection import computed_once
-from riskloom.sources.csv_files import is_unreadable, parse_field
 from riskloom.sources.schemas import CSV_HEADERS, FEATURE_INPUTS, TRANSACTION
 from riskloom.sources.stored_table import Outputs
 
@@ -29,25 +25,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     the first ``reason`` that applies: ``missing_column``, ``malformed_line``, ``missing_id`` or
     ``invalid_value``.
     """
-    text, fields, places = F.col("line_text"), F.col("_fields"), F.col("_places")
-    raw = {name: _field(name) for name in TRANSACTION}
-    typed = computed_once(
+    text, fields = F.col("line_text"), F.col("_fields")
+    written = {name: F.col(f"_{name}") for name in TRANSACTION}
+    named = computed_once(
         _split_into_fields(lines),
-        **{name: _typed(raw[name], data_type) for name, data_type in TRANSACTION.items()},
+        **{f"_{name}": F.expr(f"nullif({_field(name)}, '')") for name in TRANSACTION},
+    )
+    typed = computed_once(
+        named, **{name: parse_field(written[name], kind) for name, kind in TRANSACTION.items()}
     )
 
-    unreadable = [
-        is_unreadable(raw[name], F.col(name), data_type)
+    # "NaN" is the one text that may stand for a missing number.
+    unreadable = " OR ".join(
+        f"({name} IS NULL AND _{name} != '{'NaN' if data_type == 'double' else ''}')"
         for name, data_type in TRANSACTION.items()
         if data_type != "string"
-    ]
-    is_record = (F.col("line_no") > 1) & text.isNotNull() & (text != "")
+    )
+    is_record = F.expr("line_no > 1 AND line_text IS NOT NULL AND line_text != ''")
     reason = (
         F.when(~is_record, None)
-        .when(places.isNull(), "missing_column")
+        .when(F.isnull("_places"), "missing_column")
         .when(fields.isNull() | (F.size(fields) != F.col("_width")), "malformed_line")
-        .when(raw["transaction_id"] == "", "missing_id")
-        .when(reduce(operator.or_, unreadable), "invalid_value")
+        .when(written["transaction_id"].isNull(), "missing_id")
+        .when(F.expr(unreadable), "invalid_value")
     )
     is_rejected = F.col("reason").isNotNull()
     outcome = F.when(is_rejected, "rejected").when(is_record, "accepted").otherwise("skipped")
@@ -65,7 +65,7 @@ def field_as_written(lines: DataFrame, column: str) -> DataFrame:
     """One column's ``field_text`` in every well-formed record of a file with a complete header."""
     is_whole_record = (F.col("line_no") > 1) & (F.size("_fields") == F.col("_width"))
     records = _split_into_fields(lines).where(is_whole_record)
-    return records.select("file_name", "line_no", _field(column).alias("field_text"))
+    return records.selectExpr("file_name", "line_no", f"{_field(column)} AS field_text")
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -118,8 +118,8 @@ def _split_into_fields(lines: DataFrame) -> DataFrame:
     return computed_once(with_layout, _fields=csv_fields(F.col("line_text")))
 
 
-def _field(column: str) -> Column:
-    return F.get("_fields", F.col("_places")[list(TRANSACTION).index(column)])
+def _field(column: str) -> str:
+    return f"get(_fields, _places[{list(TRANSACTION).index(column)}])"
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
@@ -140,7 +140,3 @@ def _layouts(lines: DataFrame) -> DataFrame:
             F.transform(strings(CSV_HEADERS.values()), place).alias("_places"),
         )
     )
-
-
-def _typed(field: Column, data_type: str) -> Column:
-    return F.when(field != "", parse_field(field, data_type))

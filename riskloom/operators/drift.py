@@ -53,17 +53,14 @@ def monthly_feature_drift(
     A statistic is binned by the customers' deciles, and an indicator by whether it is set.
     """
     deciles = decile_edges(features)
-    bins = F.array(
-        *[
-            bin_number(f"inputs[{at}]", deciles[name])
-            if name in deciles
-            else F.expr(f"int(inputs[{at}] > 0.5)")
-            for at, name in enumerate(names)
-        ]
+    edges = constant([deciles.get(name) for name in names], "array<array<double>>")
+    bin_of_value = F.when(F.isnull("edges"), F.expr("int(value > 0.5)")).otherwise(
+        bin_number("value", "edges")
     )
 
     def distribution(rows: DataFrame, *keys: str) -> DataFrame:
-        binned = rows.select(*keys, F.posexplode(bins).alias("pos", "bin"))
+        values = rows.select(*keys, F.posexplode("inputs").alias("pos", "value"))
+        binned = values.withColumn("edges", edges[F.col("pos")]).withColumn("bin", bin_of_value)
         return binned.groupBy(*keys, "pos").agg(
             F.count("*").alias("requests"), shares("bin", range(BINS)).alias("shares")
         )

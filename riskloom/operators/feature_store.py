@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import or_zero
 from riskloom.functions.times import clock_time, month_start
 from riskloom.operators import moments
-from riskloom.operators.features import FEATURES, MODES, UNKNOWN, value_counts, vote, with_customer
+from riskloom.operators.features import FEATURES, MODES, UNKNOWN, value_counts, with_customer
 from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.workspace import materialize
 
@@ -71,8 +71,8 @@ def _summarize(payments: DataFrame) -> DataFrame:
     )
     entry = F.struct("value", "count")
     tallies = [
-        F.map_from_entries(F.collect_list(F.when(F.col("mode") == mode, entry))).alias(name)
-        for mode, name in _TALLIES.items()
+        F.map_from_entries(F.collect_list(F.when(F.col("mode") == place, entry))).alias(name)
+        for place, name in enumerate(_TALLIES.values())
     ]
     return sums.join(value_counts(monthly, keys).groupBy(*keys).agg(*tallies), keys, "left")
 
@@ -87,7 +87,7 @@ def _merged_with_earlier() -> list[Column]:
     is_new_month = month_start(F.col("last_loaded_at")) > month_start(earlier["last_loaded_at"])
     increments = F.coalesce(earlier["increments"] + is_new_month.cast("int"), "increments")
     return [
-        *moments.added_to("earlier"),
+        *moments.added_to_earlier(),
         increments.alias("increments"),
         F.col("last_loaded_at"),
         *map(tally, _TALLIES.values()),
@@ -96,8 +96,9 @@ def _merged_with_earlier() -> list[Column]:
 
 def _features() -> list[Column]:
     def most_frequent(tally: str) -> Column:
-        ballots = F.transform(F.map_entries(tally), lambda entry: vote(entry.key, entry.value))
-        return F.coalesce(F.array_min(ballots)["value"], F.lit(UNKNOWN))
+        by_value = f"sort_array(map_entries({tally}))"
+        first_greatest = f"array_position({by_value}.value, array_max(map_values({tally})))"
+        return F.coalesce(F.expr(f"get({by_value}, int({first_greatest}) - 1).key"), F.lit(UNKNOWN))
 
     modes = [most_frequent(tally).alias(mode) for mode, tally in _TALLIES.items()]
     return [*moments.statistics(), *modes]

@@ -79,11 +79,11 @@ def customer_statistics(payments: DataFrame) -> DataFrame:
 
 
 def value_counts(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How often each category and channel occurs per key: ``keys, mode, value, count``."""
-    labelled = [item for mode, source in MODES.items() for item in (F.lit(mode), F.col(source))]
+    """Rows of ``keys, mode, value, count``, where ``mode`` is a place in ``MODES``."""
+    numbered = ", ".join(f"{place}, {source}" for place, source in enumerate(MODES.values()))
     return (
-        payments.select(*keys, F.stack(F.lit(len(MODES)), *labelled).alias("mode", "value"))
-        .where(F.col("value").isNotNull())
+        payments.selectExpr(*keys, f"stack({len(MODES)}, {numbered}) AS (mode, value)")
+        .where("value IS NOT NULL")
         .groupBy(*keys, "mode", "value")
         .count()
     )
@@ -97,7 +97,10 @@ def vote(value: Column, count: Column) -> Column:
 def customer_modes(payments: DataFrame) -> DataFrame:
     """The usual category and channel of each customer who has either."""
     ballot = vote(F.col("value"), F.col("count"))
-    winners = [F.min(F.when(F.col("mode") == mode, ballot))["value"].alias(mode) for mode in MODES]
+    winners = [
+        F.min(F.when(F.col("mode") == place, ballot))["value"].alias(mode)
+        for place, mode in enumerate(MODES)
+    ]
     counts = value_counts(with_customer(payments), ["customer_id"])
     return counts.groupBy("customer_id").agg(*winners)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.requests import without_copies
 from riskloom.sources.stored_table import Outputs
 
 _REQUEST = ("received_at", "request_id", "risk_probability", "credit_score")
@@ -25,7 +26,7 @@ class LatestScores:
         """The requests that the log doesn't hold."""
         if not self._log.exists:
             return requests
-        return requests.join(self._log.read().select("request_id"), "request_id", "left_anti")
+        return without_copies(requests).join(self._log.read(), "request_id", "left_anti")
 
     def apply(self, scored: DataFrame) -> None:
         """Log a batch of distinct scored requests, and upsert the customers behind the log."""

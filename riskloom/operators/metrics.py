@@ -7,6 +7,7 @@ tell models and hold-out sets apart. Class 1 is the positive class throughout.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def is_usable() -> Column:
 
 def confusion_cells(flagged: Column, positives: Column, negatives: Column) -> list[Column]:
     """Aggregates for the ``CONFUSION`` counts, over rows that stand for so many of each class."""
-    cells = [(flagged, positives), (flagged, negatives), (~flagged, positives), (~flagged, negatives)]
+    cells = product((flagged, ~flagged), (positives, negatives))
     return [or_zero(F.sum(F.when(*cell))).alias(name) for name, cell in zip(CONFUSION, cells)]
 
 

@@ -12,20 +12,26 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import over, weighted_squares
 from riskloom.operators.features import with_measurements
 
-# Each moment, as an aggregate of payments.
-_SUMS = {
-    "frequency": "count(*)",
-    "amounts": "count(amount)",
-    "amount_total": "sum(amount)",
-    "times": "count(hour)",
-    "hour_total": "sum(hour)",
-    "hour_squares": "sum(hour * hour)",
-    "day_total": "sum(day)",
-    "month_total": "sum(month)",
+# How each moment combines, and its value for a single payment. To these comes ``amount_spread``,
+# the squared deviations.
+MOMENTS = {
+    "frequency": ("sum", "1"),
+    "amounts": ("sum", "int(amount IS NOT NULL)"),
+    "amount_total": ("sum", "amount"),
+    "least_amount": ("min", "amount"),
+    "greatest_amount": ("max", "amount"),
+    "times": ("sum", "int(hour IS NOT NULL)"),
+    "hour_total": ("sum", "hour"),
+    "hour_squares": ("sum", "hour * hour"),
+    "day_total": ("sum", "day"),
+    "month_total": ("sum", "month"),
+    "last_time": ("max", "transaction_start_time"),
+}
+_OF_TWO = {
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "min": "least({}, {})",
+    "max": "greatest({}, {})",
 }
-_LEAST = {"least_amount": "min(amount)"}
-_GREATEST = {"greatest_amount": "max(amount)", "last_time": "max(transaction_start_time)"}
-MOMENTS = _SUMS | _LEAST | _GREATEST | {"amount_spread": "var_pop(amount) * count(amount)"}
 
 _STATISTICS = {
     "amount_sum": "amount_total",
@@ -44,36 +50,36 @@ _STATISTICS = {
 
 def summarize(payments: DataFrame, keys: list[str], *others: Column) -> DataFrame:
     """The ``MOMENTS`` of each group of payments, and any other aggregates."""
-    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in MOMENTS.items()]
-    return with_measurements(payments).groupBy(*keys).agg(*aggregates, *others)
+    simple = [F.expr(f"{how}({value}) AS {name}") for name, (how, value) in MOMENTS.items()]
+    spread = F.expr("var_pop(amount) * count(amount) AS amount_spread")
+    return with_measurements(payments).groupBy(*keys).agg(*simple, spread, *others)
+
+
+def unsummarized(payments: DataFrame, keys: list[str]) -> DataFrame:
+    """Each payment as a row of ``MOMENTS`` by itself, without a shuffle."""
+    alone = [f"{value} AS {name}" for name, (_, value) in MOMENTS.items()]
+    return with_measurements(payments).selectExpr(*keys, *alone, "0D AS amount_spread")
 
 
 def combined(window: WindowSpec | None = None) -> list[Column]:
     """Aggregates that combine rows of ``MOMENTS``, in a group or over a window."""
     simple = [
-        over(F.expr(f"{aggregate}({name})"), window).alias(name)
-        for aggregate, names in (("sum", _SUMS), ("min", _LEAST), ("max", _GREATEST))
-        for name in names
+        over(F.expr(f"{how}({name})"), window).alias(name) for name, (how, _) in MOMENTS.items()
     ]
     between = weighted_squares("try_divide(amount_total, amounts)", "amounts", window)
     return [*simple, (over(F.sum("amount_spread"), window) + between).alias("amount_spread")]
 
 
-def added_to(earlier: str) -> list[Column]:
-    """A row's ``MOMENTS`` combined with those in the named struct, which may be null."""
-    gap = f"try_divide(amount_total, amounts) - try_divide({earlier}.amount_total, {earlier}.amounts)"
-    between = f"pow({gap}, 2) * amounts * try_divide({earlier}.amounts, amounts + {earlier}.amounts)"
-
-    def total(*terms: str) -> str:
-        return " + ".join(f"coalesce({term}, 0)" for term in terms)
-
-    merged = {
-        **{name: total(name, f"{earlier}.{name}") for name in _SUMS},
-        **{name: f"least({name}, {earlier}.{name})" for name in _LEAST},
-        **{name: f"greatest({name}, {earlier}.{name})" for name in _GREATEST},
-        "amount_spread": total("amount_spread", f"{earlier}.amount_spread", between),
-    }
-    return [F.expr(f"{value} AS {name}") for name, value in merged.items()]
+def added_to_earlier() -> list[Column]:
+    """A row's ``MOMENTS`` combined with those in its struct ``earlier``, which may be null."""
+    simple = [
+        F.expr(_OF_TWO[how].format(name, f"earlier.{name}")).alias(name)
+        for name, (how, _) in MOMENTS.items()
+    ]
+    gap = "try_divide(amount_total, amounts) - try_divide(earlier.amount_total, earlier.amounts)"
+    between = f"pow({gap}, 2) * amounts * try_divide(earlier.amounts, amounts + earlier.amounts)"
+    within = _OF_TWO["sum"].format("amount_spread", "earlier.amount_spread")
+    return [*simple, F.expr(f"{within} + coalesce({between}, 0) AS amount_spread")]
 
 
 def statistics() -> list[Column]:

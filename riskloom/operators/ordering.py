@@ -34,14 +34,15 @@ class Slices:
     only how work is divided, never a result. As literals, they are the same for a retried task.
     """
 
+    order: tuple[str, ...]
     cuts: Column
     count: int
 
     @classmethod
     def of(cls, rows: DataFrame, *order: str) -> Slices:
-        """Draw fewer than ``MAX_SLICES`` cuts, in one pass over the key columns."""
+        """Draw fewer than ``MAX_SLICES`` cuts, in one pass over the non-null key columns."""
         keys = rows.select(*order)
-        lot = F.floor(F.col("_draw") * (slice_count(rows.sparkSession) - 1))
+        lot = F.expr(f"int(_draw * {slice_count(rows.sparkSession) - 1})")
         drawn = (
             keys.withColumn("_draw", F.rand(0))
             .groupBy(lot)
@@ -49,17 +50,25 @@ class Slices:
             .collect()
         )
         as_json = "[" + ",".join(cut for _, cut in drawn) + "]"
-        return cls(F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema))), len(drawn))
+        cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema)))
+        return cls(order, cuts, len(drawn))
 
-    def number(self, rows: DataFrame, *key: Column | str, into: str = SLICE) -> DataFrame:
-        """Add the slice of each row's key: how many cuts are at or below it.
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The cuts as rows, marked for broadcast."""
+        return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(self.cuts)))
+
+    def number(self, rows: DataFrame, into: str = SLICE) -> DataFrame:
+        """Add the slice of each row: how many cuts are at or below its key.
 
         The bisection is a chain of projections, which Spark compiles, unlike a lambda function.
         """
+        *leading, last = [(self.cuts[name], F.col(name)) for name in self.order]
         numbered = rows.withColumn("_passed", F.lit(0))
-        own_key = F.struct(*key)
         for power in reversed(range(self.count.bit_length())):
-            is_reached = F.get(self.cuts, F.expr(f"_passed + {2**power - 1}")) <= own_key
+            at = F.expr(f"_passed + {2**power - 1}")
+            is_reached = F.get(last[0], at) <= last[1]
+            for cuts, own in reversed(leading):
+                is_reached = (F.get(cuts, at) < own) | ((F.get(cuts, at) == own) & is_reached)
             advanced = F.when(is_reached, F.expr(f"_passed + {2**power}"))
             numbered = numbered.withColumn("_passed", F.coalesce(advanced, "_passed"))
         return computed_once(numbered, **{into: F.col("_passed")}).drop("_passed")
@@ -79,7 +88,7 @@ def running_totals(
     only one row per slice. ``order`` must be unique within a group, unless ``merge_ties`` has
     equal rows added up first; that leaves only the named columns.
     """
-    slice_keys = [*keys, SLICE]
+    slice_keys = [SLICE, *keys]
     sums = [F.sum(name).alias(name) for name in counts]
 
     group = Window.partitionBy(*keys)
@@ -116,7 +125,7 @@ def totals_by_value(
 
     The rows are read three times, but only the distinct values are shuffled.
     """
-    sliced = Slices.of(rows, value).number(rows, value)
+    sliced = Slices.of(rows, value).number(rows)
     return running_totals(sliced, keys, [value], counts, merge_ties=True)
 
 

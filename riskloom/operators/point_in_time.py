@@ -18,7 +18,9 @@ from riskloom.operators import moments
 from riskloom.operators.features import MODES, fill_missing, vote, with_customer
 from riskloom.operators.ordering import SLICE, Slices
 
-_KINDS = list(MODES.values())
+_PLACE = ("customer_id", "moment")
+_PIECE = ["customer_id", SLICE]
+_KINDS = tuple(MODES.values())
 
 
 def features_at_opening(loans: DataFrame, payments: DataFrame) -> DataFrame:
@@ -36,12 +38,8 @@ def features_at_opening(loans: DataFrame, payments: DataFrame) -> DataFrame:
     openings = loans.select(
         "customer_id", F.col("opened_at").alias("moment"), F.struct(*loans.columns).alias("loan")
     )
-    place = ("customer_id", "moment")
-    slices = Slices.of(timed.select(*place).union(openings.select(*place)), *place)
-    arrivals = slices.number(moments.summarize(timed, [*place, *_KINDS]), *place)
-    timeline = arrivals.unionByName(
-        _brought_forward(arrivals, slices), allowMissingColumns=True
-    ).unionByName(slices.number(openings, *place), allowMissingColumns=True)
+    slices = Slices.of(timed.select(*_PLACE).union(openings.select(*_PLACE)), *_PLACE)
+    timeline = _timeline(timed, slices.number(openings), slices)
 
     # A value's count only grows, so the best ballot so far is that of the current mode.
     ballots = {
@@ -49,8 +47,7 @@ def features_at_opening(loans: DataFrame, payments: DataFrame) -> DataFrame:
         for mode, kind in MODES.items()
     }
     known = (
-        timeline.repartition("customer_id", SLICE)
-        .withColumns(ballots)
+        timeline.withColumns(ballots)
         .select(
             "loan",
             *moments.combined(_so_far()),
@@ -69,10 +66,30 @@ def features_at_opening(loans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _timeline(payments: DataFrame, openings: DataFrame, slices: Slices) -> DataFrame:
+    """The loans, and the rows of moments that share a customer and a slice with any of them.
+
+    The cuts fall on the busy customers. Only their payments are worth summing up per moment
+    beforehand, which also bounds a slice however many payments share one moment.
+    """
+    busy, keys = slices.table(payments.sparkSession), [*_PLACE, *_KINDS]
+    many = slices.number(moments.summarize(payments.join(busy, "customer_id", "left_semi"), keys))
+    few = slices.number(moments.unsummarized(payments.join(busy, "customer_id", "left_anti"), keys))
+    arrivals = many.unionByName(few).unionByName(
+        _brought_forward(many, slices), allowMissingColumns=True
+    )
+    has_a_loan = F.count("loan").over(Window.partitionBy(*_PIECE)) > 0
+    return (
+        arrivals.unionByName(openings, allowMissingColumns=True)
+        .withColumn("has_a_loan", has_a_loan)
+        .where("has_a_loan")
+    )
+
+
 def _so_far(*within: str) -> WindowSpec:
     """A slice up to this row: first what is brought forward, and payments before loans on ties."""
     return (
-        Window.partitionBy("customer_id", SLICE, *within)
+        Window.partitionBy(*_PIECE, *within)
         .orderBy(F.col("moment").asc_nulls_first(), F.col("loan").isNotNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -80,14 +97,12 @@ def _so_far(*within: str) -> WindowSpec:
 
 def _brought_forward(arrivals: DataFrame, slices: Slices) -> DataFrame:
     """For each later slice of a timeline, the earlier slices' sums per category and channel."""
-    end_of_time = clock_time(dt.datetime.max).alias("moment")
+    goes_on = F.get(slices.cuts["customer_id"], SLICE) == F.col("customer_id")
+    per_slice = arrivals.where(goes_on).groupBy(*_PIECE, *_KINDS).agg(*moments.combined())
     earlier = Window.partitionBy("customer_id", *_KINDS).orderBy(SLICE)
     holds_until = F.coalesce(F.lead(SLICE).over(earlier), "last_slice")
     return (
-        slices.number(arrivals, "customer_id", end_of_time, into="last_slice")
-        .where(F.col(SLICE) < F.col("last_slice"))
-        .groupBy("customer_id", *_KINDS, SLICE, "last_slice")
-        .agg(*moments.combined())
+        slices.number(per_slice.withColumn("moment", clock_time(dt.datetime.max)), "last_slice")
         .select(
             "customer_id",
             *_KINDS,

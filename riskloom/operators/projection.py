@@ -12,5 +12,6 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies the expression of an ordinary column into every filter on it, which would
     parse the same text several times. It doesn't look through a generator of one row.
     """
+    # A generator's own argument may be interpreted, so the work goes in a projection before it.
     record = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.withColumn("_once", record).selectExpr("*", "inline(array(_once))").drop("_once")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import strings
-from riskloom.functions.text import parse_decimal
+from riskloom.functions.text import parse_numbers
 from riskloom.models.inference import with_score
 from riskloom.models.model import RiskModel
 from riskloom.operators.projection import computed_once
@@ -20,6 +20,7 @@ from riskloom.operators.projection import computed_once
 REASONS = ("malformed_record", "missing_feature", "unknown_feature", "invalid_value")
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_SEALED_BODY = "array<struct<features:map<string,string>,seal:bigint>>"
 
 
 def parse_requests(requests: DataFrame, feature_names: Sequence[str]) -> DataFrame:
@@ -35,7 +36,6 @@ def parse_requests(requests: DataFrame, feature_names: Sequence[str]) -> DataFra
     def last_value(name: Column) -> Column:
         return F.get(values, (F.size(names) - F.array_position(F.reverse(names), name)).cast("int"))
 
-    texts = F.when(in_model_order, values).otherwise(F.transform(expected, last_value))
     malformed, missing, unknown, invalid = REASONS
     wrong_shape = (
         F.when(members.isNull(), malformed)
@@ -43,13 +43,16 @@ def parse_requests(requests: DataFrame, feature_names: Sequence[str]) -> DataFra
         .when(F.size(F.array_except(expected, names)) > 0, missing)
         .when(F.size(F.array_except(names, expected)) > 0, unknown)
     )
-    parsed = computed_once(requests, _members=_feature_members(F.col("body")))
-    bound = computed_once(parsed, _shape=wrong_shape, _values=F.transform(texts, _number))
-    reason = F.coalesce("_shape", F.when(F.exists("_values", F.isnull), invalid))
+    bound = _with_members(requests).withColumn(
+        "_texts", F.when(in_model_order, values).otherwise(F.transform(expected, last_value))
+    )
+    numbers = parse_numbers(F.col("_texts"), len(feature_names))
+    are_finite = F.expr("greatest(array_max(_numbers), -array_min(_numbers)) < double('inf')")
     return (
-        bound.withColumn("reason", reason)
-        .withColumn("inputs", F.when(F.col("reason").isNull(), F.col("_values")))
-        .drop("_members", "_shape", "_values")
+        computed_once(bound, _shape=wrong_shape, _numbers=numbers)
+        .withColumn("reason", F.coalesce("_shape", F.when(are_finite, None).otherwise(invalid)))
+        .withColumn("inputs", F.when(F.col("reason").isNull(), F.col("_numbers")))
+        .drop("_members", "_texts", "_shape", "_numbers")
     )
 
 
@@ -69,42 +72,38 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return unscorable.select("request_id", "customer_id", "reason", "body")
 
 
+def without_copies(requests: DataFrame) -> DataFrame:
+    """Each request once. Copies are merged before the shuffle, so this makes a safe join side."""
+    return requests.dropDuplicates(["request_id"])
+
+
 def distinct_inputs(requests: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Each accepted request once, as ``request_id, received_at, inputs``."""
     parsed = accepted(parse_requests(requests, feature_names))
-    return parsed.select("request_id", "received_at", "inputs").dropDuplicates(["request_id"])
+    return without_copies(parsed.select("request_id", "received_at", "inputs"))
 
 
 def distinct_scores(requests: DataFrame, model: RiskModel) -> DataFrame:
     """Each accepted request once, with its score. Only these narrow rows are shuffled."""
     scored = with_score(accepted(parse_requests(requests, model.feature_names)), model)
-    return scored.select(
-        "request_id", "customer_id", "received_at", "risk_probability", "credit_score"
-    ).dropDuplicates(["request_id"])
+    columns = ("request_id", "customer_id", "received_at", "risk_probability", "credit_score")
+    return without_copies(scored.select(*columns))
 
 
-def _feature_members(body: Column) -> Column:
-    """The ``features`` object as a map of text, repeated names included; null if there is none.
+def _with_members(requests: DataFrame) -> DataFrame:
+    """Add the ``features`` object as a map of text, repeated names included, if there is one.
 
     Spark's parser ignores whatever follows the first JSON value. So the body is parsed as the
     first item of a list that ends with the body's own hash: only if the parser arrives there
     next was the body exactly one value.
     """
-    seal = F.xxhash64(body)
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    items = F.from_json(sealed, "array<struct<features:map<string,string>,seal:long>>", _STRICT_JSON)
+    sealed = F.expr("""concat('[', body, ',{"seal":', xxhash64(body), '}]')""")
+    items = F.from_json(sealed, _SEALED_BODY, _STRICT_JSON)
+    is_one_value = F.expr("size(_items) = 2 AND get(_items, 1).seal = xxhash64(body)")
 
     # Given "features" twice, the parser would keep an earlier object over a later non-object.
-    last_features = F.from_json(body, "features string", _STRICT_JSON)["features"]
-    last_is_object = F.when(body.rlike('"features"(?s:.*?)"features"'), last_features.startswith("{"))
-
-    def features(parsed: Column) -> Column:
-        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
-        return F.when(is_whole & last_is_object.otherwise(True), F.get(parsed, 0)["features"])
-
-    return F.transform(F.array(items), features)[0]
-
+    is_named_once = F.expr("""substring_index(body, '"features"', 2) = body""")
+    last_is_object = F.from_json("body", "features string", _STRICT_JSON).features.startswith("{")
 
-def _number(text: Column) -> Column:
-    is_off, is_on = text.isin("0", "false"), text.isin("1", "true")
-    return F.when(is_off, 0.0).when(is_on, 1.0).otherwise(parse_decimal(text))
+    members = F.when(is_one_value & (is_named_once | last_is_object), F.expr("_items[0].features"))
+    return computed_once(requests.withColumn("_items", items), _members=members).drop("_items")

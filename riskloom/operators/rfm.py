@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite, or_zero
-from riskloom.functions.times import Moment, clock_time, month_start, whole_days
+from riskloom.functions.times import Moment, clock_time, month_start, months_apart, whole_days
 from riskloom.operators.features import customer_statistics, with_customer
 
 MEASURES = ("monetary", "frequency", "recency")
@@ -96,8 +96,7 @@ def monthly_snapshots(payments: DataFrame, first: Moment, last: Moment) -> DataF
         {
             "monetary": or_zero(F.sum("monetary").over(so_far)),
             "frequency": F.sum("frequency").over(so_far),
-            "months": (F.year(until) - F.year("covered_from")) * 12
-            + (F.month(until) - F.month("covered_from")),
+            "months": months_apart(F.col("covered_from"), until),
         }
     )
     repeated = accumulated.withColumn("later", F.explode(F.sequence(F.lit(0), "months")))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import constant, doubles, sql_double
+from riskloom.functions.constants import constant, doubles, sql_doubles
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.encoding import PREFIXES, STATISTIC_INPUTS
 from riskloom.operators.features import STATISTICS
@@ -40,10 +40,12 @@ def decile_edges(features: DataFrame) -> Edges:
     return {name: deciles[column] for name, column in STATISTIC_INPUTS.items()}
 
 
-def bin_number(value: str, edges: Sequence[float]) -> Column:
-    """How many of the edges the value of a SQL expression exceeds."""
-    passed = [f"int({value} - {sql_double(edge)} > {EDGE_TOLERANCE})" for edge in edges]
-    return F.expr(" + ".join(["0", *passed]))
+def bin_number(value: str, edges: str) -> Column:
+    """How many of the ascending edges a value exceeds; both are SQL expressions."""
+    within = " ".join(
+        f"WHEN {value} - get({edges}, {at}) <= {EDGE_TOLERANCE} THEN {at}" for at in range(BINS - 1)
+    )
+    return F.expr(f"CASE {within} ELSE {BINS - 1} END")
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class WoeBins:
         """Bin the statistics by deciles and the modes by value. The rows are read three times."""
         edges = decile_edges(labelled)
         bins = {
-            name: bin_number(column, edges[name]).cast("string")
+            name: bin_number(column, sql_doubles(edges[name])).cast("string")
             for name, column in STATISTIC_INPUTS.items()
         } | {name: F.col(mode) for mode, name in PREFIXES.items()}
         counts = (
@@ -97,7 +99,7 @@ class WoeBins:
             {
                 WOE_COLUMNS[name]: F.get(
                     doubles(weight.get((name, number), 0.0) for number in range(BINS)),
-                    bin_number(column, self.edges[name]),
+                    bin_number(column, sql_doubles(self.edges[name])),
                 )
                 for name, column in STATISTIC_INPUTS.items()
             }

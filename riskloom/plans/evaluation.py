@@ -51,7 +51,8 @@ def model_leaderboard(
 
 def best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick each experiment's winner from the leaderboard by test AUC, and record it once."""
-    winners = selection.mark_winner(_leaderboard(spark, data_dir), ["experiment_id"]).where("is_best")
+    board = _leaderboard(spark, data_dir)
+    winners = selection.mark_winner(board, ["experiment_id"]).where("is_best")
     table = Outputs(spark, output_dir).table("experiment_winners")
     table.upsert(winners.drop("is_best", *metrics.RATES), key=["experiment_id"])
     return table.read()

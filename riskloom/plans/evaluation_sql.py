@@ -43,7 +43,8 @@ FROM ({_PLACEMENTS}) GROUP BY run_id, holdout
 
 AUC_INTERVALS = f"""
 SELECT *,
-       CASE WHEN standard_error >= 0 THEN greatest(roc_auc - 1.96 * standard_error, 0) END AS auc_low,
+       CASE WHEN standard_error >= 0 THEN greatest(roc_auc - 1.96 * standard_error, 0) END
+           AS auc_low,
        CASE WHEN standard_error >= 0 THEN least(roc_auc + 1.96 * standard_error, 1) END AS auc_high
 FROM (SELECT run_id, avg(placement) FILTER (actual = 1) AS roc_auc,
              sqrt(var_samp(placement) FILTER (actual = 1) / count(*) FILTER (actual = 1)

@@ -22,6 +22,13 @@ def shapley_contributions(
     return explanations.list_contributions(encoded, model, "customer_id")
 
 
+def feature_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Rank the features by how far they move the customers' risk, for the model's documentation."""
+    return explanations.rank_features(shapley_contributions(spark, data_dir, model_dir))
+
+
 def reason_codes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give each scored application the four features that raised its risk most."""
     model = load_served(spark, data_dir, model_dir)

@@ -45,7 +45,8 @@ def payment_rule_checks(
 ) -> DataFrame:
     """List each transaction that breaks a rule of the data dictionary, and count them per rule."""
     outputs = Outputs(spark, output_dir)
-    findings = outputs.publish("rule_findings", broken_rules(read_table(spark, data_dir, "payments")))
+    payments = read_table(spark, data_dir, "payments")
+    findings = outputs.publish("rule_findings", broken_rules(payments))
     outputs.publish("rule_counts", count_findings(findings))
     return findings
 

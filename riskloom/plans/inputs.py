@@ -18,7 +18,8 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the customers who have an approved label, with that label."""
-    return join_labels(read_features(spark, data_dir), read_table(spark, data_dir, "customer_labels"))
+    labels = read_table(spark, data_dir, "customer_labels")
+    return join_labels(read_features(spark, data_dir), labels)
 
 
 def read_rfm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,11 @@ def monthly_model_performance(
     return backtests.performance_by_month(_scored_outcomes(spark, data_dir, model_dir))
 
 
+def default_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each month's loans default as they age, and so which back-tests are mature."""
+    return backtests.vintage_curves(_loans(spark, data_dir))
+
+
 def walk_forward_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -72,7 +77,7 @@ def walk_forward_backtest(
     outputs = Outputs(spark, output_dir)
     loans = materialize(_with_known_features(spark, data_dir, _loans(spark, data_dir)))
     predicted = outputs.publish("walk_forward_predictions", predict_month_by_month(loans, cutoffs))
-    judged = predicted.withColumnsRenamed({"defaulted": "actual", "risk_probability": "probability"})
+    judged = predicted.selectExpr("*", "defaulted AS actual", "risk_probability AS probability")
     monthly = evaluate(judged, ["cutoff"]).select("cutoff", "positives", "negatives", "roc_auc")
     outputs.publish("walk_forward_auc", monthly)
     return predicted

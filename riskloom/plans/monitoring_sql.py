@@ -67,6 +67,21 @@ SELECT loan_month, count(*) AS loans, count(*) FILTER (actual = 1) AS defaults,
 FROM gaps GROUP BY loan_month
 """
 
+VINTAGE_CURVES = """
+WITH aged AS (
+    SELECT *, date_diff('month', opened_at, closed_at) AS months_to_close,
+           CAST(unnest(generate_series(0, date_diff('month', opened_at, (
+               SELECT max(greatest(opened_at, closed_at)) FROM loan_outcomes)))) AS INT)
+               AS months_on_book
+    FROM loan_outcomes)
+SELECT CAST(date_trunc('month', opened_at) AS DATE) AS loan_month, months_on_book,
+       count(*) AS loans,
+       count(*) FILTER (defaulted = 1 AND months_to_close <= months_on_book) AS defaults,
+       count(*) FILTER (defaulted = 0 AND months_to_close <= months_on_book) AS repaid,
+       defaults / loans AS default_rate
+FROM aged GROUP BY loan_month, months_on_book
+"""
+
 SCORE_STABILITY = f"""
 WITH scored AS MATERIALIZED (SELECT {_REQUEST_MONTH}, credit_score FROM ({DISTINCT_SCORES})),
 shares AS (

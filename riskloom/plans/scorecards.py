@@ -55,14 +55,13 @@ def woe_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = N
     card = Scorecard.fit(bins, training_rows(encoded))
     outputs.publish("scorecard", card.to_table())
 
-    scored = materialize(
-        encoded.select("customer_id", "is_high_risk", "split", card.probability().alias("probability"))
-    )
-    tested = evaluate(held_out_rows(scored).withColumnRenamed("is_high_risk", "actual"), ["split"])
-    outputs.publish("scorecard_metrics", tested.select(*TEST_METRICS))
-    return scored.withColumn("credit_score", credit_score(F.col("probability"))).withColumnRenamed(
-        "probability", "risk_probability"
+    probability = card.probability().alias("risk_probability")
+    scored = materialize(encoded.select("customer_id", "is_high_risk", "split", probability))
+    tested = held_out_rows(scored).selectExpr(
+        "split", "is_high_risk AS actual", "risk_probability AS probability"
     )
+    outputs.publish("scorecard_metrics", evaluate(tested, ["split"]).select(*TEST_METRICS))
+    return scored.withColumn("credit_score", credit_score(F.col("risk_probability")))
 
 
 def surrogate_scorecard(

@@ -55,7 +55,7 @@ def rfm_monthly_snapshots(
     last: Moment = LAST_SNAPSHOT,
 ) -> DataFrame:
     """Rebuild and store every customer's measures at each month's end, for back-testing."""
-    snapshots = rfm.monthly_snapshots(read_table(spark, data_dir, "payments", RFM_INPUTS), first, last)
+    snapshots = _snapshots(spark, data_dir, first, last)
     return Outputs(spark, output_dir).publish("rfm_snapshots", snapshots)
 
 
@@ -137,7 +137,8 @@ def high_risk_flag(spark: SparkSession, data_dir: str, output_dir: str | None =
 def kmeans_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the stored segmentation from its own centres, and store the new ones beside them."""
     stored = read_segmentation(spark, data_dir)
-    refreshed, report = segments.refresh_segmentation(materialize(read_rfm(spark, data_dir)), stored)
+    customers = materialize(read_rfm(spark, data_dir))
+    refreshed, report = segments.refresh_segmentation(customers, stored)
     before = stored.to_table(spark).withColumn("generation", F.lit("previous"))
     after = refreshed.to_table(spark).withColumn("generation", F.lit("refreshed"))
     Outputs(spark, output_dir).publish("refreshed_centers", before.union(after))
@@ -147,6 +148,10 @@ def kmeans_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
 def segment_migration(
     spark: SparkSession, data_dir: str, first: Moment = FIRST_SNAPSHOT, last: Moment = LAST_SNAPSHOT
 ) -> DataFrame:
-    """Count moves between the stored clusters from month to month, which show behaviour drifting."""
-    snapshots = rfm.monthly_snapshots(read_table(spark, data_dir, "payments", RFM_INPUTS), first, last)
+    """Count monthly moves between the stored clusters, which show behaviour drifting."""
+    snapshots = _snapshots(spark, data_dir, first, last)
     return segments.count_migrations(snapshots, read_segmentation(spark, data_dir))
+
+
+def _snapshots(spark: SparkSession, data_dir: str, first: Moment, last: Moment) -> DataFrame:
+    return rfm.monthly_snapshots(read_table(spark, data_dir, "payments", RFM_INPUTS), first, last)

@@ -105,7 +105,7 @@ def predict_proba(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
 def credit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate every logged probability as a credit score; a missing one gets none."""
-    logged = read_table(spark, data_dir, "run_predictions", ["run_id", "customer_id", "probability"])
+    logged = read_table(spark, data_dir, "run_predictions")
     score = scores.credit_score(F.col("probability"))
     return logged.select("run_id", "customer_id", score.alias("credit_score"))
 

@@ -46,7 +46,8 @@ def logistic_regression(
     outputs = Outputs(spark, output_dir)
     model, predictions = _train_and_predict(outputs, data_dir, LOGISTIC, C=C)
     terms = [("intercept", model.intercept), *zip(model.feature_names, model.weights)]
-    outputs.publish("coefficients", fitted_table(spark, terms, "feature string, coefficient double"))
+    coefficients = fitted_table(spark, terms, "feature string, coefficient double")
+    outputs.publish("coefficients", coefficients)
     return predictions
 
 
@@ -89,7 +90,7 @@ def grid_search(
     outputs = Outputs(spark, output_dir)
     grid = grid or tuning.GRIDS[family]
     customers, names = _stratified_customers(spark, data_dir)
-    search = tuning.search_grid(customers, names, family, grid)
+    (search,) = tuning.search_grids(customers, names, {family: grid})
     ModelRegistry(spark, outputs.path("models")).register(f"tuned_{family}", search.model)
     test_auc = tuning.held_out_metrics(customers, [search.model]).select("roc_auc").scalar()
 
@@ -143,6 +144,9 @@ def _train_and_predict(
         model = FITTERS[family](examples, **params).model
     ModelRegistry(outputs.spark, outputs.path("models")).register(family, model)
     predictions = customers.select(
-        "customer_id", "is_high_risk", "split", customer_probability(model).alias("risk_probability")
+        "customer_id",
+        "is_high_risk",
+        "split",
+        customer_probability(model).alias("risk_probability"),
     )
     return model, predictions.withColumn("prediction", predicted_class(F.col("risk_probability")))

@@ -10,7 +10,8 @@ from riskloom.functions.times import hours, whole_days
 from riskloom.operators.features import with_customer
 from riskloom.sources.stored_table import Outputs, StoredTable
 from riskloom.sources.tables import stream_table
-from riskloom.streaming.sinks import batch_writer, drain
+from riskloom.sources.workspace import materialize
+from riskloom.streaming.sinks import batch_writer, discard, drain
 
 SILENT_DAYS = 30
 
@@ -48,10 +49,20 @@ def alert_writer(payments: DataFrame, outputs: Outputs) -> DataStreamWriter:
     activity = outputs.table(ACTIVITY)
 
     def revise(alerts: StoredTable, changed_spans: DataFrame, tag: str) -> None:
-        # Upserting the same spans again is harmless, so this write needs no tag.
-        activity.upsert(changed_spans, ["customer_id", "period"])
-        due = _silences(activity.read())
-        alerts.upsert(_changes(alerts.read(), due) if alerts.exists else due, _ALERT_KEY, tag)
+        if tag in activity.tags:
+            discard(changed_spans)
+        else:
+            marked = changed_spans.withColumn("batch", F.lit(tag))
+            activity.upsert(marked, ["customer_id", "period"], tag)
+        known = activity.read()
+        revised = _silences(known)
+        if alerts.exists:
+            affected = materialize(_affected_customers(known, tag))
+            revised = _changes(
+                stored=alerts.read().join(affected, "customer_id", "left_semi"),
+                due=revised.join(affected, "customer_id", "left_semi"),
+            )
+        alerts.upsert(revised, _ALERT_KEY, tag)
 
     return batch_writer(spans, outputs, ALERTS, revise)
 
@@ -68,6 +79,14 @@ def _now(spans: DataFrame) -> Column:
     return spans.agg(F.max("last_time")).scalar()
 
 
+def _affected_customers(spans: DataFrame, tag: str) -> DataFrame:
+    """Those with a payment in the batch, and those whose silence it may have brought to term."""
+    is_changed = F.col("batch") == tag
+    due_at = F.col("last_time") + hours(24 * SILENT_DAYS)
+    fell_due = (due_at > _now(spans.where(~is_changed))) & (due_at <= _now(spans))
+    return spans.where(is_changed | fell_due).select("customer_id").distinct()
+
+
 def _silences(spans: DataFrame) -> DataFrame:
     in_time_order = Window.partitionBy("customer_id").orderBy("period")
     gaps = with_customer(spans).select(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.functions.times import clock_time, hours
+from riskloom.functions.times import hours, month_start
 from riskloom.models.inference import with_score
 from riskloom.models.model import RiskModel
 from riskloom.models.registry import load_served
@@ -45,7 +47,7 @@ def match_writer(
 
     Either side may be late without limit, so a stream-stream join would hold every row in
     executor state for ever. Both sides are logged in a table instead, and a batch looks for its
-    partners only within a week of its own event times.
+    partners only in the months that lie within a week of its own events.
     """
     scored = with_score(accepted(parse_requests(requests, model.feature_names)), model).select(
         "request_id", F.col("received_at").alias("at"), "risk_probability", "credit_score"
@@ -57,21 +59,20 @@ def match_writer(
 
     def match(table: StoredTable, batch: DataFrame, tag: str) -> None:
         if tag not in log.tags:
-            log.append(batch.distinct().withColumn("batch", F.lit(tag)), tag)
-        candidates = log.read()
-        first, last = log.appended_after(log.version - 1).agg(F.min("at"), F.max("at")).first()
-        if first is None:
-            candidates = candidates.limit(0)
-        else:
-            reach = hours(MATCH_WITHIN_HOURS)
-            nearby = F.col("at").between(clock_time(first) - reach, clock_time(last) + reach)
-            candidates = candidates.where(nearby)
-        table.append(_completed_by(tag, candidates), tag)
+            marks = {"batch": F.lit(tag), "month": month_start(F.col("at"))}
+            log.append(batch.distinct().withColumns(marks), tag, partition_by=["month"])
+        months = _months_within_reach(log.appended_after(log.version - 1))
+        table.append(_completed_by(tag, log.read().where(F.col("month").isin(months))), tag)
 
     both = scored.unionByName(requested, allowMissingColumns=True)
     return batch_writer(both, outputs, SCORED_LOANS, match)
 
 
+def _months_within_reach(arrivals: DataFrame) -> list[dt.date]:
+    ends = [month_start(F.col("at") + hours(side * MATCH_WITHIN_HOURS)) for side in (-1, 1)]
+    return [month for (month,) in arrivals.select(F.explode(F.array(*ends))).distinct().collect()]
+
+
 def _completed_by(tag: str, arrivals: DataFrame) -> DataFrame:
     """The matches whose loan, or whose request's first copy, came in the given batch."""
     is_new = F.col("batch") == tag
@@ -89,7 +90,8 @@ def _completed_by(tag: str, arrivals: DataFrame) -> DataFrame:
     wait = F.col("at") - F.col("received_at")
     return (
         salted_join(loans, requests, "request_id", ["loan_id"])
-        .where(wait.between(hours(0), hours(MATCH_WITHIN_HOURS)) & (is_new | F.col("is_new_request")))
+        .where(wait.between(hours(0), hours(MATCH_WITHIN_HOURS)))
+        .where(is_new | F.col("is_new_request"))
         .select(
             "loan_id",
             "request_id",

@@ -121,5 +121,5 @@ def daily_totals(payments: DataFrame) -> DataFrame:
             or_zero(F.sum(F.when(amount > 0, amount))).alias("debit_sum"),
             or_zero(F.sum(F.when(amount < 0, amount))).alias("credit_sum"),
         )
-        .withColumn("payment_day", F.coalesce(F.col("payment_day").cast("string"), F.lit("unknown")))
+        .withColumn("payment_day", F.expr("coalesce(string(payment_day), 'unknown')"))
     )

@@ -25,8 +25,7 @@ def batch_writer(
     def write_once(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if tag in table.tags:
-            # Aggregates save their state only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
+            discard(batch)
         else:
             write(table, batch, tag)
 
@@ -41,7 +40,14 @@ def upsert_writer(
     changes: DataFrame, outputs: Outputs, name: str, key: Sequence[str]
 ) -> DataStreamWriter:
     """Upsert the rows of a streaming aggregate that each batch changes."""
-    return batch_writer(changes, outputs, name, lambda table, rows, tag: table.upsert(rows, key, tag))
+    return batch_writer(
+        changes, outputs, name, lambda table, rows, tag: table.upsert(rows, key, tag)
+    )
+
+
+def discard(batch: DataFrame) -> None:
+    """Pass over a batch that is stored already. Aggregates save their state only if it is read."""
+    batch.write.format("noop").mode("append").save()
 
 
 def checkpoint_path(outputs: Outputs, name: str) -> str:

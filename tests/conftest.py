@@ -1,3 +1,5 @@
+import contextlib
+
 import pytest
 
 from riskloom.session import build_session
@@ -13,7 +15,9 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # Started from elsewhere, the workers can't import this package, as on a bare cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -64,6 +64,7 @@ STATED_RESULTS = {
     monitoring.adverse_selection_report: monitoring_sql.FALSE_ALARMS_BY_SPENDING,
     monitoring.score_backtest: monitoring_sql.DEFAULTS_BY_BAND,
     monitoring.monthly_model_performance: monitoring_sql.PERFORMANCE_BY_MONTH,
+    monitoring.default_vintages: monitoring_sql.VINTAGE_CURVES,
     monitoring.score_stability: monitoring_sql.SCORE_STABILITY,
     monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
     monitoring.recalibrate_proxy: monitoring_sql.RECENCY_RULES,

@@ -68,7 +68,8 @@ def test_estimated_auc_holds_for_crowded_tied_and_lopsided_runs(spark, data_dir)
     assert found[9][1:] == (1, 0, None)
     for run_id, (actual, p) in enumerate(runs):
         assert found[run_id][1:3] == (actual.sum(), (1 - actual).sum())
-        assert found[run_id].auc_estimate == pytest.approx(oracles.pairwise_auc(actual, p), abs=0.003)
+        exact = oracles.pairwise_auc(actual, p)
+        assert found[run_id].auc_estimate == pytest.approx(exact, abs=0.003)
 
 
 def test_runs_compete_on_folds_and_families_on_the_test_set(spark, data_dir, output_dir):
@@ -85,12 +86,14 @@ def test_runs_compete_on_folds_and_families_on_the_test_set(spark, data_dir, out
     ]
     for run_id, (experiment, family, candidate, results) in enumerate(runs):
         run = dict(experiment_id=experiment, model_family=family, candidate_no=candidate)
-        add_file(data_dir, "training_runs", [dict(run_id=run_id, params="{}", started_at=at("2024-01-01"), **run)])
+        run |= dict(run_id=run_id, params="{}", started_at=at("2024-01-01"))
+        add_file(data_dir, "training_runs", [run])
         for holdout, pairs in zip(["fold_0", "fold_1", "fold_2", "test"], results):
             add_file(data_dir, "run_predictions", predictions(run_id, pairs, holdout))
 
     for _ in range(2):
         board = by_key(evaluation.model_leaderboard(spark, data_dir, output_dir), "run_id")
-        assert {run: row.roc_auc for run, row in board.items()} == {0: 1, 2: 1, 4: 0.5, 5: None, 7: 0}
+        tested = {run: row.roc_auc for run, row in board.items()}
+        assert tested == {0: 1, 2: 1, 4: 0.5, 5: None, 7: 0}
         winners = evaluation.best_model(spark, data_dir, output_dir).collect()
         assert [(row.experiment_id, row.run_id) for row in winners] == [(1, 2)]

@@ -30,7 +30,8 @@ def test_payment_profile_is_within_its_errors(spark):
     exact = """
     SELECT CAST(date_trunc('month', transaction_start_time) AS DATE) AS payment_month,
            coalesce(channel_id, 'Unknown') AS channel, count(*) AS payments,
-           count(DISTINCT customer_id) AS customers, list(amount) FILTER (isfinite(amount)) AS amounts
+           count(DISTINCT customer_id) AS customers,
+           list(amount) FILTER (isfinite(amount)) AS amounts
     FROM payments WHERE transaction_start_time IS NOT NULL GROUP BY ALL"""
     groups = run_sql(exact, sample_dir("sf0.1")).to_pylist()
     result = exploration.approx_payment_profile(spark, sample_dir("sf0.1"))
@@ -54,5 +55,6 @@ def test_payment_profile_of_a_group_with_nothing_to_measure(spark, data_dir):
 def test_correlation_is_null_for_a_constant_but_not_for_tiny_values(spark):
     rows = spark.range(5).selectExpr("id * 1e-12 AS a", "1e12 - id AS b", "0.1D AS c")
     found = {row[:2]: row[2:] for row in correlations(rows, rows.columns).collect()}
-    assert found == {("a", "b"): (5, pytest.approx(-1)), ("a", "c"): (5, None), ("b", "c"): (5, None)}
+    assert found.pop(("a", "b")) == (5, pytest.approx(-1))
+    assert found == {("a", "c"): (5, None), ("b", "c"): (5, None)}
     assert {row[2:] for row in correlations(rows.limit(0), rows.columns).collect()} == {(0, None)}

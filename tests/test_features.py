@@ -124,7 +124,9 @@ def test_features_at_opening_on_long_timelines_with_many_ties(spark, data_dir):
     rows = list(random_payments(2000, seed=3))
     add_payments(data_dir, rows)
     moments = [row["transaction_start_time"] or row["loaded_at"] for row in rows]
-    loans = [loan(n, rows[n]["customer_id"] or 99, draw.choice(moments[n : n + 2])) for n in range(400)]
+    loans = [
+        loan(n, rows[n]["customer_id"] or 99, draw.choice(moments[n : n + 2])) for n in range(400)
+    ]
     add_file(data_dir, "loan_outcomes", loans)
     result = features.point_in_time_features(spark, data_dir)
     assert_matches_sql(result, features_sql.FEATURES_AT_OPENING, data_dir)

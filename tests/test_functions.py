@@ -97,6 +97,6 @@ def test_weighted_sum_survives_opposite_overflows(spark):
 
 def test_weighted_squares_keep_a_small_spread_of_large_values(spark):
     offsets, weights = np.array([0.0, 0.25, 1.0, 3.5]), np.array([1, 900, 3, 40])
-    rows = spark.createDataFrame(zip((1e9 + offsets).tolist(), weights.tolist()), "x double, w long")
+    rows = spark.createDataFrame(zip((1e9 + offsets).tolist(), weights.tolist()), ["x", "w"])
     expected = weights @ (offsets - np.average(offsets, weights=weights)) ** 2
     assert rows.agg(weighted_squares("x", "w")).first()[0] == pytest.approx(expected, rel=1e-5)

@@ -57,7 +57,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark, data_dir):
 def test_fields_bind_by_each_files_own_header(spark, data_dir, request, headers_fit_in_memory):
     if not headers_fit_in_memory:
         request.getfixturevalue("nothing_is_small")
-    deliver(data_dir, "a.csv", f"\N{BYTE ORDER MARK}{HEADER},Amount,Remark", '1,,NaN,,"a, ""b""", ,7,x')
+    marked = f"\N{BYTE ORDER MARK}{HEADER},Amount,Remark"
+    deliver(data_dir, "a.csv", marked, '1,,NaN,,"a, ""b""", ,7,x')
     quoted = ",".join(f'"{name}"' for name in ["Value", *reversed(HEADER.split(","))])
     deliver(data_dir, "b.csv", quoted, '"3","","c","2024-11-02T09:17:11+03:00","-3","8","2"')
     deliver(data_dir, "header_only.csv", HEADER)
@@ -88,7 +89,7 @@ def test_merging_piece_by_piece_in_any_order_equals_merging_at_once(spark, data_
     def merge_and_compare():
         merged = ingestion.merge_payment_deliveries(spark, data_dir, output_dir)
         assert_matches_sql(merged, ingestion_sql.MERGED_PAYMENTS, data_dir)
-        return {key: (r.merge_action, r.amount) for key, r in by_key(merged, "transaction_id").items()}
+        return {row.transaction_id: (row.merge_action, row.amount) for row in merged.collect()}
 
     def stored():
         return Outputs(spark, output_dir).table("current_payments")
@@ -96,7 +97,12 @@ def test_merging_piece_by_piece_in_any_order_equals_merging_at_once(spark, data_
     add_payments(data_dir, [payment(1, transaction_id=n, batch_id=9) for n in (1, 1, 2)])
     deliver(data_dir, "b.csv", HEADER, record(2, 20), record(2, ""), record(3, 30), record(4, 40))
     first = merge_and_compare()
-    assert first == {1: ("kept", 1), 2: ("replaced", None), 3: ("inserted", 30), 4: ("inserted", 40)}
+    assert first == {
+        1: ("kept", 1),
+        2: ("replaced", None),
+        3: ("inserted", 30),
+        4: ("inserted", 40),
+    }
 
     deliver(data_dir, "a.csv", HEADER, record(3, 29), record(1, "unreadable"))
     deliver(data_dir, "c.csv", HEADER, record(4, 41))

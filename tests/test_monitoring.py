@@ -38,7 +38,8 @@ def test_walk_forward_fits_each_month_on_what_had_ended(spark, output_dir):
     known = run_sql(features_sql.FEATURES_AT_OPENING, data_dir).to_pandas()
     loans = sample_table("loan_outcomes", "sf0.01").to_pandas().merge(known).sort_values("loan_id")
     for cutoff in pd.to_datetime(monitoring.CUTOFFS):
-        past = loans[loans.defaulted.notna() & (loans.opened_at < cutoff) & (loans.closed_at < cutoff)]
+        in_time = (loans.opened_at < cutoff) & (loans.closed_at < cutoff)
+        past = loans[loans.defaulted.notna() & in_time]
         month = loans[loans.opened_at.dt.to_period("M") == cutoff.to_period("M")]
         model = oracles.exact_logistic(oracles.one_hot_inputs(past, past), past.defaulted)
         found = result[result.cutoff == cutoff.date()].sort_values("loan_id")
@@ -82,7 +83,13 @@ def test_recalibration_is_the_likeliest_curve(spark, output_dir):
 
 @pytest.mark.parametrize(
     "outcomes",
-    [[(1, None)], [(1, 1), (2, 1)], [(1, 1), (1, 0)], [(1, 1), (2, 0)], [(1, 0), (2, 0), (2, 1), (3, 1)]],
+    [
+        [(1, None)],
+        [(1, 1), (2, 1)],
+        [(1, 1), (1, 0)],
+        [(1, 1), (2, 0)],
+        [(1, 0), (2, 0), (2, 1), (3, 1)],
+    ],
     ids=["no outcome", "one class", "one probability", "separated", "touching"],
 )
 def test_recalibration_changes_nothing_without_a_single_optimum(spark, data_dir, outcomes):

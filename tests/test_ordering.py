@@ -26,7 +26,7 @@ def test_totals_by_value_equal_plain_sums(spark):
 
 def test_slices_follow_values_that_crowd_together(spark):
     rows = spark.range(50_000).selectExpr("if(id = 0, 1e9, 0.5 + id * 1e-15) AS value")
-    sizes = Slices.of(rows, "value").number(rows, "value").groupBy(SLICE).count()
+    sizes = Slices.of(rows, "value").number(rows).groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 5_000
 
 

@@ -22,7 +22,13 @@ def test_places_add_up_and_are_proportional(zeros, ones):
 
 @pytest.mark.parametrize(
     ("sizes", "places"),
-    [((0, 0), (0, 0)), ((1, 1), (1, 0)), ((0, 6), (0, 2)), ((5, 5), (1, 1)), ((703, 299), (141, 60))],
+    [
+        ((0, 0), (0, 0)),
+        ((1, 1), (1, 0)),
+        ((0, 6), (0, 2)),
+        ((5, 5), (1, 1)),
+        ((703, 299), (141, 60)),
+    ],
 )
 def test_split_and_folds_have_exact_sizes(spark, data_dir, sizes, places):
     labels = [0] * sizes[0] + [1] * sizes[1] + [None, 2]
@@ -48,5 +54,5 @@ def test_the_draw_depends_on_the_seed_alone(spark):
 
     tested = {row.customer_id for row in drawn if row.split == "test"}
     assert all(150 < n < 250 for n in Counter(customer // 1000 for customer in tested).values())
-    redrawn = {row.customer_id for row in stratify(labels, seed=43).where("split = 'test'").collect()}
+    redrawn = {r.customer_id for r in stratify(labels, seed=43).collect() if r.split == "test"}
     assert len(tested & redrawn) < 0.3 * len(tested)

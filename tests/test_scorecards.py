@@ -33,7 +33,8 @@ def pool_violators(bins, sign):
         groups.append([one])
         while len(groups) > 1 and sign * rate(groups[-2]) >= sign * rate(groups[-1]):
             groups[-2:] = [groups[-2] + groups[-1]]
-    return groups, sum(sum(b[1:]) * (rate([b]) - rate(group)) ** 2 for group in groups for b in group)
+    errors = [sum(b[1:]) * (rate([b]) - rate(group)) ** 2 for group in groups for b in group]
+    return groups, sum(errors)
 
 
 def encoded_inputs(data_dir, customers):
@@ -61,7 +62,8 @@ def test_bins_of_few_tied_and_unlabelled_customers(spark, data_dir, output_dir,
 
 def test_encoding_needs_no_broadcast(spark, nothing_is_small):
     data_dir = sample_dir("sf0.001")
-    assert_matches_sql(scorecards.woe_encode(spark, data_dir), scorecards_sql.WOE_FEATURES, data_dir)
+    encoded = scorecards.woe_encode(spark, data_dir)
+    assert_matches_sql(encoded, scorecards_sql.WOE_FEATURES, data_dir)
 
 
 @pytest.mark.parametrize("most_per_bin", [2, 4, 10**9])
@@ -93,7 +95,8 @@ def test_monotone_groups_equal_pooling_adjacent_violators(spark, most_per_bin):
 def test_monotonic_bins_cover_all_labelled_customers(spark):
     groups = scorecards.monotonic_bins(spark, sample_dir("sf0.001")).toPandas()
     assert (groups.goods + groups.bads).groupby(groups.feature).sum().nunique() == 1
-    for (_, direction), feature in groups.sort_values("first_bin").groupby(["feature", "direction"]):
+    in_order = groups.sort_values("first_bin")
+    for (_, direction), feature in in_order.groupby(["feature", "direction"]):
         assert (np.diff(feature.bad_rate) * (1 if direction == "rising" else -1) > 0).all()
 
 

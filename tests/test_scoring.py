@@ -23,6 +23,7 @@ from tests.support import (
 )
 
 # All bodies are made up for the tests, and many are broken on purpose.
+NOT_NUMBERS = ("null", "NaN", "-Infinity", "1e999", "[1]", "{}", '""', '" 1"', '"True"', '"1d"')
 VERDICTS = {
     '{"features": {"a": 1, "é": 2}}': [1.0, 2.0],
     '{"features": {"\\u00e9": true, "a": "-1.5e1"},\n "context": [{"features": 1}]} ': [-15.0, 1.0],
@@ -45,14 +46,14 @@ VERDICTS = {
     '{"features": {"a": 1, "é": "x", "z": 3}}': "unknown_feature",
     **{
         f'{{"features": {{"a": 1, "é": {value}}}}}': "invalid_value"
-        for value in ("null", "NaN", "-Infinity", "1e999", "[1]", "{}", '""', '" 1"', '"True"', '"1d"')
+        for value in NOT_NUMBERS
     },
 }
 
 
 def verdicts_of(spark, bodies):
     rows = spark.createDataFrame([(body,) for body in bodies], "body string")
-    return {row.body: row.reason or row.inputs for row in parse_requests(rows, ["a", "é"]).collect()}
+    return {r.body: r.reason or r.inputs for r in parse_requests(rows, ["a", "é"]).collect()}
 
 
 def plain_verdict(body):
@@ -110,12 +111,14 @@ def test_each_family_follows_its_rule_and_the_newest_is_served(spark, data_dir,
     add_model(data_dir, "random_forest", baseline, trees=trees, intercept=7.0, model_id=1, day=3)
     add_model(data_dir, "boosted_trees", baseline, trees=trees, intercept=-1.0, model_id=2)
     add_linear_model(data_dir, model_id=3)
-    assert_matches_sql(scoring.predict_all_models(spark, data_dir), scoring_sql.ALL_PREDICTIONS, data_dir)
+    predictions = scoring.predict_all_models(spark, data_dir)
+    assert_matches_sql(predictions, scoring_sql.ALL_PREDICTIONS, data_dir)
 
     expected = [(1, 1, 0.125, 781, False), (2, 1, 0.375, 643, False), (3, 1, 0.625, 506, True)]
     assert sorted(scoring.score_customers(spark, data_dir).collect()) == expected
     save_model(spark, load_newest(spark, data_dir), output_dir)
-    assert sorted(scoring.score_customers(spark, data_dir, model_dir=output_dir).collect()) == expected
+    from_saved_model = scoring.score_customers(spark, data_dir, model_dir=output_dir)
+    assert sorted(from_saved_model.collect()) == expected
 
 
 def test_a_lone_model_has_no_challenger(spark, data_dir):

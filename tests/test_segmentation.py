@@ -137,7 +137,7 @@ def test_a_constant_measure_scales_to_zero(spark, data_dir):
 
 def test_snapshots_cover_payments_strictly_before_them(spark, data_dir, output_dir):
     times = ["2020-05-05", "2024-02-01", "2024-10-31 23:59:59.999999", "2024-11-01", None]
-    add_payments(data_dir, [payment(n % 2, None if n == 1 else 5.0, t) for n, t in enumerate(times)])
+    add_payments(data_dir, [payment(n % 2, None if n % 2 else 5.0, t) for n, t in enumerate(times)])
     for _ in range(2):
         result = segmentation.rfm_monthly_snapshots(spark, data_dir, output_dir)
         assert_matches_sql(result, segmentation_sql.MONTHLY_SNAPSHOTS, data_dir)

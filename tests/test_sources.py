@@ -1,3 +1,4 @@
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -22,7 +23,8 @@ def stored(spark, path):
 
 
 def test_absent_and_mistyped_columns_are_reported(spark, data_dir):
-    spark.sql("SELECT 1L AS customer_id, 'x' AS amount").write.parquet(f"{data_dir}/payments.parquet")
+    mistyped = spark.sql("SELECT 1L AS customer_id, 'x' AS amount")
+    mistyped.write.parquet(f"{data_dir}/payments.parquet")
     with pytest.raises(SchemaError, match="missing columns: channel_id"):
         read_table(spark, data_dir, "payments", ["customer_id", "channel_id"])
     with pytest.raises(SchemaError, match="amount is string, not double"):
@@ -73,8 +75,9 @@ def test_a_partitioned_table_keeps_its_columns_even_when_empty(spark, output_dir
 
 
 def test_csv_export_reads_back_exactly(spark, data_dir, output_dir):
-    categories = ["", None, " padded ", 'gifts, "large"', "back\\slash", "#1", "🎮"]
-    add_payments(data_dir, [payment(1, 0.1, "2024-03-10 02:30:00.000001", c) for c in categories])
+    categories = ["", None, " padded ", 'gifts, "large"', "back\\slash", "#1", "🎮", "two\nlines"]
+    rows = [payment(1, 0.1, "2024-03-10 02:30:00.000001", category) for category in categories]
+    add_payments(data_dir, [*rows, payment(None, -math.inf, None), payment(2, 1e-300)])
     payments = read_table(spark, data_dir, "payments")
     csv_files.write_payments_csv(payments, output_dir)
     read_back = csv_files.read_payments_csv(spark, output_dir)
@@ -103,5 +106,5 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, data_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     assert sorted(map(tuple, csv_files.read_csv_lines(session, data_dir).collect())) == [
-        (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)
+        (name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)
     ]

@@ -67,7 +67,7 @@ def test_answers_are_written_once_when_a_batch_is_replayed(spark, data_dir, outp
     assert_matches_sql(answers, results_sql.ANSWERS, data_dir)
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_still_counts_once(spark, data_dir, output_dir):
+def test_a_stored_but_unacknowledged_batch_counts_once(spark, data_dir, output_dir):
     def store_then_stop(table, rows, tag):
         table.upsert(rows, ["customer_id"], tag)
         raise Stop("stopped by the test")
@@ -105,8 +105,8 @@ def test_a_loan_matches_from_its_request_until_a_week_later(spark, data_dir, out
         return sorted(row.loan_id for row in result.collect())
 
     add_model(data_dir, "logistic_regression", {"Amount_sum": 0.0}, [1.0])
-    openings = ["2024-02-29 23:59:59.999999", "2024-03-01", "2024-03-08", "2024-03-08 00:00:00.000001"]
-    loans = [loan(n, opened=time, request_id=1) for n, time in enumerate(openings)]
+    openings = ["02-29 23:59:59.999999", "03-01", "03-08", "03-08 00:00:00.000001"]
+    loans = [loan(n, opened=f"2024-{time}", request_id=1) for n, time in enumerate(openings)]
     add_file(data_dir, "loan_outcomes", [*loans, loan(8, request_id=2), loan(9)])
     for _ in range(2):
         add_file(data_dir, "score_requests", [request(2, "{")])
