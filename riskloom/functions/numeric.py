@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable
 from itertools import batched
 
 from pyspark.sql import Column, WindowSpec
@@ -29,13 +29,14 @@ def or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def weighted_sum(weights: Mapping[str, float]) -> Column:
-    """The sum of SQL expressions, each times its weight.
+def weighted_sum(values: Iterable[str], weights: Iterable[str]) -> Column:
+    """The sum of values times weights, all of which are SQL expressions.
 
     Two terms that overflow in opposite directions would have no sum, so the terms are added at a
     smaller scale. That is a power of two, which changes no digit.
     """
-    terms = [f"{value} * {sql_double(weight / _HEADROOM)}" for value, weight in weights.items()]
+    scale = sql_double(1 / _HEADROOM)
+    terms = [f"{value} * ({weight} * {scale})" for value, weight in zip(values, weights)]
     # Adding in pairs keeps the expression shallow, however many terms there are.
     while len(terms) > 1:
         terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import constant
+from riskloom.functions.constants import constant, sql_double
 from riskloom.functions.numeric import logistic, or_zero, weighted_sum
 from riskloom.functions.scores import credit_score
 from riskloom.models.model import FOREST, LOGISTIC, RiskModel
 from riskloom.models.trees import as_matrix, sum_of_leaves
 from riskloom.operators.encoding import PREFIXES, STATISTIC_INPUTS, indicator_name, input_vector
 
+_LINEAR_TERMS = "struct<intercept:double,statistics:array<double>,indicators:map<string,double>>"
+
 
 def input_probability(model: RiskModel) -> Column:
     """The probability of high risk for a row's ``inputs`` array; null if that is null."""
     if model.family != LOGISTIC:
         return _tree_probability(model, F.col("inputs"))
-    terms = weighted_sum({f"inputs[{at}]": weight for at, weight in enumerate(model.weights)})
+    values = [f"get(inputs, {at})" for at in range(len(model.weights))]
+    terms = weighted_sum(values, map(sql_double, model.weights))
     return F.when(F.col("inputs").isNotNull(), logistic(model.intercept + terms))
 
 
@@ -28,11 +31,9 @@ def customer_probability(model: RiskModel) -> Column:
     """The probability for a row of customer features, encoded by the model's own vocabulary."""
     if model.family != LOGISTIC:
         return _tree_probability(model, input_vector(model.feature_names))
-    weights = dict(zip(model.feature_names, model.weights))
-    statistics = {column: weights.pop(name, 0.0) for name, column in STATISTIC_INPUTS.items()}
-    of_indicator = constant(weights, "map<string,double>")
-    modes = sum(or_zero(of_indicator[indicator_name(mode)]) for mode in PREFIXES)
-    return logistic(model.intercept + weighted_sum(statistics) + modes)
+    terms = _linear_terms(model)
+    indicators = constant(terms["indicators"], "map<string,double>")
+    return _linear_probability(model.intercept, map(sql_double, terms["statistics"]), indicators)
 
 
 def with_score(rows: DataFrame, model: RiskModel) -> DataFrame:
@@ -48,10 +49,38 @@ def score_features(features: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def apply_each(features: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
-    """Each row once per model, with the model's ``place`` in the list and its ``probability``."""
-    each = F.array(*map(customer_probability, models)).cast("array<double>")
-    predicted = features.withColumn("_each", each)
-    return predicted.select("*", F.posexplode("_each").alias("place", "probability")).drop("_each")
+    """Each row once per model, with the model's ``place`` in the list and its ``probability``.
+
+    Logistic models share one formula, so the generated code doesn't grow with their number.
+    """
+    of_trees = [F.lit(None) if m.family == LOGISTIC else customer_probability(m) for m in models]
+    terms = constant([_linear_terms(model) for model in models], f"array<{_LINEAR_TERMS}>")
+    linear = _linear_probability(
+        F.col("_terms.intercept"),
+        [f"get(_terms.statistics, {at})" for at in range(len(STATISTIC_INPUTS))],
+        F.col("_terms.indicators"),
+    )
+    return (
+        features.withColumn("_of_trees", F.array(*of_trees).cast("array<double>"))
+        .select("*", F.posexplode("_of_trees").alias("place", "probability"))
+        .withColumn("_terms", terms[F.col("place")])
+        .withColumn("probability", F.coalesce("probability", linear))
+        .drop("_of_trees", "_terms")
+    )
+
+
+def _linear_terms(model: RiskModel) -> dict:
+    weights = dict(zip(model.feature_names, model.weights))
+    statistics = [weights.pop(name, 0.0) for name in STATISTIC_INPUTS]
+    return {"intercept": model.intercept, "statistics": statistics, "indicators": weights}
+
+
+def _linear_probability(
+    intercept: Column | float, statistics: Iterable[str], indicators: Column
+) -> Column:
+    """A customer sets one indicator per mode at most, so their weights are simply looked up."""
+    modes = sum(or_zero(indicators[indicator_name(mode)]) for mode in PREFIXES)
+    return logistic(intercept + weighted_sum(STATISTIC_INPUTS.values(), statistics) + modes)
 
 
 def _tree_probability(model: RiskModel, inputs: Column) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import constant
+from riskloom.functions.constants import constant, sql_double
 from riskloom.functions.numeric import logistic, weighted_sum
 from riskloom.models.fitting import examples_of, fit_logistic
 from riskloom.models.model import RiskModel
@@ -39,8 +39,8 @@ class Scorecard:
 
     def probability(self) -> Column:
         """The probability of high risk for an encoded customer."""
-        weights = dict(zip(WOE_COLUMNS.values(), self.model.weights))
-        return logistic(self.model.intercept + weighted_sum(weights))
+        terms = weighted_sum(WOE_COLUMNS.values(), map(sql_double, self.model.weights))
+        return logistic(self.model.intercept + terms)
 
     def to_table(self) -> DataFrame:
         """The card: a customer's log-odds are the intercept plus one bin's for each feature."""

@@ -43,7 +43,7 @@ def decile_edges(features: DataFrame) -> Edges:
 def bin_number(value: str, edges: str) -> Column:
     """How many of the ascending edges a value exceeds; both are SQL expressions."""
     within = " ".join(
-        f"WHEN {value} - get({edges}, {at}) <= {EDGE_TOLERANCE} THEN {at}" for at in range(BINS - 1)
+        f"WHEN {value} <= get({edges}, {at}) + {EDGE_TOLERANCE} THEN {at}" for at in range(BINS - 1)
     )
     return F.expr(f"CASE {within} ELSE {BINS - 1} END")
 

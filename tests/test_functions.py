@@ -91,7 +91,7 @@ def test_literals_are_exact(spark):
 
 
 def test_weighted_sum_survives_opposite_overflows(spark):
-    total = weighted_sum({"1e308": 10.0, "-1e308": 10.0, "2D": 3.0})
+    total = weighted_sum(["1e308", "-1e308", "2"], ["10", "10", "3"])
     assert spark.range(1).select(total).first()[0] == 6.0
 
 
