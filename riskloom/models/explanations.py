@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.constants import doubles, strings
 from riskloom.models.model import FOREST, LOGISTIC, RiskModel
-from riskloom.models.trees import as_lists, as_matrix, shapley_values, sum_of_leaves
+from riskloom.models.neighbourhood import Neighbourhood
+from riskloom.models.trees import as_lists, as_matrix, shapley_values
 
 REASONS_GIVEN = 4
 # A smaller contribution is rounding noise, and contributions within the tie are equal.
 LEAST_CONTRIBUTION = 1e-9
 CONTRIBUTION_TIE = 1e-12
 
-COPIES_PER_INPUT = 10
-# Copies are weighted by exp(-(share of inputs replaced) / width ** 2).
-KERNEL_WIDTH = 0.75
-_CELLS_AT_ONCE = 500_000
-
 
 def contributions(model: RiskModel, inputs: Column) -> Column:
     """Each input's exact Shapley value. They add up to the margin minus the baseline's."""
@@ -101,47 +97,32 @@ def local_surrogates(rows: DataFrame, model: RiskModel, key: str, seed: int = 42
     One row per ``key`` and input holds the input's ``weight``: the probability that the row's own
     value adds, compared with the baseline's. Each also has the ``risk_probability`` and the
     surrogate's ``intercept``, own answer ``surrogate_probability`` and ``fidelity``, a weighted R².
-
-    All rows share one design, so the regression is solved once and applied as a matrix product.
     """
-    kept, closeness = perturbation_design(len(model.feature_names), seed)
-    design = np.column_stack([np.ones(len(kept)), kept])
-    solver = np.linalg.solve(design.T @ (design * closeness[:, None]), design.T * closeness)
-
-    family, trees, intercept = model.family, model.trees, model.intercept
-    weights, typical = np.array(model.weights), np.array(model.baseline)
-    rows_at_once = max(_CELLS_AT_ONCE // kept.size, 1)
+    width = len(model.feature_names)
+    neighbourhood = Neighbourhood.around(np.array(model.baseline), seed)
+    family, trees = model.family, model.trees
+    intercept, weights = model.intercept, np.array(model.weights)
 
     def answers_around(inputs: np.ndarray) -> np.ndarray:
-        copies = np.where(kept, inputs[:, None, :], typical).reshape(-1, len(typical))
-        if family == FOREST:
-            return sum_of_leaves(trees, copies) / len(trees)
-        terms = copies @ weights if family == LOGISTIC else sum_of_leaves(trees, copies)
-        margin = intercept + terms
-        return 0.5 + 0.5 * np.tanh(np.nan_to_num(margin) / 2)
+        if family == LOGISTIC:
+            sums = np.nan_to_num(neighbourhood.linear_sums(inputs, weights))
+        else:
+            sums = neighbourhood.leaf_sums(inputs, trees)
+        return sums / len(trees) if family == FOREST else (1 + np.tanh((intercept + sums) / 2)) / 2
 
     @F.arrow_udf("struct<risk_probability:double,fidelity:double,terms:array<double>>")
     def fit_surrogates(batch: pa.Array) -> pa.Array:
-        inputs = as_matrix(batch, len(typical))
-        chunks = np.split(inputs, range(rows_at_once, len(inputs), rows_at_once))
-        answers = np.concatenate([answers_around(chunk) for chunk in chunks]).reshape(-1, len(kept))
-        terms = answers @ solver.T
-        # Replacing an input that already has the baseline's value changes nothing, so whatever
-        # the regression gave it is noise, which on average belongs to the intercept.
-        noise = np.where(inputs == typical, terms[:, 1:], 0.0)
-        terms[:, 1:] -= noise
-        terms[:, 0] += noise @ (closeness @ kept)
-        missed = (answers - terms @ design.T) ** 2 @ closeness
-        spread = (answers - (answers @ closeness)[:, None]) ** 2 @ closeness
-        fidelity = 1 - np.divide(missed, spread, out=np.zeros(len(inputs)), where=spread > 1e-24)
-        fields = [pa.array(answers[:, 0]), pa.array(fidelity), as_lists(terms)]
+        inputs = as_matrix(batch, width)
+        answers = answers_around(inputs)
+        solved, fidelity = neighbourhood.fit(inputs, answers)
+        fields = [pa.array(answers[:, 0]), pa.array(fidelity), as_lists(solved)]
         return pa.StructArray.from_arrays(fields, names=["risk_probability", "fidelity", "terms"])
 
     terms = F.col("fit.terms")
     fitted = rows.withColumn("fit", fit_surrogates("inputs")).select(
         key,
         "inputs",
-        F.slice(terms, 2, len(typical)).alias("weight"),
+        F.slice(terms, 2, width).alias("weight"),
         terms[0].alias("intercept"),
         "fit.risk_probability",
         F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("surrogate_probability"),
@@ -151,18 +132,6 @@ def local_surrogates(rows: DataFrame, model: RiskModel, key: str, seed: int = 42
     return fitted.select(key, F.inline(_by_feature(model, "weight")), *summary)
 
 
-def perturbation_design(inputs: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which inputs each copy keeps, and the copies' weights, which add up to 1.
-
-    The first copy is the row itself. Those that replace a single input follow, which makes the
-    regression solvable; each of the rest comes with its opposite, which cancels much noise.
-    """
-    drawn = np.random.default_rng(seed).random((COPIES_PER_INPUT * inputs // 2, inputs)) < 0.5
-    kept = np.vstack([np.ones((1, inputs), dtype=bool), ~np.eye(inputs, dtype=bool), drawn, ~drawn])
-    closeness = np.exp(-(1 - kept.mean(axis=1)) / KERNEL_WIDTH**2)
-    return kept, closeness / closeness.sum()
-
-
 def _by_feature(model: RiskModel, values: str) -> Column:
     names = strings(model.feature_names).alias("feature")
     return F.arrays_zip(names, F.col("inputs").alias("feature_value"), values)

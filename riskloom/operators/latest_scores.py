@@ -35,7 +35,7 @@ class LatestScores:
         # After a stop between the two writes, this is more than the batch just logged.
         applied = int(self._customers.tags[-1]) if self._customers.exists else 0
         new = self._log.appended_after(applied)
-        rows = _summarize(new)
+        rows = summarize_requests(new)
         if self._customers.exists:
             stored = self._customers.read().join(rows, "customer_id", "left_semi")
             rows = _merge(rows.unionByName(stored))
@@ -54,8 +54,11 @@ class LatestScores:
         )
 
 
-def _summarize(requests: DataFrame) -> DataFrame:
-    """Spark applies a rank limit before the shuffle, so each task sends two rows per customer."""
+def summarize_requests(requests: DataFrame) -> DataFrame:
+    """Per customer, the number of ``requests`` and the two ``newest``.
+
+    Spark applies a rank limit before the shuffle, so each task sends two rows per customer.
+    """
     newest_first = Window.partitionBy("customer_id").orderBy(*map(F.desc, _REQUEST[:2]))
     newest = (
         requests.withColumn("age", F.row_number().over(newest_first))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from riskloom.models.registry import load_models
+from riskloom.operators.latest_scores import summarize_requests
 from riskloom.operators.requests import accepted, answer_requests
 from riskloom.plans import evaluation, features, monitoring, scoring, segmentation, training
 from riskloom.sources.tables import read_table
@@ -67,3 +68,11 @@ def test_requests_are_parsed_once_and_scored_without_a_shuffle(large_tables):
         assert "Exchange" not in plan
         assert plan.count("from_json(ArrayType(StructType") == 1
         assert plan.count("reached_leaves") == (1 if model.trees else 0)
+
+
+def test_a_busy_callers_requests_are_cut_to_two_before_the_shuffle(large_tables):
+    requests = read_table(large_tables, sample_dir("sf0.001"), "score_requests")
+    scored = requests.selectExpr("*", "0D AS risk_probability", "850 AS credit_score")
+    shuffled = re.findall(r"Exchange.*\n(.*)", plan_of(summarize_requests(scored)))
+    assert len(shuffled) == 2
+    assert all(re.search("WindowGroupLimit.*Partial|partial_count", each) for each in shuffled)
