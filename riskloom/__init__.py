@@ -2,7 +2,8 @@
 
 ``plans`` and ``streaming`` hold the runnable jobs. They are composed of ``operators``
 (DataFrame to DataFrame), ``models`` (fitting, storing and applying classifiers), ``functions``
-(column expressions) and ``sources`` (inputs and stored tables).
+(column expressions) and ``sources`` (inputs and stored tables). ``api`` is the short way from a
+DataFrame of payments to features and labels.
 """
 
 __version__ = "0.1.0"

@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=_json_or_text,
+                type=str if parameter.annotation.startswith("str") else _json_or_text,
                 default=parameter.default,
                 help="default: %(default)s",
             )

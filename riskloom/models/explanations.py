@@ -43,7 +43,10 @@ def list_contributions(rows: DataFrame, model: RiskModel, key: str) -> DataFrame
 
 
 def rank_features(listed: DataFrame) -> DataFrame:
-    """Sum up ``list_contributions`` per feature. Its ``importance`` is their mean absolute size."""
+    """Sum up ``list_contributions`` per feature. Its ``importance`` is their mean absolute size.
+
+    The window sees one row per input of the model.
+    """
     per_feature = listed.groupBy("feature").agg(
         F.expr("avg(abs(contribution)) AS importance"),
         F.expr("avg(contribution) AS mean_contribution"),

@@ -97,6 +97,7 @@ def vintage_curves(loans: DataFrame) -> DataFrame:
 
     Every curve runs to the last month in which any loan opened or closed, so that young loans
     are compared with old ones at the same age. An outcome without a date is never counted.
+    Loans are counted up first, so the window sees a few rows for each two months.
     """
     opened, closed = F.col("loan_month"), F.col("closing_month")
     cells = loans.groupBy(

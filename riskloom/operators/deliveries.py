@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import place_of
 from riskloom.functions.constants import strings
 from riskloom.functions.text import csv_fields, parse_field
 from riskloom.operators.lookups import look_up
@@ -18,7 +19,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge every line: its ``outcome`` is ``accepted``, ``rejected`` or ``skipped``.
+    """Give every line an ``outcome``: ``accepted``, ``rejected`` or ``skipped``.
 
     Headers and empty lines are skipped. An accepted line has the typed transaction columns,
     bound by the names in its own file's header. A rejected one keeps its ``line_text`` and gets
@@ -126,17 +127,10 @@ def _layouts(lines: DataFrame) -> DataFrame:
     """Per file with a complete header: its width and each known column's place, -1 if absent."""
     header = csv_fields(F.regexp_replace("line_text", rf"\A{_BYTE_ORDER_MARK}", ""))
     names = F.col("names")
-
-    def place(name: Column) -> Column:
-        return F.array_position(names, name).cast("int") - 1
-
+    places = F.transform(strings(CSV_HEADERS.values()), lambda name: place_of(names, name))
     return (
         lines.where(F.col("line_no") == 1)
         .select("file_name", header.alias("names"))
         .where(F.size(F.array_except(strings(REQUIRED_HEADERS), names)) == 0)
-        .select(
-            "file_name",
-            F.size(names).alias("_width"),
-            F.transform(strings(CSV_HEADERS.values()), place).alias("_places"),
-        )
+        .select("file_name", F.size(names).alias("_width"), places.alias("_places"))
     )

@@ -30,7 +30,10 @@ def stability_index(actual: Column, expected: Column) -> Column:
 
 
 def monthly_score_stability(scored: DataFrame) -> DataFrame:
-    """Per month of distinct scored requests, the index of its bands against the first month's."""
+    """Per month of distinct scored requests, the index of its bands against the first month's.
+
+    The window sees one row per month.
+    """
     banded = scored.withColumn("band", score_band(F.col("credit_score")))
     monthly = banded.groupBy(month_start(F.col("received_at")).alias("request_month")).agg(
         F.count("*").alias("requests"),

@@ -89,11 +89,11 @@ def with_indicators(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return indexed.selectExpr("*", *columns.values()).toDF(*indexed.columns, *columns)
 
 
-def only_model_columns(encoded: DataFrame) -> DataFrame:
-    """Strip the result of ``with_indicators`` of the key, and of whatever repeats an indicator."""
+def without_modes(encoded: DataFrame) -> DataFrame:
+    """Strip the result of ``with_indicators`` of the columns that only repeat the indicators."""
     is_spelled_out = any(map(_mode_behind, encoded.columns))
     repeated = [*PREFIXES, *INDEX_COLUMNS.values()] if is_spelled_out else PREFIXES
-    return encoded.drop("customer_id", *repeated)
+    return encoded.drop(*repeated)
 
 
 def input_names(features: DataFrame) -> list[str]:

@@ -15,6 +15,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import place_of
 from riskloom.functions.constants import constant
 from riskloom.sources.workspace import cached, evenly_sized
 
@@ -49,7 +50,7 @@ def squared_distances(coordinates: Sequence[str], centres: Iterable[Iterable[str
 
 def nearest(distances: Column) -> Column:
     """The place of the smallest distance, from 0; the first one on ties."""
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return place_of(distances, F.array_min(distances))
 
 
 def best_of_starts(
@@ -95,7 +96,7 @@ def _points(rows: DataFrame, key: str, coordinates: Sequence[str], seed: int) ->
     return evenly_sized(rows.select(token, *coordinates), "token")
 
 
-def _per_start(points: DataFrame, starts: Sequence[Sequence[Centre]], distances: Column):
+def _per_start(points: DataFrame, starts: Sequence[list[Centre]], distances: Column) -> DataFrame:
     """Each point once per start, with its ``distances`` to that start's centres."""
     flat = [[value for centre in centres for value in centre] for centres in starts]
     each = F.posexplode(constant(flat, "array<array<double>>")).alias("start", "centres")

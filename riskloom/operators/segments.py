@@ -133,6 +133,7 @@ def profile_clusters(assigned: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     """Per cluster with members: size, cost, unscaled means, ``risk_score`` and ``is_riskiest``.
 
     ``keys`` tell several segmentations apart. The lowest ``cluster_id`` wins a tie in risk.
+    The window sees one row per cluster.
     """
     profile = assigned.groupBy(*keys, "cluster_id").agg(
         F.count("*").alias("customers"),

@@ -17,7 +17,7 @@ from riskloom.operators.encoding import PREFIXES, STATISTIC_INPUTS
 from riskloom.operators.features import STATISTICS
 from riskloom.operators.lookups import look_up
 from riskloom.operators.ordering import exact_quantiles
-from riskloom.sources.workspace import materialize, small_copy
+from riskloom.sources.workspace import settle
 
 BINS = 10
 # A value passes an edge only by more than this, so rounding never parts equal customers.
@@ -63,14 +63,16 @@ class WoeBins:
             name: bin_number(column, sql_doubles(edges[name])).cast("string")
             for name, column in STATISTIC_INPUTS.items()
         } | {name: F.col(mode) for mode, name in PREFIXES.items()}
-        counts = (
+        label = F.col("is_high_risk")
+        counts = settle(
             labelled.select("is_high_risk", *[value.alias(name) for name, value in bins.items()])
             .unpivot("is_high_risk", list(bins), "feature", "bin")
             .groupBy("feature", "bin")
-            .agg(*_class_counts())
+            .agg(F.count_if(label == 0).alias("goods"), F.count_if(label == 1).alias("bads"))
         )
-        # Any feature's bins add up to the class totals, but those of a mode may be very many.
-        goods, bads = labelled.agg(*_class_counts()).first()
+        # Any feature's bins add up to the class totals.
+        of_one_feature = counts.where(F.col("feature") == next(iter(bins)))
+        goods, bads = of_one_feature.agg(F.sum("goods"), F.sum("bads")).first()
         table = counts.select(
             "feature",
             "bin",
@@ -79,7 +81,7 @@ class WoeBins:
             "bads",
             weight_of_evidence(F.lit(goods), F.lit(bads)).alias("woe"),
         )
-        return cls(edges, small_copy(table) or materialize(table))
+        return cls(edges, table)
 
     @classmethod
     def from_table(cls, stored: DataFrame) -> WoeBins:
@@ -125,7 +127,10 @@ def edge_of_bin(edges: Edges, offset: int) -> Column:
 
 
 def rank_by_information(bins: DataFrame) -> DataFrame:
-    """Per feature: its ``bins``, ``information_value`` and ``iv_rank``; ties go by name."""
+    """Each of the eleven features' ``bins``, ``information_value`` and ``iv_rank``.
+
+    Ties go by name.
+    """
     separation = F.try_divide(F.sum(F.col("goods") * F.col("woe")), F.sum("goods"))
     separation -= F.try_divide(F.sum(F.col("bads") * F.col("woe")), F.sum("bads"))
     per_feature = bins.groupBy("feature").agg(
@@ -192,11 +197,6 @@ def merge_until_monotone(bins: DataFrame) -> DataFrame:
     )
 
 
-def _class_counts() -> list[Column]:
-    label = F.col("is_high_risk")
-    return [F.count_if(label == 0).alias("goods"), F.count_if(label == 1).alias("bads")]
-
-
 def _numeric(bins: DataFrame) -> DataFrame:
     return bins.where(F.col("feature").isin(list(STATISTIC_INPUTS)))
 

@@ -2,7 +2,9 @@
 
 from riskloom.plans.scoring_sql import score_of
 
-_USABLE = "coalesce(actual IN (0, 1) AND probability BETWEEN 0 AND 1, false)"
+# Parquet statistics ignore NaN, so DuckDB may take the range for granted in a file that has one.
+_USABLE = """coalesce(
+    actual IN (0, 1) AND probability BETWEEN 0 AND 1 AND isfinite(probability), false)"""
 
 THRESHOLD_METRICS = f"""
 SELECT *, (tp + tn) / (tp + fp + fn + tn) AS accuracy,

@@ -83,6 +83,12 @@ def small_copy(rows: DataFrame) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Keep a result that is usually small: in memory if it is, else in the shared folder."""
+    small = small_copy(rows)
+    return materialize(rows) if small is None else small
+
+
 def fitted_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of fitted values, such as centres or coefficients, to be stored as one file."""
     fields = StructType.fromDDL(schema)

@@ -2,12 +2,8 @@ import datetime as dt
 import math
 import random
 
-import pytest
-
 from riskloom.operators import encoding
-from riskloom.operators.features import STATISTICS, build_features
 from riskloom.plans import features, features_sql
-from riskloom.sources.csv_files import from_csv_headers
 from riskloom.sources.stored_table import Outputs
 from tests.support import (
     add_file,
@@ -49,25 +45,6 @@ def random_payments(count, seed):
         )
 
 
-def test_features_from_columns_named_as_in_an_export(spark):
-    raw = spark.createDataFrame(
-        [
-            ("c1", 100, "2025-01-01", "A", "web"),
-            ("c1", 200, "2025-01-02", "B", "app"),
-            ("c2", 50, "2025-01-01", "A", "web"),
-            ("c2", 150, "2025-01-03", "A", "web"),
-        ],
-        ["CustomerId", "Amount", "TransactionStartTime", "ProductCategory", "ChannelId"],
-    )
-    built = build_features(from_csv_headers(raw, types={"customer_id": "string"}))
-    wide = encoding.with_indicators(built, encoding.fit_vocabulary(built))
-    assert wide.columns[-4:] == ["channel_index", "Cat_A", "Channel_app", "Channel_web"]
-    rows = by_key(wide, "customer_id")
-    assert rows["c1"][-3:] == (1, 1, 0) and rows["c2"][-3:] == (1, 0, 1)
-    expected = [300, 150, math.sqrt(5000), 100, 200, 0, 0, 1.5, 1]
-    assert [rows["c1"][name] for name in STATISTICS] == pytest.approx(expected)
-
-
 def test_missing_values_ties_and_odd_text(spark, data_dir, output_dir):
     add_payments(data_dir, ODD_PAYMENTS)
     rows = by_key(features.customer_features(spark, data_dir, output_dir), "customer_id")

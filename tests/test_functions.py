@@ -1,4 +1,6 @@
+import csv
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -84,6 +86,19 @@ def test_csv_fields(spark):
     check(spark, text.csv_fields, "string", cases | dict.fromkeys(['a"b', '"a', '"a"b', ' "a"']))
 
 
+def test_csv_fields_of_every_short_line_invert_a_csv_writer(spark):
+    def spellings(field):
+        quoted = '"' + field.replace('"', '""') + '"'
+        return [quoted] if set(field) & set('",') else [quoted, field]
+
+    def fields_if_written_so(line):
+        fields = next(csv.reader([line]))
+        return fields if line in map(",".join, product(*map(spellings, fields))) else None
+
+    lines = ["".join(letters) for size in range(1, 8) for letters in product('🎮",', repeat=size)]
+    check(spark, text.csv_fields, "string", {line: fields_if_written_so(line) for line in lines})
+
+
 def test_literals_are_exact(spark):
     numbers, words = [0.1 + 0.2, -1e-300, math.inf], ["", "it's \\ ${x}", "🎮"]
     row = spark.range(1).select(doubles(numbers), strings(words), F.expr(sql_double(numbers[0])))
