@@ -77,15 +77,15 @@ def with_indicators(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     A vocabulary beyond ``MAX_INDICATORS`` is carried by the index columns alone. Spark can't tell
     column names apart by case, so the later of two such names gets a ``#`` appended.
     """
-    taken: set[str] = set()
+    indexed = with_indexes(features, vocabulary)
+    taken = set(map(_caseless, indexed.columns))
     columns = {}
     for mode, names in groupby(_spelled_out(vocabulary) or (), _mode_behind):
         for place, name in enumerate(names):
-            while name.casefold() in taken:
+            while _caseless(name) in taken:
                 name += "#"
-            taken.add(name.casefold())
+            taken.add(_caseless(name))
             columns[name] = f"int({INDEX_COLUMNS[mode]} = {place})"
-    indexed = with_indexes(features, vocabulary)
     return indexed.selectExpr("*", *columns.values()).toDF(*indexed.columns, *columns)
 
 
@@ -129,6 +129,11 @@ def list_inputs(rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     return values.select(key, "feature_index", name.alias("feature"), "feature_value")
 
 
+def _caseless(name: str) -> str:
+    """Equal for any two names that the JVM takes for the same, the dotted and dotless i too."""
+    return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
+
+
 def _mode_behind(name: str) -> str | None:
     return next((mode for mode, prefix in PREFIXES.items() if name.startswith(f"{prefix}_")), None)
 

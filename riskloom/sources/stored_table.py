@@ -135,7 +135,7 @@ class StoredTable:
         reader = self._spark.read.schema(versioned).option("basePath", self._path)
         rows = reader.parquet(*[self._folder(commit.version) for commit in commits])
         # Partition columns come back last, wherever they stood.
-        return rows.selectExpr(*["`" + name.replace("`", "``") + "`" for name in versioned.names])
+        return rows.select(*["`" + name.replace("`", "``") + "`" for name in versioned.names])
 
     def _started_versions(self) -> list[int]:
         names = Folder(self._spark, self._path).names()

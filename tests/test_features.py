@@ -60,6 +60,15 @@ def test_missing_values_ties_and_odd_text(spark, data_dir, output_dir):
     assert all(sum(row[14:]) == 2 for row in stored.values())
 
 
+def test_any_text_makes_a_column_of_its_own(spark, data_dir, output_dir):
+    channels = ["index", "${x}", "two\nlines", "*", "a.*", "i", "İ", "ı", "I", "I#"]
+    add_payments(data_dir, [payment(n, channel=channel) for n, channel in enumerate(channels)])
+    result = features.customer_features(spark, data_dir, output_dir)
+    assert_matches_sql(result, features_sql.INDEXED_FEATURES, data_dir)
+    for row in Outputs(spark, output_dir).table("customer_features").read().collect():
+        assert row[15:] == tuple(int(row.modal_channel == channel) for channel in sorted(channels))
+
+
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_indexes(
     spark, data_dir, nothing_is_small, monkeypatch
 ):
