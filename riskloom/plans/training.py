@@ -109,7 +109,8 @@ def grid_search(
 def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, register and reload a model of each family, and score all customers before and after.
 
-    The first probability is MLlib's own; the second comes from the stored tables alone.
+    The first probability is that of the fit in memory, which for trees is MLlib's own. The second
+    comes from the stored tables alone.
     """
     registry = ModelRegistry(spark, Outputs(spark, output_dir).path("models"))
     features = materialize(read_features(spark, data_dir))

@@ -41,7 +41,9 @@ def add_file(data_dir, name, rows):
         rows = pa.Table.from_pylist(list(rows), sample_table(name).schema)
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(rows, folder / ".draft")
+    (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
 def at(text):

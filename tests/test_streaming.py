@@ -16,6 +16,7 @@ from tests.support import (
     add_payments,
     assert_matches_sql,
     at,
+    by_key,
     copy_samples,
     loan,
     payment,
@@ -83,6 +84,25 @@ def test_a_stored_but_unacknowledged_batch_counts_once(spark, data_dir, output_d
     assert outputs.table("counts").tags == ["batch-0", "batch-1"]
 
 
+def test_a_writer_keeps_running_and_compacts_its_table(spark, data_dir, output_dir, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.stored_table.UPSERTS_BETWEEN_COMPACTIONS", 1)
+    outputs = Outputs(spark, output_dir)
+    add_payments(data_dir, [payment(1), payment(None)])
+    query = payments.rfm_writer(stream_table(spark, data_dir, "payments"), outputs).start()
+    try:
+        for customer in (2, None, 1, None):
+            query.processAllAvailable()
+            add_payments(data_dir, [payment(customer)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = payments.stream_rfm(spark, data_dir, output_dir)
+    assert_matches_sql(result, results_sql.LIVE_RFM, data_dir)
+    stored = outputs.table(payments.LIVE_RFM)
+    assert by_key(stored.read(), "customer_id")[None].frequency == 3
+    assert stored.obsolete_folders()
+
+
 def test_an_alert_is_raised_closed_moved_and_withdrawn(spark, data_dir, output_dir):
     def after(*arrivals):
         add_payments(data_dir, [payment(customer, time=time) for customer, time in arrivals])
