@@ -79,7 +79,10 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
 
 @dataclass(frozen=True, slots=True)
 class _Open:
+    """An open tag, with the innermost block that a start tag could close, and the visible one."""
+
     tag: str
+    closable: str
     element: Element
     is_muted: bool
 
@@ -88,7 +91,7 @@ class _Parser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.elements, self.blocks = [Element("root")], []
-        self._stack = [_Open("root", self.elements[0], False)]
+        self._stack = [_Open("root", "", self.elements[0], False)]
         self._open_tags = Counter()
         self._parts, self._link_chars, self._in_link, self._after_break = [], 0, False, False
 
@@ -134,10 +137,8 @@ class _Parser(HTMLParser):
             self._in_link = "href" in attributes
             return
         if tag in _BLOCKS:
-            while self._stack[-1].element.tag in ("p", *_CLOSES.get(tag, ())):
-                if self._stack[-1].is_muted:
-                    break
-                self._close(self._stack[-1].element.tag)
+            while self._stack[-1].closable in ("p", *_CLOSES.get(tag, ())):
+                self._close(self._stack[-1].closable)
         outer, words = self._stack[-1], _hint_words(attributes)
         is_furniture = tag not in _BLOCKS and words & FURNITURE_WORDS and not self._open_tags["pre"]
         is_muted = outer.is_muted or tag in _UNSEEN or _is_hidden(attributes) or bool(is_furniture)
@@ -147,7 +148,8 @@ class _Parser(HTMLParser):
             element = Element(tag, outer.element, words)
             outer.element.children.append(element)
             self.elements.append(element)
-        self._stack.append(_Open(tag, element, is_muted))
+        closable = tag if tag in _BLOCKS or tag in _UNSEEN else outer.closable
+        self._stack.append(_Open(tag, closable, element, is_muted))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
