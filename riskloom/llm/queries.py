@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.html_extraction import extract_articles
@@ -10,37 +10,18 @@ from riskloom.llm.language_model import train_and_score
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.llm.nearest_neighbours import build_index, search_index
-from riskloom.llm.packing import pack_sequences
+from riskloom.llm.packing import list_pieces, pack_sequences
 from riskloom.llm.quality_classifier import with_quality
 from riskloom.llm.quality_rules import judge_text
+from riskloom.llm.tables import SOURCE_WEIGHTS, document_site, packing_tokenizer, read
 from riskloom.llm.token_store import write_token_store
 from riskloom.llm.tokenization import DocumentTokenizer, tokenizer_path
-from riskloom.sources.tables import table_path
-
-# The weights that are dealt to the sources in turn.
-SOURCE_WEIGHTS = (1, 2, 3)
 
 # One document in so many is held out of the language model, and one vector in so many is a query.
 _HELD_OUT_ONE_IN = 10
 _QUERY_ONE_IN = 20
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(table_path(data_dir, table))
-
-
-def document_site() -> tuple[Column, Column]:
-    """Documents have no address: the source stands for the host, and the language for the path."""
-    return F.col("source"), F.col("lang")
-
-
-def packing_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> DocumentTokenizer:
-    """The vocabulary and end id of the training sequences."""
-    path = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
-    return DocumentTokenizer.from_file(spark, path, end_id=1)
-
-
 def language_model_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -108,18 +89,6 @@ def packed_pieces(
     return list_pieces(pack_sequences(docs, packing_tokenizer(spark, tokenizer_dir))).drop("ids")
 
 
-def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with its ``ids`` and their checksum."""
-    pieces = (
-        sequences.select("sequence_id", "ids", F.inline("pieces"))
-        .withColumn("ids", F.expr("substring(ids, int(4 * offset + 1), int(4 * length))"))
-        .withColumn("ids_crc32", F.crc32("ids"))
-    )
-    return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
-    )
-
-
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     return extract_articles(read(spark, data_dir, "pages").select("page_id", "url", "html"))
