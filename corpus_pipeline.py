@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import queries
+from riskloom.llm import tables
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.near_duplicates import keep_one_per_group
-from riskloom.llm.packing import pack_sequences
+from riskloom.llm.packing import list_pieces, pack_sequences
 from riskloom.llm.quality_classifier import keep_good
 from riskloom.llm.quality_rules import keep_within_bands
 from riskloom.llm.staging import staged
@@ -20,7 +20,7 @@ from riskloom.llm.staging import staged
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely good than not, as learnt from ``labels``."""
-    return keep_good(docs, queries.read(spark, sf_dir, "labels"), *queries.document_site())
+    return keep_good(docs, tables.read(spark, sf_dir, "labels"), *tables.document_site())
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, or not at all, to give its source its weight."""
-    return mix_sources(docs, queries.SOURCE_WEIGHTS).resample(docs)
+    return mix_sources(docs, tables.SOURCE_WEIGHTS).resample(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences: one row per piece, with its place and its token ids."""
-    return queries.list_pieces(pack_sequences(docs, queries.packing_tokenizer(spark)))
+    return list_pieces(pack_sequences(docs, tables.packing_tokenizer(spark)))
 
 
 STAGES = [
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = queries.read(spark, sf_dir, "documents")
+    docs = tables.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
