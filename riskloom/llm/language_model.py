@@ -29,6 +29,10 @@ from riskloom.llm.word_blocks import each_block, encode_blocks, fit_vocabulary,
 from riskloom.sources.folders import Folder
 
 _PACKETS = "shard bigint, block bigint, packet binary"
+_SCORES = (
+    "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, base_score double,"
+    " score double"
+)
 _DESCRIPTION = "model.json"
 # Scores are added as whole multiples of this, so that the order of the shards can't matter.
 _SCORE_UNIT = 1e-6
@@ -157,16 +161,13 @@ def _score_blocks(encoded: DataFrame, model: NgramModel) -> DataFrame:
         encoded.mapInArrow(partial(_placed_ngrams, model), _PACKETS)
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_look_up, model), "block bigint, place bigint, units bigint")
-        .groupBy("block", "place")
-        .agg(F.least(F.sum("units") * _SCORE_UNIT, F.lit(0.0)).alias("score"))
+        .mapInArrow(partial(_look_up, model), "sender bigint, packet binary")
     )
-    documents = encoded.mapInArrow(
-        partial(_without_context, model),
-        "block bigint, place bigint, doc_id bigint, is_training boolean, n_tokens bigint,"
-        " n_known bigint, base_score double",
-    )
-    return documents.join(sums, ["block", "place"]).drop("block", "place")
+
+    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _add_up(model, block, answers)
+
+    return encoded.groupBy("block").cogroup(sums.groupBy("sender")).applyInArrow(add_up, _SCORES)
 
 
 def _paths(tokens: Ragged, order: int) -> np.ndarray:
@@ -199,6 +200,7 @@ def _placed_ngrams(model: NgramModel, batches: Batches) -> Batches:
 
 
 def _look_up(model: NgramModel, batches: Batches) -> Batches:
+    """Answer each packet with one that has the size and sign of each document's sum."""
     smoothing = model.smoothing()
     for packets in (batch[run] for batch in batches for run in runs(batch["shard"].to_numpy())):
         trie = Trie.open(model.shard_uri(packets["shard"][0].as_py()))
@@ -211,28 +213,28 @@ def _look_up(model: NgramModel, batches: Batches) -> Batches:
             held.clear()
             units = np.rint(trie.scores(placed[:-1], smoothing) / _SCORE_UNIT)
             firsts, documents = number_keys(placed[-1] * len(blocks) + senders)
-            yield pa.record_batch(
-                {
-                    "block": blocks[senders[firsts]],
-                    "place": placed[-1][firsts],
-                    "units": np.bincount(documents, units).astype(np.int64),
-                }
-            )
-
-
-def _without_context(model: NgramModel, batches: Batches) -> Batches:
+            sums = np.bincount(documents, units).astype(np.int64)
+            records = np.stack([placed[-1][firsts], np.abs(sums), sums < 0])
+            keys, answers = zip(*packets_by_key(senders[firsts], records))
+            yield pa.record_batch({"sender": blocks.take(keys), "packet": answers})
+
+
+def _add_up(model: NgramModel, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    ((block, tokens),) = each_block(blocks.to_batches())
+    units = np.zeros(len(tokens.lengths), np.int64)
+    for packet in answers["packet"]:
+        places, sizes, is_negative = unpack(packet.as_py())
+        units[places] += np.where(is_negative, -sizes, sizes)
     smoothing = model.smoothing()
-    for block, tokens in each_block(batches):
-        counts, size = smoothing.count(tokens.values), len(tokens.lengths)
-        logs = np.log10(smoothing.probability(counts))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"][0], size),
-                "place": np.arange(size),
-                "doc_id": block["doc_ids"].flatten(),
-                "is_training": block["is_training"].flatten(),
-                "n_tokens": tokens.lengths,
-                "n_known": Ragged(counts > 0, tokens.offsets).sums(),
-                "base_score": np.add.reduceat(logs, tokens.offsets[:-1]),
-            }
-        )
+    counts = smoothing.count(tokens.values)
+    alone = np.log10(smoothing.probability(counts))
+    return pa.table(
+        {
+            "doc_id": block["doc_ids"].flatten(),
+            "is_training": block["is_training"].flatten(),
+            "n_tokens": tokens.lengths,
+            "n_known": Ragged(counts > 0, tokens.offsets).sums(),
+            "base_score": np.add.reduceat(alone, tokens.offsets[:-1]),
+            "score": np.minimum(units, 0) * _SCORE_UNIT,
+        }
+    )
