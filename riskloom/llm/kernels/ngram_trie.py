@@ -181,19 +181,22 @@ def _smoothed(
     mass = smoothing.probability(word_count) + seen / smoothing.prior(context)
     mass /= smoothing.divisor(context)
     divisor = np.ones(len(ids))
+    # The token before has paid this token's divisor, and this one pays the next token's.
+    handover = smoothing.divisor(context) / smoothing.divisor(word_count)
     # The end of one text stands for the start of the next, and no context reaches across it.
     is_first, is_last = ids == END, last_ids[parents] == END
 
     for deeper_parents, deeper_ids, numbers in nodes:
         divisor += ~is_last * seen / smoothing.prior(context * (word_count / smoothing.tokens))
-        yield parents, ids, np.log10(mass / divisor / smoothing.divisor(word_count))
+        yield parents, ids, np.log10(handover * mass / divisor)
         parents, ids, seen = deeper_parents, deeper_ids, np.bincount(numbers, counts)
-        word_count, context, mass, divisor, is_first, is_last = (
-            each[parents] for each in (word_count, context, mass, divisor, is_first, is_last)
+        inherited = word_count, context, mass, divisor, handover, is_first, is_last
+        word_count, context, mass, divisor, handover, is_first, is_last = (
+            each[parents] for each in inherited
         )
         context = context * (smoothing.count(ids) / smoothing.tokens)
         mass += ~is_first * seen / smoothing.prior(context)
-    yield parents, ids, np.log10(mass / divisor / smoothing.divisor(word_count))
+    yield parents, ids, np.log10(handover * mass / divisor)
 
 
 def _quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -47,7 +47,7 @@ class Settings:
     """
 
     order: int = 3
-    strength: float = 16.0
+    strength: float = 8.0
     growth: float = 0.8
     block_bytes: int = 6 << 20
     shard_tokens: int = 1 << 20
