@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 
 def write_arrays(uri: str, tag: bytes, arrays: Sequence[np.ndarray]) -> None:
     """Write a file that appears whole or not at all, however often the task is tried."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft) as stream:
         stream.write(tag)
@@ -28,7 +29,7 @@ def write_arrays(uri: str, tag: bytes, arrays: Sequence[np.ndarray]) -> None:
 
 def map_arrays(uri: str, tag: bytes) -> Iterator[np.ndarray]:
     """The arrays of a file: mapped into memory from a mounted folder, fetched from any other."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     is_mounted = isinstance(files, LocalFileSystem)
     with pa.memory_map(path) if is_mounted else files.open_input_file(path) as source:
         words = np.frombuffer(source.read_buffer(), "<u8")
@@ -38,3 +39,8 @@ def map_arrays(uri: str, tag: bytes) -> Iterator[np.ndarray]:
     if lengths.sum() != len(content):
         raise ValueError(f"{uri} is cut short")
     return iter(np.split(content, np.cumsum(lengths, dtype=np.int64)[:-1]))
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop writes a path's characters as they are, where PyArrow wants them escaped."""
+    return FileSystem.from_uri(quote(uri, safe="/:@") if ":/" in uri else uri)
