@@ -53,26 +53,27 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return windows(padded, width)[0].distinct()
 
 
-def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    """Each text's ``n_shingles``, a 128-bit ``digest`` of its set, and its ``signature``.
-
-    The signature is given as posting keys, each of which joins a coordinate with its value.
-    """
-    sets = shingle_sets(texts, similarity.shingle_words)
+def signatures(sets: Ragged, coordinates: int) -> np.ndarray:
+    """Each set's signature as a row of posting keys, which join a coordinate with its value."""
     is_filled = sets.lengths > 0
     starts = sets.offsets[:-1][is_filled]
-    coordinates = np.arange(similarity.coordinates, dtype=np.uint64)
-    least = np.zeros((len(texts), len(coordinates)), np.uint64)
-    for coordinate, multiplier in enumerate(scramble(coordinates + 1) | 1):
+    numbers = np.arange(coordinates, dtype=np.uint64)
+    least = np.zeros((len(is_filled), coordinates), np.uint64)
+    for coordinate, multiplier in enumerate(scramble(numbers + 1) | 1):
         least[is_filled, coordinate] = np.minimum.reduceat(sets.values * multiplier, starts)
+    return (scramble(least) << _COORDINATE_BITS | numbers).view(np.int64)
 
-    keys = (scramble(least) << _COORDINATE_BITS | coordinates).view(np.int64)
+
+def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    """Each text's ``n_shingles``, a 128-bit ``digest`` of its set, and its ``signature``."""
+    sets = shingle_sets(texts, similarity.shingle_words)
+    keys = signatures(sets, similarity.coordinates)
     digests = np.column_stack([sets.sums(), Ragged(scramble(sets.values), sets.offsets).sums()])
     rows = np.arange(len(texts) + 1)
     columns = {
         "n_shingles": sets.lengths,
         "digest": Ragged(digests.ravel(), 2 * rows).to_binary(),
-        "signature": Ragged(keys.ravel(), len(coordinates) * rows).to_lists(),
+        "signature": Ragged(keys.ravel(), similarity.coordinates * rows).to_lists(),
     }
     return pa.record_batch(columns).to_struct_array()
 
@@ -80,7 +81,7 @@ def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
 def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Merge the groups of linked rows, and give each merged ``node`` its ``parent``.
 
-    A row has its ``text``, ``signature``, ``prefix`` and the ``component`` that it is known to be
+    A row has its ``text``, the keys of its ``prefix`` and the ``component`` that it is known to be
     in. It merges the posting lists of its prefix, skipping the entries of its own group. The longer
     lists are never walked: collisions in them are counted at the remaining candidates only. Those
     above the threshold are confirmed on the full sets, best first, and one link to a group skips
@@ -88,8 +89,9 @@ def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """
     texts = tile["text"].combine_chunks()
     width, least_matches = similarity.shingle_words, similarity.least_matches
-    sets = Ragged.concatenate(shingle_sets(texts[chunk], width) for chunk in chunks(texts))
-    signatures = Ragged.from_arrow(tile["signature"]).values.reshape(len(tile), -1)
+    parts = [shingle_sets(texts[chunk], width) for chunk in chunks(texts)]
+    sets = Ragged.concatenate(parts)
+    keys = np.vstack([signatures(part, similarity.coordinates) for part in parts])
     known = tile["component"].to_numpy()
     groups = known.copy()
 
@@ -101,7 +103,7 @@ def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
             postings[key] |= 1 << row
         candidates = _members(merged)
         candidates = candidates[groups[candidates] != groups[row]]
-        matches = np.count_nonzero(signatures[candidates] == signatures[row], axis=1)
+        matches = np.count_nonzero(keys[candidates] == keys[row], axis=1)
         candidates = candidates[np.argsort(-matches)[: np.count_nonzero(matches >= least_matches)]]
         while len(candidates):
             other, candidates = candidates[0], candidates[1:]

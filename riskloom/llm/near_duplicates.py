@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import connected_components
 from riskloom.llm.frames import map_texts, row_identity, take_rows
 from riskloom.llm.kernels.minhash import Similarity, join_tile, sketch
-from riskloom.llm.staging import staged
+from riskloom.llm.staging import staged, staged_briefly
 from riskloom.operators.lookups import salted_join
 
 BLOCK_SHINGLES = 1 << 18
@@ -49,28 +49,20 @@ def near_duplicate_groups(
     texts = docs.select(row_identity("text").alias("identity"), F.col("text").cast("string"))
     sketched = map_texts(partial(sketch, similarity), _SKETCH, F.col("text"))
     digest = F.when(F.col("n_shingles") > 0, F.hex("digest"))
-    rows = staged(
-        texts.select("identity", sketched.alias("sketch"))
-        .select("identity", "sketch.*")
-        .withColumn("digest", digest)
-    )
-    nodes = staged(
-        rows.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(
-            F.min("identity").alias("identity"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("signature").alias("signature"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
-    stars = _link(_suspects(nodes, texts, similarity), similarity, block_shingles)
+    sketches = texts.select("identity", sketched.alias("sketch")).select("identity", "sketch.*")
+    with (
+        staged_briefly(sketches.withColumn("digest", digest)) as signed_rows,
+        staged_briefly(_distinct_sets(signed_rows)) as signed_nodes,
+    ):
+        prefixes = staged(_prefixes(signed_nodes, similarity))
+        rows, nodes = (staged(each.drop("signature")) for each in (signed_rows, signed_nodes))
+
+    stars = _link(_suspects(prefixes, nodes, texts, similarity), similarity, block_shingles)
     members = _with_component(nodes.select("node", "digest", "identity"), stars)
     firsts = members.groupBy("component").agg(F.min("identity").alias("first"))
     first_by_digest = members.join(firsts, "component").select("digest", "first")
     return (
-        salted_join(rows.drop("signature"), first_by_digest, "digest", ["identity"])
+        salted_join(rows, first_by_digest, "digest", ["identity"])
         .withColumn("first", F.coalesce("first", "identity"))
         .selectExpr(
             "identity.doc_id AS doc_id",
@@ -89,13 +81,24 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     return take_rows(docs, row_identity("text"), wanted)
 
 
-def _suspects(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share a list of their prefix, with all that a tile needs of them."""
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """One numbered ``node`` per non-empty set. The numbers hold only once the result is stored."""
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "signature")]
+    return (
+        rows.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("identity").alias("identity"), *alike)
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that collide often enough to have a partner, with their shortest shared lists."""
     postings = nodes.select("node", F.explode("signature").alias("key"))
     shared = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     # A list of one leads every order and holds no partner, so it only uses up the prefix.
     long_lists = similarity.least_matches - 1
-    prefixes = staged(
+    return (
         postings.join(shared, "key")
         .groupBy("node")
         .agg(
@@ -106,6 +109,12 @@ def _suspects(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .withColumn("prefix", F.slice("lists.key", 1, F.size("lists") - long_lists))
         .drop("lists")
     )
+
+
+def _suspects(
+    prefixes: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The nodes whose prefixes meet, each with its anchor and all that a tile needs of it."""
     entries = prefixes.selectExpr("node", "collisions", "explode(prefix) AS key")
     leaders = entries.groupBy("key").agg(
         F.max(F.struct("collisions", "node")).alias("leader"), F.count("*").alias("length")
@@ -119,7 +128,7 @@ def _suspects(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         anchored.join(nodes, "node")
         .join(texts.dropDuplicates(["identity"]), "identity")
         .withColumn("weight", F.col("n_shingles") + similarity.coordinates)
-        .select("node", "anchor", "collisions", "weight", "prefix", "signature", "text")
+        .select("node", "anchor", "collisions", "weight", "prefix", "text")
     )
 
 
@@ -130,7 +139,7 @@ def _link(suspects: DataFrame, similarity: Similarity, capacity: int) -> DataFra
         return join_tile(tile, similarity)
 
     def forest(visits: DataFrame) -> DataFrame:
-        content = suspects.select("node", "prefix", "signature", "text")
+        content = suspects.select("node", "prefix", "text")
         tiles = visits.join(content, "node").groupBy("tile")
         return tiles.applyInArrow(join, "node bigint, parent bigint")
 
