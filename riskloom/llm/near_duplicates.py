@@ -199,7 +199,7 @@ def _remaining_visits(entries: DataFrame, capacity: int) -> DataFrame:
     only = F.expr("if(min(component) = max(component), min(component), NULL) AS only")
     cells = entries.groupBy("key", "block").agg(only, strays)
     others = cells.selectExpr("key", "block AS other", "only AS other_only")
-    meetings = (
+    meetings = staged(
         cells.where("strays")
         .join(others, "key")
         .where("(only = other_only) IS NOT TRUE")
@@ -210,7 +210,10 @@ def _remaining_visits(entries: DataFrame, capacity: int) -> DataFrame:
         )
         .distinct()
     )
-    visitors = entries.join(meetings, ["key", "block"])
-    visits = staged(visitors.select("pair", "node", "component", "weight").distinct())
+    # Most lists of a node send it to the same pairs of blocks, so each such route is taken once.
+    routes = meetings.groupBy("key", "block").agg(F.bit_xor("pair").alias("route"))
+    stops = meetings.join(routes, ["key", "block"]).select("route", "pair").distinct()
+    routed = entries.join(routes, ["key", "block"]).select("route", "node", "component", "weight")
+    visits = staged(routed.distinct().join(stops, "route").drop("route").distinct())
     tiles = visits.agg(F.sum("weight")).first()[0] // capacity + 1
     return visits.selectExpr(f"pmod(pair, {tiles}) AS tile", "node", "component").distinct()
