@@ -14,13 +14,16 @@ from riskloom.operators.features import build_features
 from riskloom.operators.rfm import build_rfm
 from riskloom.operators.segments import CLUSTERS, SEED, ProxyLabel
 from riskloom.operators.training_data import TrainingData
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import materialize, settle
 
 
-def numeric_features(payments: DataFrame) -> DataFrame:
-    """Per customer, the nine statistics and a 0/1 column for each usual category and channel."""
+def numeric_features(payments: DataFrame, named: bool = False) -> DataFrame:
+    """Per customer, the nine statistics and an indicator for each usual category and channel.
+
+    The indicators are one sparse vector, in code point order, or with ``named`` a column each.
+    """
     features = materialize(build_features(payments))
-    return _as_numbers(features, vocabulary_from=features)
+    return _as_numbers(features, features, named)
 
 
 def proxy_labels(
@@ -36,13 +39,13 @@ def proxy_labels(
 
 
 def model_table(
-    payments: DataFrame, reference_time: Moment | None = None, seed: int = SEED
+    payments: DataFrame, reference_time: Moment | None = None, seed: int = SEED, named: bool = False
 ) -> DataFrame:
     """The numeric features with the proxy label and without the key, ready for any learner."""
     data = TrainingData.derive(payments, reference_time, seed=seed)
-    return _as_numbers(data.labelled, vocabulary_from=data.features).drop("customer_id")
+    return _as_numbers(data.labelled, data.features, named).drop("customer_id")
 
 
-def _as_numbers(features: DataFrame, vocabulary_from: DataFrame) -> DataFrame:
-    vocabulary = encoding.fit_vocabulary(vocabulary_from)
-    return encoding.without_modes(encoding.with_indicators(features, vocabulary))
+def _as_numbers(features: DataFrame, everyone: DataFrame, named: bool) -> DataFrame:
+    vocabulary = settle(encoding.fit_vocabulary(everyone))
+    return encoding.without_modes(encoding.with_indicators(features, vocabulary, named))

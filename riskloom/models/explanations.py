@@ -5,6 +5,8 @@ All three measure a row against the model's baseline, and work row by row withou
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.constants import doubles, strings
 from riskloom.models.model import FOREST, LOGISTIC, RiskModel
 from riskloom.models.neighbourhood import Neighbourhood
-from riskloom.models.trees import as_lists, as_matrix, shapley_values
+from riskloom.models.trees import CELLS_AT_ONCE, as_lists, as_matrix, leaf_games, shapley_values
 
 REASONS_GIVEN = 4
 # A smaller contribution is rounding noise, and contributions within the tie are equal.
@@ -30,8 +32,10 @@ def contributions(model: RiskModel, inputs: Column) -> Column:
     trees, typical, divisor = model.trees, np.array(model.baseline), model.leaf_divisor
 
     @F.arrow_udf("array<double>")
-    def tree_contributions(batch: pa.Array) -> pa.Array:
-        return as_lists(shapley_values(trees, as_matrix(batch, len(typical)), typical) / divisor)
+    def tree_contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        games = leaf_games(trees, typical)
+        for batch in batches:
+            yield as_lists(shapley_values(games, as_matrix(batch, len(typical))) / divisor)
 
     return tree_contributions(inputs)
 
@@ -113,14 +117,20 @@ def local_surrogates(rows: DataFrame, model: RiskModel, key: str, seed: int = 42
             sums = neighbourhood.leaf_sums(inputs, trees)
         return sums / len(trees) if family == FOREST else (1 + np.tanh((intercept + sums) / 2)) / 2
 
-    @F.arrow_udf("struct<risk_probability:double,fidelity:double,terms:array<double>>")
-    def fit_surrogates(batch: pa.Array) -> pa.Array:
-        inputs = as_matrix(batch, width)
+    def fit_chunk(inputs: np.ndarray) -> pa.Array:
         answers = answers_around(inputs)
         solved, fidelity = neighbourhood.fit(inputs, answers)
         fields = [pa.array(answers[:, 0]), pa.array(fidelity), as_lists(solved)]
         return pa.StructArray.from_arrays(fields, names=["risk_probability", "fidelity", "terms"])
 
+    cells_per_row = max([len(neighbourhood.kept), *(len(tree.value) for tree in trees)])
+    step = max(CELLS_AT_ONCE // cells_per_row, 1)
+
+    @F.arrow_udf("struct<risk_probability:double,fidelity:double,terms:array<double>>")
+    def fit_surrogates(batch: pa.Array) -> pa.Array:
+        chunks = np.split(as_matrix(batch, width), range(step, len(batch), step))
+        return pa.concat_arrays(list(map(fit_chunk, chunks)))
+
     terms = F.col("fit.terms")
     fitted = rows.withColumn("fit", fit_surrogates("inputs")).select(
         key,

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from riskloom.functions.constants import constant, sql_double
 from riskloom.functions.numeric import logistic, or_zero, weighted_sum
 from riskloom.functions.scores import credit_score
 from riskloom.models.model import FOREST, LOGISTIC, RiskModel
-from riskloom.models.trees import as_matrix, sum_of_leaves
-from riskloom.operators.encoding import PREFIXES, STATISTIC_INPUTS, indicator_name, input_vector
+from riskloom.models.trees import as_matrix, sum_of_leaves, sum_of_sparse_leaves
+from riskloom.operators.encoding import PREFIXES, STATISTIC_INPUTS, indicator_name
 
 _LINEAR_TERMS = "struct<intercept:double,statistics:array<double>,indicators:map<string,double>>"
 
@@ -21,7 +23,7 @@ _LINEAR_TERMS = "struct<intercept:double,statistics:array<double>,indicators:map
 def input_probability(model: RiskModel) -> Column:
     """The probability of high risk for a row's ``inputs`` array; null if that is null."""
     if model.family != LOGISTIC:
-        return _tree_probability(model, F.col("inputs"))
+        return _tree_probability(model, _leaves_of_inputs(model))
     values = [f"get(inputs, {at})" for at in range(len(model.weights))]
     terms = weighted_sum(values, map(sql_double, model.weights))
     return F.when(F.col("inputs").isNotNull(), logistic(model.intercept + terms))
@@ -30,7 +32,7 @@ def input_probability(model: RiskModel) -> Column:
 def customer_probability(model: RiskModel) -> Column:
     """The probability for a row of customer features, encoded by the model's own vocabulary."""
     if model.family != LOGISTIC:
-        return _tree_probability(model, input_vector(model.feature_names))
+        return _tree_probability(model, _leaves_of_customer(model))
     terms = _linear_terms(model)
     indicators = constant(terms["indicators"], "map<string,double>")
     return _linear_probability(model.intercept, map(sql_double, terms["statistics"]), indicators)
@@ -83,7 +85,13 @@ def _linear_probability(
     return logistic(intercept + weighted_sum(STATISTIC_INPUTS.values(), statistics) + modes)
 
 
-def _tree_probability(model: RiskModel, inputs: Column) -> Column:
+def _tree_probability(model: RiskModel, leaves: Column) -> Column:
+    if model.family == FOREST:
+        return leaves / model.leaf_divisor
+    return logistic(model.intercept + leaves)
+
+
+def _leaves_of_inputs(model: RiskModel) -> Column:
     trees, width = model.trees, len(model.feature_names)
 
     @F.arrow_udf("double")
@@ -91,6 +99,20 @@ def _tree_probability(model: RiskModel, inputs: Column) -> Column:
         is_null = batch.is_null().to_numpy(zero_copy_only=False)
         return pa.array(sum_of_leaves(trees, as_matrix(batch, width)), mask=is_null)
 
-    if model.family == FOREST:
-        return reached_leaves(inputs) / model.leaf_divisor
-    return logistic(model.intercept + reached_leaves(inputs))
+    return reached_leaves("inputs")
+
+
+def _leaves_of_customer(model: RiskModel) -> Column:
+    """Only the statistics and the names of the two set indicators cross over to Python."""
+    trees, names = model.trees, model.feature_names
+    fixed = [names.index(name) if name in names else len(names) for name in STATISTIC_INPUTS]
+
+    @F.arrow_udf("double")
+    def reached_leaves(statistics: pa.Array, category: pa.Array, channel: pa.Array) -> pa.Array:
+        known = pa.array(names, category.type)
+        modes = [pc.index_in(mode, known).fill_null(len(names)) for mode in (category, channel)]
+        places = np.column_stack([np.tile(fixed, (len(statistics), 1)), *modes])
+        values = np.c_[as_matrix(statistics, len(fixed)), np.ones((len(statistics), len(modes)))]
+        return pa.array(sum_of_sparse_leaves(trees, len(names), places, values))
+
+    return reached_leaves(F.array(*STATISTIC_INPUTS.values()), *map(indicator_name, PREFIXES))

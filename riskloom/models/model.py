@@ -47,10 +47,17 @@ class RiskModel:
             raise ValueError("a logistic model needs one weight per feature")
         if self.family != LOGISTIC and not self.trees:
             raise ValueError(f"a {self.family} model needs trees")
-        if sum(len(tree.value) for tree in self.trees) > MAX_NODES:
-            raise ValueError(f"over {MAX_NODES} nodes are too many to send to every task")
 
     @property
     def leaf_divisor(self) -> int:
         """What the sum of the reached leaves is divided by."""
         return len(self.trees) if self.family == FOREST else 1
+
+
+def require_portable(nodes: int) -> None:
+    """Fail before a model's trees are fetched, if they are too many to send to every task."""
+    if nodes > MAX_NODES:
+        raise ValueError(
+            f"a model of {nodes} nodes exceeds the {MAX_NODES} that a task can hold; "
+            "fit it with a smaller max_depth or max_examples"
+        )

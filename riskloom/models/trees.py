@@ -17,17 +17,22 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# About the most numbers in a matrix that a task builds for some rows of a batch.
+CELLS_AT_ONCE = 4_000_000
+
 
 class Tree(NamedTuple):
     """Nodes by number from the root, 0. ``children[n]`` is (left, right); a leaf is its own child.
 
-    A row goes left if its input number ``feature`` is at most ``threshold``.
+    A row goes left if its input number ``feature`` is at most ``threshold``. ``depth`` counts the
+    splits on the longest path.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     value: np.ndarray
+    depth: int
 
     @classmethod
     def from_links(cls, feature, threshold, left, right, value) -> Tree:
@@ -35,11 +40,15 @@ class Tree(NamedTuple):
         is_leaf = np.asarray(left) < 0
         own = np.arange(len(is_leaf))
         children = np.column_stack([np.where(is_leaf, own, left), np.where(is_leaf, own, right)])
+        depth, level = 0, np.zeros(1, dtype=np.intp)
+        while len(splits := level[~is_leaf[level]]):
+            depth, level = depth + 1, children[splits].ravel()
         return cls(
             np.where(is_leaf, 0, feature).astype(np.int32),
             np.where(is_leaf, 0.0, threshold),
             children.astype(np.int32),
             np.array(value, dtype=np.float64),
+            depth,
         )
 
     @property
@@ -47,33 +56,15 @@ class Tree(NamedTuple):
         """A mask over the nodes."""
         return self.children[:, 0] == np.arange(len(self.value))
 
-    def levels(self) -> list[np.ndarray]:
-        """The nodes at each depth."""
-        is_split = ~self.is_leaf
-        levels = [np.zeros(1, dtype=np.int32)]
-        while len(splits := levels[-1][is_split[levels[-1]]]):
-            levels.append(self.children[splits].ravel())
-        return levels
-
-    def cut_at(self, depth: int) -> Tree:
-        """The top of the tree, whose lowest splits become leaves with their own ``value``."""
-        kept = np.concatenate(self.levels()[: depth + 1])
-        renumbered = np.full(len(self.value), -1)
-        renumbered[kept] = np.arange(len(kept))
-        left, right = np.where(self.is_leaf[kept], -1, renumbered[self.children[kept]].T)
-        feature, threshold, _, value = (field[kept] for field in self)
-        return Tree.from_links(feature, threshold, left, right, value)
-
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches."""
         cells = inputs.ravel()
         row_starts = np.arange(len(inputs)) * inputs.shape[1]
         node = np.zeros(1, dtype=np.intp)
-        links = self.children.ravel().astype(np.intp)
-        for _ in self.levels()[1:]:
+        for _ in range(self.depth):
             tested = cells.take(row_starts + self.feature.take(node))
             goes_right = tested > self.threshold.take(node)
-            node = links.take(2 * node + goes_right)
+            node = self.children.take(2 * node + goes_right).astype(np.intp)
         return np.broadcast_to(self.value.take(node), len(inputs))
 
     def leaf_boxes(self) -> Iterator[tuple[float, dict[int, tuple[float, float]]]]:
@@ -91,6 +82,14 @@ class Tree(NamedTuple):
             pending.append((right, box | {feature: (max(low, threshold), high)}))
 
 
+class LeafGame(NamedTuple):
+    """The ranges of a leaf's box that the baseline misses and meets, and what is at stake."""
+
+    needed: list[tuple[int, float, float]]
+    others: list[tuple[int, float, float]]
+    stakes: np.ndarray
+
+
 def sum_of_leaves(trees: tuple[Tree, ...], inputs: np.ndarray) -> np.ndarray:
     """Per row, the reached leaves added up in the order of the trees."""
     total = np.zeros(len(inputs))
@@ -99,7 +98,37 @@ def sum_of_leaves(trees: tuple[Tree, ...], inputs: np.ndarray) -> np.ndarray:
     return total
 
 
-def shapley_values(trees: tuple[Tree, ...], inputs: np.ndarray, baseline: np.ndarray) -> np.ndarray:
+def sum_of_sparse_leaves(
+    trees: tuple[Tree, ...], width: int, places: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    """``sum_of_leaves`` for rows that are 0 but for ``values`` at ``places``.
+
+    The place ``width`` is no input. One small matrix is filled and wiped for chunk after chunk.
+    """
+    step = max(CELLS_AT_ONCE // (width + 1), 1)
+    matrix, total = np.zeros((min(step, len(places)), width + 1)), np.zeros(len(places))
+    for start in range(0, len(places), step):
+        chunk = slice(start, start + step)
+        inputs = matrix[: len(places[chunk])]
+        np.put_along_axis(inputs, places[chunk], values[chunk], axis=1)
+        total[chunk] = sum_of_leaves(trees, inputs)
+        np.put_along_axis(inputs, places[chunk], 0.0, axis=1)
+    return total
+
+
+def leaf_games(trees: tuple[Tree, ...], baseline: np.ndarray) -> list[LeafGame]:
+    """All that ``shapley_values`` needs of a model, for a task to prepare once."""
+    games = []
+    for leaf, box in (each for tree in trees for each in tree.leaf_boxes()):
+        needed, others = [], []
+        for feature, (low, high) in box.items():
+            (others if low < baseline[feature] <= high else needed).append((feature, low, high))
+        stakes = [leaf / math.comb(len(needed) + b, b) for b in range(len(others) + 1)]
+        games.append(LeafGame(needed, others, np.array(stakes)))
+    return games
+
+
+def shapley_values(games: list[LeafGame], inputs: np.ndarray) -> np.ndarray:
     """Exact Shapley values of ``sum_of_leaves`` against one baseline row, by row and input.
 
     A mix of row and baseline reaches a leaf if it takes from the row all ``a`` inputs where the
@@ -109,22 +138,22 @@ def shapley_values(trees: tuple[Tree, ...], inputs: np.ndarray, baseline: np.nda
     """
     columns = np.ascontiguousarray(inputs.T)
     values = np.zeros_like(columns)
-    for tree in trees:
-        for leaf, box in tree.leaf_boxes():
-            outside = {
-                f: (columns[f] <= low) | (columns[f] > high) for f, (low, high) in box.items()
-            }
-            needed = [f for f, (low, high) in box.items() if not low < baseline[f] <= high]
-            others = [f for f in box if f not in needed]
-            is_reachable = sum(outside[f] for f in needed) == 0
-            blocking = sum(outside[f] for f in others)
-            stakes = [leaf / math.comb(len(needed) + b, b) for b in range(len(others) + 1)]
-            stake = np.take(stakes, blocking) * is_reachable
-            loss = stake / np.maximum(blocking, 1)
-            for feature in needed:
-                values[feature] += stake / len(needed)
-            for feature in others:
-                values[feature] -= loss * outside[feature]
+    for needed, others, stakes in games:
+        rows = np.arange(len(inputs))
+        for feature, low, high in needed:
+            tested = columns[feature].take(rows)
+            rows = rows[(low < tested) & (tested <= high)]
+        if not len(rows):
+            continue
+        tests = ((columns[feature].take(rows), low, high) for feature, low, high in others)
+        outside = [(tested <= low) | (tested > high) for tested, low, high in tests]
+        blocking = sum(outside)
+        stake = stakes.take(blocking)
+        for feature, *_ in needed:
+            values[feature][rows] += stake / len(needed)
+        loss = stake / np.maximum(blocking, 1)
+        for (feature, *_), blocks in zip(others, outside):
+            values[feature][rows] -= loss * blocks
     return values.T
 
 

@@ -13,11 +13,12 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import sparse_vector
 from riskloom.functions.constants import doubles, strings
 from riskloom.operators.features import STATISTICS
 from riskloom.operators.lookups import look_up
 from riskloom.operators.ordering import totals_by_value
-from riskloom.sources.workspace import materialize, small_copy
+from riskloom.sources.workspace import fitted_table, materialize, small_copy
 
 # Input names of the statistics, and the prefixes of the two indicator groups.
 STATISTIC_INPUTS = {column.capitalize(): column for column in STATISTICS}
@@ -25,8 +26,7 @@ PREFIXES = {"modal_category": "Cat", "modal_channel": "Channel"}
 
 INDEX_COLUMNS = {"modal_category": "category_index", "modal_channel": "channel_index"}
 
-# The most indicators that are spelled out, as table columns or as inputs of a model.
-MAX_INDICATORS = 4096
+INDICATORS = "indicators"
 
 
 def indicator_name(mode: str) -> Column:
@@ -35,10 +35,10 @@ def indicator_name(mode: str) -> Column:
 
 
 def fit_vocabulary(features: DataFrame) -> DataFrame:
-    """One row per indicator: ``feature``, ``feature_index``, ``place`` and ``customers``.
+    """One row per indicator: ``feature``, ``feature_index``, ``slot``, ``place``, ``customers``.
 
-    ``place`` counts from 0 within the indicator's group, in code point order. ``feature_index``
-    counts over all inputs: the statistics, the categories and then the channels.
+    ``place`` counts from 0 within the indicator's group, in code point order. ``slot`` counts over
+    the categories and then the channels, and ``feature_index`` has the statistics before those.
     """
     levels = _indicator_counts(features)
     small = small_copy(levels)
@@ -57,13 +57,14 @@ def fit_vocabulary(features: DataFrame) -> DataFrame:
     return ranked.select(
         "feature",
         (len(STATISTICS) + categories + channels).cast("int").alias("feature_index"),
+        (categories + channels).cast("int").alias("slot"),
         F.when(is_category, categories).otherwise(channels).cast("int").alias("place"),
         "customers",
     )
 
 
 def with_indexes(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add ``category_index`` and ``channel_index``: the indicators in sparse form."""
+    """Add ``category_index`` and ``channel_index``: the places of the two set indicators."""
     for mode, index in INDEX_COLUMNS.items():
         places = vocabulary.select("feature", F.col("place").alias(index))
         named = features.withColumn("feature", indicator_name(mode))
@@ -71,40 +72,58 @@ def with_indexes(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return features
 
 
-def with_indicators(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add the two index columns and a 0/1 column for each indicator.
+def with_indicators(features: DataFrame, vocabulary: DataFrame, named: bool = False) -> DataFrame:
+    """Add the two index columns and all indicators, however many there are.
 
-    A vocabulary beyond ``MAX_INDICATORS`` is carried by the index columns alone. Spark can't tell
-    column names apart by case, so the later of two such names gets a ``#`` appended.
+    They form the sparse vector ``indicators``, whose slots the vocabulary names. With ``named``
+    each is a 0/1 column instead. Spark can't tell column names apart by case, so the later of two
+    such names gets a ``#`` appended.
     """
     indexed = with_indexes(features, vocabulary)
-    taken = set(map(_caseless, indexed.columns))
-    columns = {}
-    for mode, names in groupby(_spelled_out(vocabulary) or (), _mode_behind):
-        for place, name in enumerate(names):
-            while _caseless(name) in taken:
-                name += "#"
-            taken.add(_caseless(name))
-            columns[name] = f"int({INDEX_COLUMNS[mode]} = {place})"
-    return indexed.selectExpr("*", *columns.values()).toDF(*indexed.columns, *columns)
+    if named:
+        return _with_named_indicators(indexed, _names_in(vocabulary))
+    is_category = F.col("feature").startswith(f"{PREFIXES['modal_category']}_")
+    size, categories = vocabulary.agg(F.count("*"), F.count_if(is_category)).first()
+    category, channel = map(F.col, INDEX_COLUMNS.values())
+    slots = F.array(category, categories + channel)
+    return indexed.withColumn(INDICATORS, sparse_vector(size, slots, doubles([1, 1])))
 
 
 def without_modes(encoded: DataFrame) -> DataFrame:
     """Strip the result of ``with_indicators`` of the columns that only repeat the indicators."""
-    is_spelled_out = any(map(_mode_behind, encoded.columns))
-    repeated = [*PREFIXES, *INDEX_COLUMNS.values()] if is_spelled_out else PREFIXES
-    return encoded.drop(*repeated)
+    return encoded.drop(*PREFIXES, *INDEX_COLUMNS.values())
+
+
+def list_indicators(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The indicators that each customer sets, as ``customer_id, feature, slot``."""
+    names = F.explode(F.array(*map(indicator_name, PREFIXES))).alias("feature")
+    slots = vocabulary.select("feature", "slot")
+    listed = look_up(features.select("customer_id", names), slots, "feature", ["customer_id"])
+    return listed.select("customer_id", "feature", "slot")
 
 
 def input_names(features: DataFrame) -> list[str]:
     """The inputs of a new model for these customers, in order."""
-    indicators = _spelled_out(_indicator_counts(features))
-    if indicators is None:
-        raise ValueError(
-            f"more than {MAX_INDICATORS} distinct modes; group them, or fit a scorecard, "
-            "which takes any number"
-        )
-    return [*STATISTIC_INPUTS, *indicators]
+    return [*STATISTIC_INPUTS, *_names_in(_indicator_counts(features))]
+
+
+def with_sparse_inputs(features: DataFrame, names: Sequence[str], into: str) -> DataFrame:
+    """Add the given inputs as a sparse vector: the statistics and at most two set indicators."""
+    entries = [
+        F.struct(F.lit(at).alias("at"), F.col(STATISTIC_INPUTS[name]).cast("double").alias("value"))
+        for at, name in enumerate(names)
+        if name in STATISTIC_INPUTS
+    ]
+    placed = features
+    for mode in filter(None, dict.fromkeys(map(_mode_behind, names))):
+        places = fitted_table(features.sparkSession, enumerate(names), f"_{mode} int, _name string")
+        named = placed.withColumn("_name", indicator_name(mode))
+        # The names are part of the model, which every task holds anyway.
+        placed = named.join(F.broadcast(places), "_name", "left")
+        entries.append(F.struct(F.col(f"_{mode}").alias("at"), F.lit(1.0).alias("value")))
+    known = F.sort_array(F.filter(F.array(*entries), lambda entry: entry["at"].isNotNull()))
+    vector = sparse_vector(len(names), F.col("_known.at"), F.col("_known.value"))
+    return placed.withColumn("_known", known).select(*features.columns, vector.alias(into))
 
 
 def input_vector(names: Sequence[str]) -> Column:
@@ -150,7 +169,17 @@ def _indicator_counts(features: DataFrame) -> DataFrame:
     return features.select(names).groupBy("feature").agg(F.count("*").alias("customers"))
 
 
-def _spelled_out(vocabulary: DataFrame) -> list[str] | None:
-    """All indicator names in input order, or ``None`` if there are too many."""
-    names = vocabulary.select("feature").coalesce(1).take(MAX_INDICATORS + 1)
-    return sorted(name for (name,) in names) if len(names) <= MAX_INDICATORS else None
+def _names_in(vocabulary: DataFrame) -> list[str]:
+    return sorted(name for (name,) in vocabulary.select("feature").collect())
+
+
+def _with_named_indicators(indexed: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    taken = set(map(_caseless, indexed.columns))
+    columns = {}
+    for mode, names in groupby(indicators, _mode_behind):
+        for place, name in enumerate(names):
+            while _caseless(name) in taken:
+                name += "#"
+            taken.add(_caseless(name))
+            columns[name] = f"int({INDEX_COLUMNS[mode]} = {place})"
+    return indexed.selectExpr("*", *columns.values()).toDF(*indexed.columns, *columns)

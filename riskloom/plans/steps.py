@@ -57,13 +57,9 @@ def modal_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer's 0 or 1 for each indicator of a freshly fitted vocabulary."""
+    """Give the two indicators of a fresh vocabulary that each customer sets; the rest are 0."""
     modes = materialize(modal_categories(spark, data_dir))
-    indicators = encoding.input_names(modes)[len(STATISTICS) :]
-    encoded = modes.withColumn("inputs", encoding.input_vector(indicators))
-    return encoding.list_inputs(encoded, "customer_id", indicators).select(
-        "customer_id", "feature", F.col("feature_value").cast("int").alias("is_set")
-    )
+    return encoding.list_indicators(modes, encoding.fit_vocabulary(modes))
 
 
 def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:

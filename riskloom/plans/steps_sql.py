@@ -35,9 +35,10 @@ FROM ({_RAW_STATISTICS}) raw
 MODES = f"SELECT customer_id, modal_category, modal_channel FROM ({features_sql.FEATURES})"
 
 INDICATORS = f"""
-SELECT customer_id, feature,
-       CAST(feature IN ('Cat_' || modal_category, 'Channel_' || modal_channel) AS INT) AS is_set
-FROM ({MODES}), ({features_sql.VOCABULARY})
+SELECT customer_id, feature, feature_index - {len(STATISTICS)} AS slot
+FROM (SELECT customer_id, unnest(['Cat_' || modal_category, 'Channel_' || modal_channel]) AS feature
+      FROM ({MODES}))
+JOIN ({features_sql.VOCABULARY}) USING (feature)
 """
 
 REFERENCE_TIME = f"SELECT {LATEST_TIME} AS reference_time"

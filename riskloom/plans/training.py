@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scores import predicted_class
 from riskloom.models import tuning
-from riskloom.models.fitting import FITTERS, examples_of, side_by_side
+from riskloom.models.fitting import FITTERS, NEWTON, examples_of, side_by_side
 from riskloom.models.inference import customer_probability
 from riskloom.models.model import BOOSTED, FAMILIES, FOREST, LOGISTIC, RiskModel
 from riskloom.models.registry import ModelRegistry
@@ -40,11 +40,15 @@ def stratified_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 
 
 def logistic_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, C: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    C: float = 1.0,
+    solver: str = NEWTON,
 ) -> DataFrame:
     """Train and save the interpretable model, store its coefficients and predict each customer."""
     outputs = Outputs(spark, output_dir)
-    model, predictions = _train_and_predict(outputs, data_dir, LOGISTIC, C=C)
+    model, predictions = _train_and_predict(outputs, data_dir, LOGISTIC, C=C, solver=solver)
     terms = [("intercept", model.intercept), *zip(model.feature_names, model.weights)]
     coefficients = fitted_table(spark, terms, "feature string, coefficient double")
     outputs.publish("coefficients", coefficients)
@@ -57,9 +61,13 @@ def random_forest(
     output_dir: str | None = None,
     n_estimators: int = 100,
     max_depth: int | None = 10,
+    max_examples: int | None = None,
 ) -> DataFrame:
-    """Train and save a random forest, and predict each labelled customer."""
-    params = {"n_estimators": n_estimators, "max_depth": max_depth}
+    """Train and save a random forest, and predict each labelled customer.
+
+    It learns from all training customers, or from about ``max_examples`` of them if that is set.
+    """
+    params = {"n_estimators": n_estimators, "max_depth": max_depth, "max_examples": max_examples}
     return _train_and_predict(Outputs(spark, output_dir), data_dir, FOREST, **params)[1]
 
 
@@ -82,15 +90,17 @@ def grid_search(
     output_dir: str | None = None,
     family: str = LOGISTIC,
     grid: tuning.Grid | None = None,
+    max_examples: int | None = None,
 ) -> DataFrame:
     """Tune one family by cross-validation, store every candidate's results and save the best.
 
-    The result has a column per parameter. Only the best candidate meets the test set.
+    The result has a column per parameter. Only the best candidate meets the test set. Fits use all
+    training customers, or about ``max_examples`` of them if that is set.
     """
     outputs = Outputs(spark, output_dir)
     grid = grid or tuning.GRIDS[family]
     customers, names = _stratified_customers(spark, data_dir)
-    (search,) = tuning.search_grids(customers, names, {family: grid})
+    (search,) = tuning.search_grids(customers, names, {family: grid}, max_examples=max_examples)
     ModelRegistry(spark, outputs.path("models")).register(f"tuned_{family}", search.model)
     test_auc = tuning.held_out_metrics(customers, [search.model]).select("roc_auc").scalar()
 
@@ -138,10 +148,10 @@ def _stratified_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def _train_and_predict(
-    outputs: Outputs, data_dir: str, family: str, **params
+    outputs: Outputs, data_dir: str, family: str, max_examples: int | None = None, **params
 ) -> tuple[RiskModel, DataFrame]:
     customers, names = _stratified_customers(outputs.spark, data_dir)
-    with examples_of(training_rows(customers), names) as examples:
+    with examples_of(training_rows(customers), names, max_examples=max_examples) as examples:
         model = FITTERS[family](examples, **params).model
     ModelRegistry(outputs.spark, outputs.path("models")).register(family, model)
     predictions = customers.select(

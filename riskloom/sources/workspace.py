@@ -76,11 +76,22 @@ def evenly_sized(rows: DataFrame, key: str) -> DataFrame:
 
 
 def small_copy(rows: DataFrame) -> DataFrame | None:
-    """The rows as an in-memory table if they prove small enough to broadcast, else ``None``."""
-    head = rows.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
+    """The rows as an in-memory table if they prove small enough to broadcast, else ``None``.
+
+    An executor counts and weighs them, and sends only nulls if they are too much.
+    """
+    are_few = f"count(*) OVER () <= {SMALL_ROWS}"
+    are_light = f"sum(octet_length(to_json(row))) OVER () <= {SMALL_BYTES}"
+    fetched = (
+        rows.limit(SMALL_ROWS + 1)
+        .selectExpr("struct(*) AS row")
+        .selectExpr(f"if({are_few} AND {are_light}, row, NULL) AS row")
+        .selectExpr("row IS NULL", "row.*")
+        .toArrow()
+    )
+    if fetched.num_rows and fetched[0][0].as_py():
         return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    return rows.sparkSession.createDataFrame(fetched.remove_column(0), rows.schema)
 
 
 def settle(rows: DataFrame) -> DataFrame:
