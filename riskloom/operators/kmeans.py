@@ -30,13 +30,19 @@ Centre = tuple[float, ...]
 
 @dataclass(frozen=True)
 class Clustering:
-    """The state after an iteration, which assigned the points to ``previous``."""
+    """The state after some ``rounds``, the last of which assigned the points to ``previous``."""
 
     centres: list[Centre]
     previous: list[Centre]
     sizes: list[int]
     members: list[int]
     cost: float
+    rounds: int = 0
+
+    @classmethod
+    def starting_at(cls, centres: Sequence[Centre]) -> Clustering:
+        """The state before the first round."""
+        return cls(list(centres), list(centres), [], [], math.inf)
 
 
 def squared_distances(coordinates: Sequence[str], centres: Iterable[Iterable[str]]) -> Column:
@@ -69,11 +75,10 @@ def best_of_starts(
         seeds = _add_seeds(points, coordinates, [[]] * starts, max(cluster_counts))
         if not seeds[0]:
             return {k: [] for k in cluster_counts}
-        tried = _iterate(
-            points, coordinates, [drawn[:k] for k in cluster_counts for drawn in seeds], COMPARABLE
-        )
+        fresh = [Clustering.starting_at(drawn[:k]) for k in cluster_counts for drawn in seeds]
+        tried = _iterate(points, coordinates, fresh, COMPARABLE)
         cheapest = [
-            min(tried[at : at + starts], key=_comparable_cost).centres
+            min(tried[at : at + starts], key=_comparable_cost)
             for at in range(0, len(tried), starts)
         ]
         settled = _iterate(points, coordinates, cheapest, SETTLED)
@@ -88,7 +93,7 @@ def continue_from(
 ) -> Clustering:
     """Iterate from given centres until no point changes cluster. An empty centre stays put."""
     with cached(_points(rows, key, coordinates, seed=0)) as points:
-        return _iterate(points, coordinates, [list(centres)], tolerance=0.0)[0]
+        return _iterate(points, coordinates, [Clustering.starting_at(centres)], tolerance=0.0)[0]
 
 
 def _points(rows: DataFrame, key: str, coordinates: Sequence[str], seed: int) -> DataFrame:
@@ -132,10 +137,10 @@ def _add_seeds(
 
 
 def _iterate(
-    points: DataFrame, coordinates: Sequence[str], starts: Sequence[list[Centre]], tolerance: float
+    points: DataFrame, coordinates: Sequence[str], starts: Sequence[Clustering], tolerance: float
 ) -> list[Clustering]:
     """Lloyd's iterations: one aggregate per pass moves every start that is still under way."""
-    distances = _distances(coordinates, max(map(len, starts)))
+    distances = _distances(coordinates, max(len(start.centres) for start in starts))
     cluster = nearest(F.col("distances")).alias("cluster")
     totals = [
         F.count("*").alias("size"),
@@ -143,26 +148,25 @@ def _iterate(
         F.sum(F.array_min("distances")).alias("cost"),
         F.array(*[F.avg(name) for name in coordinates]).alias("mean"),
     ]
-    states = [Clustering(centres, centres, [], [], math.inf) for centres in starts]
-    moving = list(range(len(starts)))
-    for _ in range(MAX_ITERATIONS):
+    states, moving = list(starts), range(len(starts))
+    while moving := [at for at in moving if states[at].rounds < MAX_ITERATIONS]:
         assigned = _per_start(points, [states[at].centres for at in moving], distances)
         found = assigned.groupBy("start", cluster).agg(*totals).collect()
         before = list(states)
         for start, at in enumerate(moving):
-            states[at] = _moved(states[at].centres, [row for row in found if row.start == start])
+            states[at] = _moved(states[at], [row for row in found if row.start == start])
         moving = [at for at in moving if not _has_ended(before[at], states[at], tolerance)]
-        if not moving:
-            break
     return states
 
 
-def _moved(previous: list[Centre], clusters: Sequence[Row]) -> Clustering:
+def _moved(before: Clustering, clusters: Sequence[Row]) -> Clustering:
+    previous = before.centres
     centres, sizes, members = list(previous), [0] * len(previous), [0] * len(previous)
     for row in clusters:
         centres[row.cluster] = tuple(row.mean)
         sizes[row.cluster], members[row.cluster] = row.size, row.members
-    return Clustering(centres, previous, sizes, members, math.fsum(row.cost for row in clusters))
+    cost = math.fsum(row.cost for row in clusters)
+    return Clustering(centres, previous, sizes, members, cost, before.rounds + 1)
 
 
 def _has_ended(before: Clustering, after: Clustering, tolerance: float) -> bool:
@@ -180,9 +184,9 @@ def _comparable_cost(clustering: Clustering) -> float:
 def _refill_empty(
     points: DataFrame, coordinates: Sequence[str], clustering: Clustering
 ) -> Clustering:
-    """Draw new seeds for clusters that lost all their points. Each attempt lowers the cost."""
+    """Start anew with seeds for the clusters that lost all points. Each attempt costs less."""
     while not all(clustering.sizes):
         kept = [centre for centre, size in zip(clustering.centres, clustering.sizes) if size]
-        refilled = _add_seeds(points, coordinates, [kept], len(clustering.centres))
-        clustering = _iterate(points, coordinates, refilled, SETTLED)[0]
+        (refilled,) = _add_seeds(points, coordinates, [kept], len(clustering.centres))
+        clustering = _iterate(points, coordinates, [Clustering.starting_at(refilled)], SETTLED)[0]
     return clustering

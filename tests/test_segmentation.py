@@ -1,3 +1,5 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -141,3 +143,11 @@ def test_snapshots_cover_payments_strictly_before_them(spark, data_dir, output_d
     for _ in range(2):
         result = segmentation.rfm_monthly_snapshots(spark, data_dir, output_dir)
         assert_matches_sql(result, segmentation_sql.MONTHLY_SNAPSHOTS, data_dir)
+
+
+def test_the_winning_start_gets_no_more_rounds_than_the_others(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 2)
+    points = spark.range(200).selectExpr("id", "pow(id / 200, 2) AS x")
+    with mock.patch.object(kmeans, "_moved", wraps=kmeans._moved) as rounds:
+        kmeans.best_of_starts(points, "id", ["x"], [3], starts=1, seed=1)
+    assert rounds.call_count == 2
