@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.model import LOGISTIC, RiskModel
+from riskloom.models.model import LOGISTIC, MAX_NODES, RiskModel, require_portable
 from riskloom.models.trees import Tree
 from riskloom.sources.folders import Folder
 from riskloom.sources.schemas import TABLES, ddl
@@ -31,30 +33,68 @@ _VERSION_SCHEMA = ddl(TABLES["model_versions"] | {"params": "string"})
 _TREE_SCHEMA = ddl(TABLES["model_trees"])
 
 
+class SavedModel(NamedTuple):
+    """A model whose trees are counted but not yet fetched."""
+
+    folder: str
+    version: Row
+    nodes: int
+
+
+def list_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> list[SavedModel]:
+    """The data folder's models and then those of ``model_dir``, so that the served one is last."""
+    saved = []
+    for folder in dict.fromkeys([data_dir, *_served_folders(spark, model_dir)]):
+        versions = _versions(spark, folder).collect()
+        versions.sort(key=lambda version: (version.registered_at, version.model_id))
+        saved += _measured(spark, folder, versions)
+    return saved
+
+
+def load_in_groups(spark: SparkSession, saved: Sequence[SavedModel]) -> Iterator[list[RiskModel]]:
+    """Fetch the models in order, as many at a time as a task can hold. There is always a group."""
+    group = []
+    for model in saved:
+        if group and model.nodes + sum(each.nodes for each in group) > MAX_NODES:
+            yield _fetch(spark, group)
+            group = []
+        group.append(model)
+    yield _fetch(spark, group)
+
+
 def load_models(spark: SparkSession, folder: str) -> list[RiskModel]:
-    """All models in a folder, from the oldest to the newest."""
-    versions = _versions(spark, folder).collect()
-    return _with_trees(spark, folder, sorted(versions, key=lambda v: (v.registered_at, v.model_id)))
+    """All models in a folder at once, from the oldest to the newest."""
+    return _fetch(spark, list_models(spark, folder))
 
 
 def load_newest(spark: SparkSession, folder: str) -> RiskModel:
     """The model in a folder that was registered last."""
-    return _with_trees(spark, folder, [_newest_version(spark, folder)])[0]
-
-
-def newest_feature_names(spark: SparkSession, folder: str) -> list[str]:
-    """The inputs of that model, without reading its trees."""
-    return _newest_version(spark, folder).feature_names
+    return _fetch(spark, _measured(spark, folder, [_newest_version(spark, folder)]))[0]
 
 
 def load_served(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> RiskModel:
     """The model to score with: by default the newest in the data folder's ``model_versions``.
 
-    ``model_dir`` may name a ``ModelRegistry`` instead or, where there is none, a saved model.
+    ``model_dir`` may name a ``ModelRegistry`` instead, or a saved model. A registry without a
+    winner leaves the data folder's model serving.
     """
-    if model_dir and (registry := ModelRegistry(spark, model_dir)).versions(SERVED):
-        return registry.load(SERVED)
-    return load_newest(spark, model_dir or data_dir)
+    return load_newest(spark, [data_dir, *_served_folders(spark, model_dir)][-1])
+
+
+def served_feature_names(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> list[str]:
+    """The inputs of that model, without reading its trees."""
+    return _newest_version(spark, [data_dir, *_served_folders(spark, model_dir)][-1]).feature_names
+
+
+def greatest_model_id(spark: SparkSession, folder: str) -> int:
+    """The id that a new model must exceed; 0 if the folder has no models."""
+    if not Folder(spark, table_path(folder, "model_versions")).exists():
+        return 0
+    return _versions(spark, folder).agg(F.max("model_id")).first()[0] or 0
 
 
 def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
@@ -112,7 +152,7 @@ class ModelRegistry:
         """Save a model as the next version, numbered above ``after``, and return that number."""
         entries = Folder(self._spark, f"{self._path}/{name}").names()
         version = max([after, *(int(entry) for entry in entries if entry.isdigit())]) + 1
-        save_model(self._spark, replace(model, model_id=version), self._folder(name, version))
+        save_model(self._spark, replace(model, model_id=version), self.folder(name, version))
         self._markers(name).write_text(str(version), tag)
         return version
 
@@ -121,15 +161,49 @@ class ModelRegistry:
         matching = [known for known in self.versions(name) if version in (None, known)]
         if not matching:
             raise LookupError(f"no such version of {name!r} in {self._path}")
-        return load_newest(self._spark, self._folder(name, matching[-1]))
+        return load_newest(self._spark, self.folder(name, matching[-1]))
 
-    def _folder(self, name: str, version: int) -> str:
+    def folder(self, name: str, version: int) -> str:
+        """Where a version is saved."""
         return f"{self._path}/{name}/{version}"
 
     def _markers(self, name: str) -> Folder:
         return Folder(self._spark, f"{self._path}/{name}/_registered")
 
 
+def _served_folders(spark: SparkSession, model_dir: str | None) -> list[str]:
+    if not model_dir:
+        return []
+    if Folder(spark, table_path(model_dir, "model_versions")).exists():
+        return [model_dir]
+    registry = ModelRegistry(spark, model_dir)
+    if not any(map(registry.versions, Folder(spark, model_dir).names())):
+        raise LookupError(f"no model in {model_dir}")
+    return [registry.folder(SERVED, version) for version in registry.versions(SERVED)]
+
+
+def _measured(spark: SparkSession, folder: str, versions: Sequence[Row]) -> list[SavedModel]:
+    nodes = {}
+    if with_trees := [v.model_id for v in versions if v.model_family != LOGISTIC]:
+        sizes = _trees(spark, folder, with_trees).groupBy("model_id").agg(F.sum(F.size("nodes")))
+        nodes = dict(sizes.collect())
+    return [SavedModel(folder, version, nodes.get(version.model_id, 0)) for version in versions]
+
+
+def _fetch(spark: SparkSession, saved: Sequence[SavedModel]) -> list[RiskModel]:
+    require_portable(sum(model.nodes for model in saved))
+    return [
+        model
+        for folder, together in groupby(saved, lambda each: each.folder)
+        for model in _with_trees(spark, folder, [each.version for each in together])
+    ]
+
+
+def _trees(spark: SparkSession, folder: str, model_ids: list[int]) -> DataFrame:
+    stored = spark.read.schema(_TREE_SCHEMA).parquet(table_path(folder, "model_trees"))
+    return stored.where(F.col("model_id").isin(model_ids))
+
+
 def _versions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_VERSION_SCHEMA).parquet(table_path(folder, "model_versions"))
 
@@ -145,8 +219,7 @@ def _with_trees(spark: SparkSession, folder: str, versions: Sequence[Row]) -> li
     names = {v.model_id: v.feature_names for v in versions if v.model_family != LOGISTIC}
     trees = {v.model_id: [] for v in versions}
     if names:
-        stored = spark.read.schema(_TREE_SCHEMA).parquet(table_path(folder, "model_trees"))
-        wanted = stored.where(F.col("model_id").isin(list(names))).toArrow().sort_by("tree_id")
+        wanted = _trees(spark, folder, list(names)).toArrow().sort_by("tree_id")
         for model_id, nodes in zip(wanted["model_id"].to_pylist(), wanted["nodes"]):
             trees[model_id].append(_tree_from_nodes(nodes.values, names[model_id]))
     return [

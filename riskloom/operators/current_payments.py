@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import clock_time
 from riskloom.operators.deliveries import Deliveries
 from riskloom.sources.schemas import TRANSACTION
 from riskloom.sources.stored_table import Outputs
+from riskloom.sources.tables import TableFiles
 
 _KEY = ["transaction_id"]
 _VALUES = [name for name in TRANSACTION if name not in _KEY]
 
 # Tags record how far each of the two sources has been merged.
-_LOADS = "loaded-until "
+_LOADS = "loaded-files "
 _DELIVERIES = "deliveries-until "
 
 
@@ -39,19 +39,19 @@ class CurrentPayments:
         """The transactions with their ``merge_action`` and the winning record's ``file_name``."""
         return self._table.read().select(*TRANSACTION, "merge_action", "file_name")
 
-    def merge_loads(self, payments: DataFrame) -> None:
-        """Take in the payments loaded since the last merge. Rows with one id must be copies."""
-        if merged_until := self._progress(_LOADS):
-            payments = payments.where(F.col("loaded_at") > clock_time(merged_until))
-        newest = payments.agg(F.max("loaded_at")).first()[0]
-        tag = f"{_LOADS}{newest or ''}"
-        loaded = payments.select(*TRANSACTION).distinct().withColumn("merge_action", F.lit("kept"))
+    def merge_loads(self, payments: TableFiles) -> None:
+        """Take in the files that no earlier merge has noted. Rows with one id must be copies."""
+        merged = self._table.noted("files")
+        files = payments.other_than(merged)
+        tag = f"{_LOADS}{sum(map(len, [*merged, files]))}"
+        loaded = payments.read(files).select(*TRANSACTION).distinct()
+        loaded = loaded.withColumn("merge_action", F.lit("kept"))
         loaded = loaded.withColumns(
             {"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")}
         )
         if not self._table.exists:
-            self._table.replace(loaded, tag)
-        elif newest:
+            self._table.replace(loaded, tag, files=files)
+        elif files:
             stored = self._table.read()
             delivered_first = (
                 stored.where(F.col("merge_action") == "inserted")
@@ -59,7 +59,7 @@ class CurrentPayments:
                 .withColumn("merge_action", F.lit("replaced"))
             )
             unknown = loaded.join(stored, _KEY, "left_anti")
-            self._table.upsert(unknown.unionByName(delivered_first), _KEY, tag)
+            self._table.upsert(unknown.unionByName(delivered_first), _KEY, tag, files=files)
 
     def merge_deliveries(self, deliveries: Deliveries) -> None:
         """Upsert the records accepted since the last merge. ``merge_loads`` must have run once."""

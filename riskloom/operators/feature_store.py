@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_zero
-from riskloom.functions.times import clock_time, month_start
+from riskloom.functions.times import month_start
 from riskloom.operators import moments
 from riskloom.operators.features import FEATURES, MODES, UNKNOWN, value_counts, with_customer
 from riskloom.sources.stored_table import StoredTable
+from riskloom.sources.tables import TableFiles
 from riskloom.sources.workspace import materialize
 
+_KEY = ["customer_id"]
 _TALLIES = {mode: f"{source}_counts" for mode, source in MODES.items()}
 
 
@@ -19,45 +21,49 @@ class FeatureStore:
     """One stored row per customer: the features, and the sums and tallies behind them.
 
     A row's size depends on how many categories and channels the customer has used, not on the
-    number of payments. Each increment is one commit, tagged with the last load that it holds.
+    number of payments. Each increment is one commit, tagged with its month of loads. Its note
+    names the files that it comes from: as ``unfinished``, or as ``files`` once they are all in.
     """
 
     def __init__(self, table: StoredTable):
         self._table = table
 
-    @property
-    def applied(self) -> list[str]:
-        """The greatest ``loaded_at`` of each increment so far."""
-        return self._table.tags
-
     def read(self) -> DataFrame:
         """The features, the number of payments and of months with a load, and the last load."""
-        columns = ("customer_id", *FEATURES, "frequency", "increments", "last_loaded_at")
+        increments = F.size("load_months").cast("bigint").alias("increments")
+        columns = ("customer_id", *FEATURES, "frequency", increments, "last_loaded_at")
         return self._table.read().select(*columns)
 
-    def catch_up(self, payments: DataFrame) -> None:
-        """Apply the complete loads after the last applied one, an increment per calendar month.
+    def catch_up(self, payments: TableFiles) -> None:
+        """Apply the rest of any files that a stopped run began, and then all new files."""
+        if unfinished := self._table.last_note.get("unfinished"):
+            self._apply(payments, unfinished, after_month=self._table.tags[-1])
+        new = payments.other_than(self._table.noted("files"))
+        if new or not self._table.exists:
+            self._apply(payments, new)
+
+    def _apply(self, payments: TableFiles, files: dict[str, int], after_month: str = "") -> None:
+        """One scan sums up the files, each month of loads in a folder of its own.
 
-        One scan sums up all pending months, each in a folder of its own. An increment then reads
-        only its folder and the stored rows.
+        An increment then reads only its folder and the stored rows of its customers.
         """
-        pending = with_customer(payments)
-        if self.applied:
-            pending = pending.where(F.col("loaded_at") > clock_time(self.applied[-1]))
-        sums = materialize(_summarize(pending), partition_by=["load_month"])
-        months = sorted(sums.groupBy("load_month").agg(F.max("last_loaded_at")).collect())
+        summed = _summarize(with_customer(payments.read(files)))
+        sums = materialize(summed, partition_by=["load_month"])
+        found = [str(month) for (month,) in sums.select("load_month").distinct().collect()]
+        months = sorted(month for month in found if month > after_month)
 
         state = [name for name in sums.columns if name not in ("customer_id", "load_month")]
         as_struct = F.struct(*state).alias("earlier")
         merged, features = _merged_with_earlier(), _features()
-        for month, last_load in months:
+        for month in months:
             rows = sums.where(F.col("load_month") == month).drop("load_month")
             if self._table.exists:
-                stored = self._table.read().select("customer_id", as_struct)
-                rows = rows.join(stored, "customer_id", "left").select("customer_id", *merged)
-            self._table.upsert(rows.select("*", *features), ["customer_id"], tag=str(last_load))
-        if not self._table.exists:
-            self._table.replace(sums.drop("load_month").select("*", *features))
+                stored = self._table.read(matching=rows.select(*_KEY)).select(*_KEY, as_struct)
+                rows = rows.join(stored, _KEY, "left").select(*_KEY, *merged)
+            progress = {"files" if month == months[-1] else "unfinished": files}
+            self._table.upsert(rows.select("*", *features), _KEY, month, **progress)
+        if not months:
+            self._table.upsert(sums.drop("load_month").select("*", *features), _KEY, files=files)
 
 
 def _summarize(payments: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def _summarize(payments: DataFrame) -> DataFrame:
     sums = moments.summarize(
         monthly,
         keys,
-        F.lit(1).cast("bigint").alias("increments"),
+        F.array("load_month").alias("load_months"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
     entry = F.struct("value", "count")
@@ -84,12 +90,11 @@ def _merged_with_earlier() -> list[Column]:
         both = F.map_zip_with(name, earlier[name], lambda _, a, b: or_zero(a) + or_zero(b))
         return F.coalesce(both, name, earlier[name]).alias(name)
 
-    is_new_month = month_start(F.col("last_loaded_at")) > month_start(earlier["last_loaded_at"])
-    increments = F.coalesce(earlier["increments"] + is_new_month.cast("int"), "increments")
+    months = F.coalesce(F.array_union(earlier["load_months"], "load_months"), "load_months")
     return [
         *moments.added_to_earlier(),
-        increments.alias("increments"),
-        F.col("last_loaded_at"),
+        months.alias("load_months"),
+        F.greatest("last_loaded_at", earlier["last_loaded_at"]).alias("last_loaded_at"),
         *map(tally, _TALLIES.values()),
     ]
 

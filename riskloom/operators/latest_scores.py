@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.requests import without_copies
+from riskloom.functions.times import month_start
+from riskloom.models.model import RiskModel
+from riskloom.operators.features import with_customer
+from riskloom.operators.requests import distinct_scores
 from riskloom.sources.stored_table import Outputs
+from riskloom.sources.tables import TableFiles
+from riskloom.sources.workspace import materialize
 
 _REQUEST = ("received_at", "request_id", "risk_probability", "credit_score")
 
@@ -22,25 +27,32 @@ class LatestScores:
         self._log = outputs.table("scored_request_log")
         self._customers = outputs.table("latest_customer_scores")
 
-    def not_yet_applied(self, requests: DataFrame) -> DataFrame:
-        """The requests that the log doesn't hold."""
-        if not self._log.exists:
-            return requests
-        return without_copies(requests).join(self._log.read(), "request_id", "left_anti")
-
-    def apply(self, scored: DataFrame) -> None:
-        """Log a batch of distinct scored requests, and upsert the customers behind the log."""
-        self._log.append(self.not_yet_applied(scored.where(F.col("customer_id").isNotNull())))
+    def catch_up(self, requests: TableFiles, model: RiskModel) -> None:
+        """Score and log the files that the log lacks, and upsert the customers behind the log."""
+        files = requests.other_than(self._log.noted("files"))
+        if files or not self._log.exists:
+            scored = distinct_scores(with_customer(requests.read(files)), model)
+            by_month = scored.withColumn("month", month_start(F.col("received_at")))
+            self._log.append(self._not_yet_logged(by_month), partition_by=["month"], files=files)
 
-        # After a stop between the two writes, this is more than the batch just logged.
+        # After a stop between the two writes, this is more than the files just logged.
         applied = int(self._customers.tags[-1]) if self._customers.exists else 0
+        if applied == self._log.version:
+            return
         new = self._log.appended_after(applied)
         rows = summarize_requests(new)
         if self._customers.exists:
-            stored = self._customers.read().join(rows, "customer_id", "left_semi")
-            rows = _merge(rows.unionByName(stored))
+            rows = _merge(rows.unionByName(self._customers.read(new.select("customer_id"))))
         self._customers.upsert(rows, ["customer_id"], tag=str(self._log.version))
 
+    def _not_yet_logged(self, scored: DataFrame) -> DataFrame:
+        """Copies share their time, so only the months of these requests can hold any."""
+        if not self._log.exists:
+            return scored
+        scored = materialize(scored)
+        months = [month for (month,) in scored.select("month").distinct().collect()]
+        return scored.join(self._log.read_partitions(months), "request_id", "left_anti")
+
     def read(self) -> DataFrame:
         """Per customer, the newest request with its score, the score before it and a count."""
         return self._customers.read().select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import strings
-from riskloom.models.registry import newest_feature_names
+from riskloom.models.registry import served_feature_names
 from riskloom.operators import encoding
 from riskloom.operators.feature_store import FeatureStore
 from riskloom.operators.features import FEATURES
@@ -14,37 +14,40 @@ from riskloom.operators.point_in_time import features_at_opening
 from riskloom.plans.inputs import read_features, read_labelled_features
 from riskloom.sources.schemas import FEATURE_INPUTS
 from riskloom.sources.stored_table import Outputs
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import TableFiles, read_table
 from riskloom.sources.workspace import materialize
 
 
 def customer_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, named: bool = False
 ) -> DataFrame:
     """Roll payments up into amount and time statistics and the usual category and channel.
 
-    The stored table also has a 0/1 column per indicator, and the vocabulary is stored beside it.
+    The stored table also has all indicators: as one sparse vector, whose slots the vocabulary
+    beside it names, or with ``named`` as a 0/1 column each.
     """
     outputs = Outputs(spark, output_dir)
     features = materialize(read_features(spark, data_dir))
     vocabulary = outputs.publish("vocabulary", encoding.fit_vocabulary(features))
-    stored = outputs.publish("customer_features", encoding.with_indicators(features, vocabulary))
+    encoded = encoding.with_indicators(features, vocabulary, named)
+    stored = outputs.publish("customer_features", encoded)
     return stored.select("customer_id", *FEATURES, *encoding.INDEX_COLUMNS.values())
 
 
 def feature_vocabulary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Fit and store the indicators for today's customers, and show which the served model knows."""
     fitted = encoding.fit_vocabulary(read_features(spark, data_dir))
     vocabulary = Outputs(spark, output_dir).publish("vocabulary", fitted)
-    known = F.array_contains(strings(newest_feature_names(spark, data_dir)), F.col("feature"))
+    names = served_feature_names(spark, data_dir, model_dir)
+    known = F.array_contains(strings(names), F.col("feature"))
     return vocabulary.select("feature", "feature_index", "customers", known.alias("known_to_model"))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Encode every customer as the served model's inputs, one row per customer and input."""
-    names = newest_feature_names(spark, data_dir)
+    names = served_feature_names(spark, data_dir, model_dir)
     encoded = read_features(spark, data_dir).withColumn("inputs", encoding.input_vector(names))
     return encoding.list_inputs(encoded, "customer_id", names)
 
@@ -57,9 +60,9 @@ def feature_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_customer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring a stored feature table up to date, one month of loads at a time."""
+    """Bring a stored feature table up to date from new files, one month of loads at a time."""
     store = FeatureStore(Outputs(spark, output_dir).table("feature_store"))
-    store.catch_up(read_table(spark, data_dir, "payments", [*FEATURE_INPUTS, "loaded_at"]))
+    store.catch_up(TableFiles(spark, data_dir, "payments", [*FEATURE_INPUTS, "loaded_at"]))
     return store.read()
 
 

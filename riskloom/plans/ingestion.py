@@ -9,7 +9,7 @@ from riskloom.operators.deliveries import Deliveries, parse_lines, quarantined_l
 from riskloom.operators.quality import broken_rules, count_findings
 from riskloom.sources.csv_files import read_csv_lines
 from riskloom.sources.stored_table import Outputs
-from riskloom.sources.tables import read_payment_lines, read_table
+from riskloom.sources.tables import TableFiles, read_payment_lines, read_table
 
 
 def ingest_payment_files(
@@ -58,7 +58,7 @@ def bring_payments_up_to_date(
     deliveries = Deliveries(outputs)
     deliveries.load(_delivered_lines(outputs.spark, data_dir, csv_dir))
     current = CurrentPayments(outputs)
-    current.merge_loads(read_table(outputs.spark, data_dir, "payments"))
+    current.merge_loads(TableFiles(outputs.spark, data_dir, "payments"))
     current.merge_deliveries(deliveries)
     return current
 

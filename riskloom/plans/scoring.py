@@ -6,33 +6,45 @@ folder of a training job, or a single saved model.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import comparison
 from riskloom.models.inference import score_features
-from riskloom.models.registry import load_models, load_served, newest_feature_names
+from riskloom.models.model import RiskModel
+from riskloom.models.registry import (
+    SavedModel,
+    list_models,
+    load_in_groups,
+    load_served,
+    served_feature_names,
+)
 from riskloom.operators import requests
 from riskloom.operators.encoding import has_unseen_mode, list_inputs
 from riskloom.operators.latest_scores import LatestScores
 from riskloom.plans.inputs import read_features
 from riskloom.sources.stored_table import Outputs
-from riskloom.sources.tables import read_requests
-from riskloom.sources.workspace import cached
+from riskloom.sources.tables import TableFiles, read_requests
+from riskloom.sources.workspace import cached, materialize
 
 
-def parse_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_feature_records(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Turn each acceptable JSON request into one typed row per input of the served model."""
-    names = newest_feature_names(spark, data_dir)
+    names = served_feature_names(spark, data_dir, model_dir)
     parsed = requests.distinct_inputs(read_requests(spark, data_dir), names)
     return list_inputs(parsed, "request_id", names)
 
 
 def rejected_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Store the requests that the served model can't take, each with its reason."""
-    names = newest_feature_names(spark, data_dir)
+    names = served_feature_names(spark, data_dir, model_dir)
     parsed = requests.parse_requests(read_requests(spark, data_dir), names)
     return Outputs(spark, output_dir).publish("rejected_requests", requests.rejected(parsed))
 
@@ -78,20 +90,41 @@ def score_customers(
 def latest_customer_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the requests not yet applied into a table of each customer's current score."""
+    """Upsert the requests of new files into a table of each customer's current score."""
     latest = LatestScores(Outputs(spark, output_dir))
-    pending = latest.not_yet_applied(read_requests(spark, data_dir))
-    latest.apply(requests.distinct_scores(pending, load_served(spark, data_dir, model_dir)))
+    model = load_served(spark, data_dir, model_dir)
+    latest.catch_up(TableFiles(spark, data_dir, "score_requests"), model)
     return latest.read()
 
 
-def predict_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_all_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Apply every registered model, each with its own vocabulary, to all customers."""
-    models = load_models(spark, data_dir)
-    return comparison.predictions_by_model(read_features(spark, data_dir), models)
+    saved = list_models(spark, data_dir, model_dir)
+    return _group_by_group(read_features(spark, data_dir), saved, comparison.predictions_by_model)
 
 
-def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_challenger(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Show how customers would change score band and class under each other registered model."""
-    *challengers, champion = load_models(spark, data_dir)
-    return comparison.band_moves(read_features(spark, data_dir), champion, challengers)
+    champion = load_served(spark, data_dir, model_dir)
+    return _group_by_group(
+        read_features(spark, data_dir),
+        list_models(spark, data_dir, model_dir)[:-1],
+        lambda features, challengers: comparison.band_moves(features, champion, challengers),
+    )
+
+
+def _group_by_group(
+    features: DataFrame,
+    saved: Sequence[SavedModel],
+    apply: Callable[[DataFrame, list[RiskModel]], DataFrame],
+) -> DataFrame:
+    """One pass if a task can hold all the models; else each group's result is stored in turn."""
+    results = []
+    for models in load_in_groups(features.sparkSession, saved):
+        result = apply(features, models)
+        results.append(result if len(models) == len(saved) else materialize(result))
+    return reduce(DataFrame.union, results)

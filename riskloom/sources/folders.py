@@ -27,6 +27,10 @@ class Folder:
         names = (entries[place].getPath().getName() for place in range(len(entries)))
         return sorted(name for name in names if not name.startswith("."))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

@@ -2,36 +2,43 @@
 
 Every write goes to a new ``table_version=<n>`` folder and counts only once its marker exists in
 ``_commits``. Nothing is overwritten or removed, so the previous table stays readable throughout.
-A write may carry a tag, such as a batch number; a job that restarts asks which tags are in.
-A table has one writer at a time.
+A write may carry a tag, such as a batch number, and a note, such as the files it came from; a job
+that restarts asks for those. A table has one writer at a time.
+
+Upserts and appends store only their own rows. The latest writes are merged into one when there are
+enough of them and they outweigh the oldest among them. So a row is rewritten only when its folder
+would at least double, and small writes never cause a large table to be rewritten.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources.folders import Folder
 from riskloom.sources.workspace import scratch_path
 
-# Upserts store only the changed rows. After this many, the table is rewritten in one piece.
-UPSERTS_BETWEEN_COMPACTIONS = 16
+# The fewest writes that are worth merging.
+WRITES_PER_MERGE = 8
 
 _VERSION = "table_version"
+# In a merged folder, the version in which each row was first written.
+_ORIGIN = "_origin"
 
 
 class Commit(NamedTuple):
-    """A finished write: ``replace``, ``append`` or ``upsert``."""
+    """A finished ``replace``, ``append`` or ``upsert``, which holds all versions from ``since``."""
 
     version: int
     action: str
     tag: str
+    since: int
 
 
 class StoredTable:
@@ -42,6 +49,7 @@ class StoredTable:
         self._path = path
         self._markers = Folder(spark, f"{path}/_commits")
         self._commits = [_parse_marker(name) for name in self._markers.names()]
+        self._descriptions: dict[Commit, dict] = {}
 
     @property
     def exists(self) -> bool:
@@ -58,44 +66,51 @@ class StoredTable:
         """The tags of the finished writes, oldest first."""
         return [commit.tag for commit in self._commits if commit.tag]
 
-    def replace(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> None:
+    @property
+    def last_note(self) -> Mapping:
+        """The note of the latest write that has one, or an empty note."""
+        notes = (self._describe(commit).get("note") for commit in reversed(self._commits))
+        return next(filter(None, notes), {})
+
+    def noted(self, name: str) -> list:
+        """What the notes of the finished writes hold under a name, oldest first."""
+        notes = (self._describe(commit).get("note", {}) for commit in self._commits)
+        return [note[name] for note in notes if name in note]
+
+    def replace(
+        self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = (), **note
+    ) -> None:
         """Make these rows the whole table."""
-        self._write(rows, "replace", tag, partition_by=partition_by)
+        self._write(rows, "replace", tag, _layout_of(rows, partition_by=partition_by), note)
 
-    def append(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> None:
+    def append(
+        self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = (), **note
+    ) -> None:
         """Add rows to a table that is never upserted."""
-        self._write(rows, "append", tag, partition_by=partition_by)
+        self._write(rows, "append", tag, _layout_of(rows, partition_by=partition_by), note)
+        self._merge_latest()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], tag: str = "") -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], tag: str = "", **note) -> None:
         """Let these rows take the place of all stored rows with the same key."""
-        self._write(rows, "upsert", tag, key=key)
-        if len(self._live()) > UPSERTS_BETWEEN_COMPACTIONS:
-            self.replace(self.read())
+        self._write(rows, "upsert", tag, _layout_of(rows, key=key), note)
+        self._merge_latest()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live()
-        schema, key = self._layout()
-        upserts = [commit for commit in live if commit.action == "upsert"]
-        if not upserts or len(live) == 1:
-            return self._scan(live, schema).drop(_VERSION)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that equal a row of ``matching`` in its key columns."""
+        return self._current(self._live(), matching).drop(_ORIGIN)
 
-        changes = self._scan(upserts, schema)
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*key).orderBy(F.desc(_VERSION))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        changes = changes.drop(_VERSION, "_age")
-        if len(upserts) == len(live):
-            return changes
-        base = self._scan(live[: -len(upserts)], schema).drop(_VERSION)
-        changed = self._scan(upserts, schema)
-        same_key = [base[name].eqNullSafe(changed[name]) for name in key]
-        return changes.union(base.join(changed, same_key, "left_anti"))
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The appended rows of some days or months. The other partitions aren't even listed."""
+        (column,) = self._layout()["partition_by"]
+        folders = [self._folder(commit.version) for commit in self._live()]
+        wanted = (f"{folder}/{column}={value}" for value in values for folder in folders)
+        present = [path for path in wanted if Folder(self._spark, path).exists()]
+        return self._scan_folders(present).drop(_ORIGIN)
 
     def appended_after(self, version: int) -> DataFrame:
-        """The rows added by later writes than the given one, of which there must be some."""
+        """The rows added by later writes than the given one."""
         later = [commit for commit in self._live() if commit.version > version]
-        return self._scan(later, self._layout()[0]).drop(_VERSION)
+        return self._scan(later).where(F.col(_ORIGIN) > version).drop(_ORIGIN)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned writes, for a retention policy to remove."""
@@ -107,35 +122,78 @@ class StoredTable:
         ]
 
     def _write(
-        self,
-        rows: DataFrame,
-        action: str,
-        tag: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        self, rows: DataFrame, action: str, tag: str, layout: dict, note: dict, since: int = 0
     ) -> None:
-        commit = Commit(max(self._started_versions(), default=0) + 1, action, tag)
-        rows.write.partitionBy(*partition_by).parquet(self._folder(commit.version))
-        layout = {"schema": rows.schema.jsonValue(), "key": list(key)}
-        self._markers.write_text(_marker_name(commit), json.dumps(layout))
+        version = self.version + 1
+        while Folder(self._spark, self._folder(version)).exists():
+            version += 1
+        commit, folder = Commit(version, action, tag, since or version), self._folder(version)
+        rows.write.partitionBy(*layout["partition_by"]).parquet(folder)
+        description = layout | {"note": note, "bytes": Folder(self._spark, folder).size()}
+        self._markers.write_text(_marker_name(commit), json.dumps(description))
         self._commits.append(commit)
 
+    def _merge_latest(self) -> None:
+        live = self._live()
+        sizes = [self._describe(commit).get("bytes", 0) for commit in live]
+        for first in range(len(live) - WRITES_PER_MERGE + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                rows, layout = self._current(live[first:]), self._layout()
+                action = live[-1].action if first else "replace"
+                rows = rows.hint("rebalance", *layout["partition_by"])
+                self._write(rows, action, "", layout, {}, live[first].since)
+                return
+
     def _live(self) -> list[Commit]:
-        replaced_at = [at for at, commit in enumerate(self._commits) if commit.action == "replace"]
-        return self._commits[max(replaced_at, default=0) :]
+        live = []
+        for commit in self._commits:
+            since = 0 if commit.action == "replace" else commit.since
+            live = [*(earlier for earlier in live if earlier.version < since), commit]
+        return live
+
+    def _current(self, commits: Sequence[Commit], matching: DataFrame | None = None) -> DataFrame:
+        def scan(some: Sequence[Commit]) -> DataFrame:
+            rows = self._scan(some)
+            if matching is None:
+                return rows
+            return rows.join(matching, _alike(rows, matching, matching.columns), "left_semi")
+
+        key = self._layout()["key"]
+        upserts = [commit for commit in commits[1:] if commit.action == "upsert"]
+        if not upserts:
+            return scan(commits)
+        changes = scan(upserts)
+        if len(upserts) > 1:
+            newest_first = Window.partitionBy(*key).orderBy(F.desc(_ORIGIN))
+            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        base, changed = scan(commits[: -len(upserts)]), self._scan(upserts)
+        unchanged = base.join(changed, _alike(base, changed, key), "left_anti")
+        return changes.drop("_age").union(unchanged)
 
-    def _layout(self) -> tuple[StructType, list[str]]:
+    def _describe(self, commit: Commit) -> dict:
+        if commit not in self._descriptions:
+            self._descriptions[commit] = json.loads(self._markers.read_text(_marker_name(commit)))
+        return self._descriptions[commit]
+
+    def _layout(self) -> dict:
         if not self.exists:
             raise FileNotFoundError(f"no finished write in {self._path}")
-        layout = json.loads(self._markers.read_text(_marker_name(self._commits[-1])))
-        return StructType.fromJson(layout["schema"]), layout["key"]
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        versioned = StructType(list(schema)).add(_VERSION, "long")
-        reader = self._spark.read.schema(versioned).option("basePath", self._path)
-        rows = reader.parquet(*[self._folder(commit.version) for commit in commits])
+        return self._describe(self._commits[-1])
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan_folders([self._folder(commit.version) for commit in commits])
+
+    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._layout()["schema"])
+        versioned = StructType(list(schema)).add(_ORIGIN, "long").add(_VERSION, "long")
+        if folders:
+            reader = self._spark.read.schema(versioned).option("basePath", self._path)
+            rows = reader.parquet(*folders)
+        else:
+            rows = self._spark.createDataFrame([], versioned).limit(0)
         # Partition columns come back last, wherever they stood.
-        return rows.select(*["`" + name.replace("`", "``") + "`" for name in versioned.names])
+        quoted = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+        return rows.select(*quoted, F.coalesce(_ORIGIN, _VERSION).alias(_ORIGIN))
 
     def _started_versions(self) -> list[int]:
         names = Folder(self._spark, self._path).names()
@@ -167,10 +225,20 @@ class Outputs:
         return table.read()
 
 
+def _layout_of(rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> dict:
+    return {"schema": rows.schema.jsonValue(), "key": list(key), "partition_by": list(partition_by)}
+
+
+def _alike(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:
+    return [left[name].eqNullSafe(right[name]) for name in columns]
+
+
 def _marker_name(commit: Commit) -> str:
-    return f"{commit.version:010d}.{commit.action}.{quote(commit.tag, safe='')}.json"
+    action = commit.action + (f"-{commit.since}" if commit.since < commit.version else "")
+    return f"{commit.version:010d}.{action}.{quote(commit.tag, safe='')}.json"
 
 
 def _parse_marker(name: str) -> Commit:
     version, action, tag = name.removesuffix(".json").split(".", 2)
-    return Commit(int(version), action, unquote(tag))
+    action, _, since = action.partition("-")
+    return Commit(int(version), action, unquote(tag), int(since or version))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +20,47 @@ def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read the given columns, or all declared ones, after checking their names and types."""
-    declared = {column: TABLES[name][column] for column in columns or TABLES[name]}
-    rows = spark.read.parquet(table_path(data_dir, name))
-    require_types(rows, declared)
-    return rows.select(*declared)
+    return _declared_columns(spark.read.parquet(table_path(data_dir, name)), name, columns)
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """The files of a table, for a job that applies each once and records which it has.
+
+    No column can mark that progress: a repeated or late row may come with any time in any file.
+    Files are given as their sizes by their names within the table.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    name: str
+    columns: Sequence[str] | None = None
+
+    def other_than(self, applied: Iterable[Mapping[str, int]]) -> dict[str, int]:
+        """The files that none of the records holds. A recorded file must not have changed."""
+        known = {name: size for record in applied for name, size in record.items()}
+        listing = self.spark.read.format("binaryFile").load(self._path).select("path", "length")
+        root = re.compile(rf".*/{self.name}\.parquet(?=/)|.*/{self.name}\.parquet$")
+        sizes = {root.sub("", path, count=1): size for path, size in listing.collect()}
+        if changed := [name for name, size in sizes.items() if known.get(name, size) != size]:
+            raise ValueError(
+                f"{self._path}{changed[0]} has changed since it was applied; "
+                "add rows as new files, or start again in a new output folder"
+            )
+        return {name: sizes[name] for name in sorted(sizes.keys() - known.keys())}
+
+    def read(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the files."""
+        paths = [self._path + re.sub(r"[][*?{}\\]", r"\\\g<0>", name) for name in files]
+        if not paths:
+            return read_table(self.spark, self.data_dir, self.name, self.columns).limit(0)
+        options = {} if paths == [self._path] else {"basePath": self._path}
+        rows = self.spark.read.options(**options).parquet(*paths)
+        return _declared_columns(rows, self.name, self.columns)
+
+    @property
+    def _path(self) -> str:
+        return table_path(self.data_dir, self.name)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +85,12 @@ def stream_table(
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
+def _declared_columns(rows: DataFrame, name: str, columns: Sequence[str] | None) -> DataFrame:
+    declared = {column: TABLES[name][column] for column in columns or TABLES[name]}
+    require_types(rows, declared)
+    return rows.select(*declared)
+
+
 def _on_every_core(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a table with fewer splits than cores; larger tables are not shuffled.
 

@@ -1,9 +1,14 @@
 import datetime as dt
 import math
 import random
+from pathlib import Path
 
-from riskloom.operators import encoding
-from riskloom.plans import features, features_sql
+import pyarrow.parquet as pq
+import pytest
+from pyspark.ml.linalg import SparseVector
+
+from riskloom.operators.features import STATISTICS
+from riskloom.plans import features, features_sql, lifecycle, steps
 from riskloom.sources.stored_table import Outputs
 from tests.support import (
     add_file,
@@ -14,6 +19,7 @@ from tests.support import (
     by_key,
     loan,
     payment,
+    sample_table,
     stopping_before_commit,
 )
 
@@ -47,7 +53,8 @@ def random_payments(count, seed):
 
 def test_missing_values_ties_and_odd_text(spark, data_dir, output_dir):
     add_payments(data_dir, ODD_PAYMENTS)
-    rows = by_key(features.customer_features(spark, data_dir, output_dir), "customer_id")
+    result = features.customer_features(spark, data_dir, output_dir, named=True)
+    rows = by_key(result, "customer_id")
     assert set(rows) == {1, 2, 3, 4}
     assert (rows[1].amount_sum, rows[1].amount_mean, rows[1].amount_std) == (10, 10, 0)
     assert (rows[1].modal_category, rows[1].modal_channel) == ("A", "kiosk_10")
@@ -63,21 +70,57 @@ def test_missing_values_ties_and_odd_text(spark, data_dir, output_dir):
 def test_any_text_makes_a_column_of_its_own(spark, data_dir, output_dir):
     channels = ["index", "${x}", "two\nlines", "*", "a.*", "i", "İ", "ı", "I", "I#"]
     add_payments(data_dir, [payment(n, channel=channel) for n, channel in enumerate(channels)])
-    result = features.customer_features(spark, data_dir, output_dir)
+    result = features.customer_features(spark, data_dir, output_dir, named=True)
     assert_matches_sql(result, features_sql.INDEXED_FEATURES, data_dir)
     for row in Outputs(spark, output_dir).table("customer_features").read().collect():
         assert row[15:] == tuple(int(row.modal_channel == channel) for channel in sorted(channels))
 
 
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_indexes(
-    spark, data_dir, nothing_is_small, monkeypatch
+    spark, data_dir, nothing_is_small
 ):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 10)
     add_payments(data_dir, [*ODD_PAYMENTS, *[payment(n, category=f"c{n}") for n in range(5, 300)]])
     result = features.customer_features(spark, data_dir)
     assert_matches_sql(result, features_sql.INDEXED_FEATURES, data_dir)
 
 
+@pytest.mark.parametrize("categories", [5, 5000])
+def test_stored_tables_hold_every_indicator_in_one_form(spark, data_dir, output_dir, categories):
+    rows = [
+        payment(n, float(n), category=f"c{n:04}", channel=["app", "web"][n % 2])
+        for n in range(categories)
+    ]
+    add_payments(data_dir, rows)
+    features.customer_features(spark, data_dir, output_dir)
+    lifecycle.training_table(spark, data_dir, output_dir)
+
+    outputs = Outputs(spark, output_dir)
+    names = dict(outputs.table("vocabulary").read().select("slot", "feature").collect())
+    expected = {
+        row["amount"]: [f"Cat_{row['product_category']}", f"Channel_{row['channel_id']}"]
+        for row in rows
+    }
+    for name in ("customer_features", "training_table"):
+        stored = outputs.table(name).read()
+        vectors = dict(stored.select("amount_sum", "indicators").collect())
+        assert {n: [names[at] for at in each.indices] for n, each in vectors.items()} == expected
+        forms = {(type(each), each.size, *each.values) for each in vectors.values()}
+        assert forms == {(SparseVector, categories + 2, 1, 1)}
+    assert stored.columns == [*STATISTICS, "is_high_risk", "indicators"]
+    assert dict(steps.one_hot(spark, data_dir).select("slot", "feature").collect()) == names
+
+
+def test_one_hot_lists_the_two_set_indicators_and_ties_go_to_the_smaller(spark, data_dir):
+    tied = [payment(1, category="b", channel="web"), payment(1, category="B", channel="web")]
+    add_payments(data_dir, [*tied, payment(2, category=None, channel="app")])
+    assert sorted(steps.one_hot(spark, data_dir).collect()) == [
+        (1, "Cat_B", 0),
+        (1, "Channel_web", 3),
+        (2, "Cat_Unknown", 1),
+        (2, "Channel_app", 2),
+    ]
+
+
 def test_inputs_follow_the_models_own_order_and_vocabulary(spark, data_dir):
     add_payments(data_dir, ODD_PAYMENTS)
     names = ["Channel_", "Cat_a", "Amount_max", "Cat_Unknown", "Cat_A", "Channel_A"]
@@ -105,6 +148,29 @@ def test_increments_survive_a_stop_and_a_month_that_arrives_in_parts(spark, data
     assert len(Outputs(spark, output_dir).table("feature_store").tags) == 5
 
 
+def test_a_later_file_counts_whatever_its_load_times(spark, data_dir, output_dir):
+    old, last_load = payment(1, 10.0, "2024-01-05", transaction_id=1), "2024-03-01"
+    add_payments(data_dir, [old, payment(2, time=last_load)])
+    with stopping_before_commit(2):
+        features.incremental_customer_features(spark, data_dir, output_dir)
+    add_payments(data_dir, [old, payment(3, time=last_load), payment(2, time="2024-02-01")], 10)
+    for _ in range(2):
+        result = features.incremental_customer_features(spark, data_dir, output_dir)
+        assert_matches_sql(result, features_sql.FEATURES_WITH_LOADS, data_dir)
+        add_payments(data_dir, [payment(None)], 20)
+    summary = result.select("customer_id", "frequency", "amount_sum", "increments")
+    assert sorted(summary.collect()) == [(1, 2, 20, 1), (2, 2, 2, 2), (3, 1, 1, 1)]
+
+
+def test_a_file_that_changes_after_it_was_applied_fails_the_job(spark, data_dir, output_dir):
+    add_payments(data_dir, [payment(1)])
+    features.incremental_customer_features(spark, data_dir, output_dir)
+    (applied,) = Path(data_dir, "payments.parquet").iterdir()
+    pq.write_table(sample_table("payments"), applied)
+    with pytest.raises(ValueError, match="has changed since it was applied"):
+        features.incremental_customer_features(spark, data_dir, output_dir)
+
+
 def test_features_at_opening_on_long_timelines_with_many_ties(spark, data_dir):
     draw = random.Random(2)
     rows = list(random_payments(2000, seed=3))

@@ -113,6 +113,11 @@ def test_merging_piece_by_piece_in_any_order_equals_merging_at_once(spark, data_
 
     add_payments(data_dir, [payment(1, time="2024-12-01", transaction_id=n) for n in (3, 5)])
     assert merge_and_compare() == first | {3: ("replaced", 30), 4: ("inserted", 41), 5: ("kept", 1)}
+
+    # A second file of the last load, with a repeat of an old row.
+    repeat = payment(1, transaction_id=1, batch_id=9)
+    add_payments(data_dir, [repeat, payment(3, time="2024-12-01", transaction_id=6)])
+    assert merge_and_compare()[6] == ("kept", 1)
     version = stored().version
     merge_and_compare()
     assert stored().version == version

@@ -8,7 +8,7 @@ from riskloom.sources import csv_files, stored_table
 from riskloom.sources.schemas import SchemaError
 from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import materialize, shared_folder
+from riskloom.sources.workspace import materialize, shared_folder, small_copy
 from tests.support import add_payments, at, payment, stopping_before_commit
 
 HEADER = "CustomerId,Amount,TransactionStartTime,ProductCategory,ChannelId"
@@ -43,7 +43,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(stored_table, "UPSERTS_BETWEEN_COMPACTIONS", 3)
+    monkeypatch.setattr(stored_table, "WRITES_PER_MERGE", 4)
     table = StoredTable(spark, output_dir)
     table.replace(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")))
     table.upsert(pairs(spark, (1, "e"), (3, "f")), ["key"], tag="first: 1/2")
@@ -57,6 +57,39 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, output_dir,
     assert len(table.obsolete_folders()) == 4
 
 
+def test_small_upserts_merge_without_rewriting_a_large_table(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(stored_table, "WRITES_PER_MERGE", 3)
+    table = StoredTable(spark, output_dir)
+    table.replace(spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for value in "abcde":
+        table.upsert(pairs(spark, (1, value), (ord(value), value)), ["key"])
+    obsolete = [int(folder.rpartition("=")[2]) for folder in table.obsolete_folders()]
+    assert obsolete == [2, 3, 4, 5, 6, 7]
+    rows = dict(stored(spark, output_dir))
+    assert (len(rows), rows[1], rows[97], rows[101]) == (5000, "e", "a", "e")
+    some = table.read(matching=pairs(spark, (1, ""), (98, ""), (-1, "")).select("key"))
+    assert sorted(some.collect()) == [(1, "e"), (98, "b")]
+
+
+def test_merged_appends_keep_their_versions_partitions_and_notes(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(stored_table, "WRITES_PER_MERGE", 3)
+    table = StoredTable(spark, output_dir)
+    for number, value in enumerate("abcd"):
+        table.append(pairs(spark, (number % 2, value)), partition_by=["key"], source=value)
+    table = StoredTable(spark, output_dir)
+    assert len(table.obsolete_folders()) == 3 and table.noted("source") == list("abcd")
+    assert sorted(table.appended_after(2).collect()) == [(0, "c"), (1, "d")]
+    assert sorted(table.read_partitions([1, 7]).collect()) == [(1, "b"), (1, "d")]
+    assert table.read_partitions([7]).collect() == []
+
+
+def test_rows_are_weighed_before_they_are_fetched(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.workspace.SMALL_BYTES", 1000)
+    assert small_copy(pairs(spark, (1, "x" * 2000))) is None
+    assert small_copy(pairs(spark, (1, "x"), (None, None))).collect() == [(1, "x"), (None, None)]
+    assert small_copy(pairs(spark)).collect() == []
+
+
 def test_an_unfinished_write_is_never_read(spark, output_dir):
     StoredTable(spark, output_dir).append(pairs(spark, (1, "a")))
     with stopping_before_commit(1):
