@@ -11,7 +11,7 @@ from riskloom.operators.features import with_customer
 from riskloom.sources.stored_table import Outputs, StoredTable
 from riskloom.sources.tables import stream_table
 from riskloom.sources.workspace import materialize
-from riskloom.streaming.sinks import batch_writer, discard, drain
+from riskloom.streaming.sinks import batch_writer, drain
 
 SILENT_DAYS = 30
 
@@ -37,64 +37,66 @@ def alert_writer(payments: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Keep a table of alerts whose ``status`` is ``open``, ``closed`` or ``withdrawn``.
 
     No silence fits inside a fixed period of its own length. So the first and last payment of each
-    period are all the state that it takes, however many payments a customer makes.
+    period are all the state that it takes, however many payments a customer makes. A batch
+    revises only the customers that it affects, and its commit notes the latest time seen.
     """
     time = F.col("transaction_start_time")
-    period = F.floor(F.unix_date(time.cast("date")) / SILENT_DAYS).alias("period")
     spans = (
         payments.where(time.isNotNull())
-        .groupBy("customer_id", period)
+        .groupBy("customer_id", _period(time).alias("period"))
         .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"))
     )
     activity = outputs.table(ACTIVITY)
 
     def revise(alerts: StoredTable, changed_spans: DataFrame, tag: str) -> None:
-        if tag in activity.tags:
-            discard(changed_spans)
-        else:
-            marked = changed_spans.withColumn("batch", F.lit(tag))
-            activity.upsert(marked, ["customer_id", "period"], tag)
-        known = activity.read()
-        revised = _silences(known)
+        changed, before = materialize(changed_spans), _clock(alerts)
+        latest = changed.agg(F.greatest(F.max("last_time"), before).cast("string")).first()[0]
+        now = F.lit(latest).cast("timestamp_ntz")
+        if tag not in activity.tags:
+            activity.upsert(changed.sortWithinPartitions("period"), ["customer_id", "period"], tag)
         if alerts.exists:
-            affected = materialize(_affected_customers(known, tag))
-            revised = _changes(
-                stored=alerts.read().join(affected, "customer_id", "left_semi"),
-                due=revised.join(affected, "customer_id", "left_semi"),
-            )
-        alerts.upsert(revised, _ALERT_KEY, tag)
+            touched = changed.unionByName(_falling_due(activity.read(), before, now))
+            affected = materialize(touched.select("customer_id").distinct())
+            revised = _changes(alerts.read(affected), due=_silences(activity.read(affected), now))
+        else:
+            revised = _silences(changed, now)
+        alerts.upsert(revised, _ALERT_KEY, tag, clock=latest)
 
     return batch_writer(spans, outputs, ALERTS, revise)
 
 
 def standing_alerts(outputs: Outputs) -> DataFrame:
     """The alerts that aren't withdrawn. An open one has lasted until the latest payment seen."""
-    alerts = outputs.table(ALERTS).read().where(F.col("status") != "withdrawn")
-    until = F.coalesce("resumed_at", _now(outputs.table(ACTIVITY).read()))
+    table = outputs.table(ALERTS)
+    alerts = table.read().where(F.col("status") != "withdrawn")
+    until = F.coalesce("resumed_at", _clock(table))
     silent_days = whole_days(F.col("silent_from"), F.col("until")).alias("silent_days")
     return alerts.withColumn("until", until).select(*_ALERT_KEY, "resumed_at", silent_days)
 
 
-def _now(spans: DataFrame) -> Column:
-    return spans.agg(F.max("last_time")).scalar()
+def _clock(alerts: StoredTable) -> Column:
+    return F.lit(alerts.last_note.get("clock")).cast("timestamp_ntz")
+
+
+def _period(time: Column) -> Column:
+    return F.floor(F.unix_date(time.cast("date")) / SILENT_DAYS)
 
 
-def _affected_customers(spans: DataFrame, tag: str) -> DataFrame:
-    """Those with a payment in the batch, and those whose silence it may have brought to term."""
-    is_changed = F.col("batch") == tag
-    due_at = F.col("last_time") + hours(24 * SILENT_DAYS)
-    fell_due = (due_at > _now(spans.where(~is_changed))) & (due_at <= _now(spans))
-    return spans.where(is_changed | fell_due).select("customer_id").distinct()
+def _falling_due(spans: DataFrame, before: Column, now: Column) -> DataFrame:
+    """The spans after which a silence would have come to term between two moments."""
+    first, last = (moment - hours(24 * SILENT_DAYS) for moment in (before, now))
+    in_periods = spans.where(F.col("period").between(_period(first), _period(last)))
+    return in_periods.where((F.col("last_time") > first) & (F.col("last_time") <= last))
 
 
-def _silences(spans: DataFrame) -> DataFrame:
+def _silences(spans: DataFrame, now: Column) -> DataFrame:
     in_time_order = Window.partitionBy("customer_id").orderBy("period")
     gaps = with_customer(spans).select(
         "customer_id",
         F.col("last_time").alias("silent_from"),
         F.lead("first_time").over(in_time_order).alias("resumed_at"),
     )
-    length = F.coalesce("resumed_at", _now(spans)) - F.col("silent_from")
+    length = F.coalesce("resumed_at", now) - F.col("silent_from")
     status = F.when(F.col("resumed_at").isNull(), "open").otherwise("closed")
     return gaps.where(length >= hours(24 * SILENT_DAYS)).withColumn("status", status)
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.functions.times import hours, month_start
+from riskloom.functions.times import hours
 from riskloom.models.inference import with_score
 from riskloom.models.model import RiskModel
 from riskloom.models.registry import load_served
-from riskloom.operators.lookups import salted_join
+from riskloom.operators.lookups import look_up
 from riskloom.operators.requests import accepted, parse_requests
 from riskloom.sources.stored_table import Outputs, StoredTable
 from riskloom.sources.tables import stream_table
+from riskloom.sources.workspace import materialize
 from riskloom.streaming.sinks import batch_writer, drain
 
 # A loan belongs to its request only if it opened within a week of it.
@@ -46,8 +48,8 @@ def match_writer(
     """Append each match in the batch that brings its second half.
 
     Either side may be late without limit, so a stream-stream join would hold every row in
-    executor state for ever. Both sides are logged in a table instead, and a batch looks for its
-    partners only in the months that lie within a week of its own events.
+    executor state for ever. Both sides are logged in a table instead, by day. New loans look for
+    their requests in the week before them, and new requests for their loans in the week after.
     """
     scored = with_score(accepted(parse_requests(requests, model.feature_names)), model).select(
         "request_id", F.col("received_at").alias("at"), "risk_probability", "credit_score"
@@ -58,40 +60,46 @@ def match_writer(
     log = outputs.table(ARRIVALS)
 
     def match(table: StoredTable, batch: DataFrame, tag: str) -> None:
+        marks = {"batch": F.lit(tag), "day": F.col("at").cast("date")}
+        new = materialize(batch.distinct().withColumns(marks))
+        earlier = new.limit(0)
+        if log.exists:
+            # A replayed batch may find itself in the log.
+            earlier = log.read_partitions(_days_within_reach(new)).where(F.col("batch") != tag)
+            first_copies = _requests(new).join(_requests(earlier), "request_id", "left_anti")
+            new = materialize(first_copies.unionByName(_loans(new)))
         if tag not in log.tags:
-            marks = {"batch": F.lit(tag), "month": month_start(F.col("at"))}
-            log.append(batch.distinct().withColumns(marks), tag, partition_by=["month"])
-        months = _months_within_reach(log.appended_after(log.version - 1))
-        table.append(_completed_by(tag, log.read().where(F.col("month").isin(months))), tag)
+            log.append(new.hint("rebalance", "day"), tag, partition_by=["day"])
+        of_new_loans = _matches(_loans(new), _requests(earlier.unionByName(new)))
+        table.append(of_new_loans.union(_matches(_loans(earlier), _requests(new))), tag)
 
     both = scored.unionByName(requested, allowMissingColumns=True)
     return batch_writer(both, outputs, SCORED_LOANS, match)
 
 
-def _months_within_reach(arrivals: DataFrame) -> list[dt.date]:
-    ends = [month_start(F.col("at") + hours(side * MATCH_WITHIN_HOURS)) for side in (-1, 1)]
-    return [month for (month,) in arrivals.select(F.explode(F.array(*ends))).distinct().collect()]
+def _requests(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where(F.col("loan_id").isNull())
 
 
-def _completed_by(tag: str, arrivals: DataFrame) -> DataFrame:
-    """The matches whose loan, or whose request's first copy, came in the given batch."""
-    is_new = F.col("batch") == tag
-    requests = (
-        arrivals.where(F.col("loan_id").isNull())
-        .groupBy("request_id")
-        .agg(
-            F.min("at").alias("received_at"),
-            F.max("risk_probability").alias("risk_probability"),
-            F.min("credit_score").alias("credit_score"),
-            F.bool_and(is_new).alias("is_new_request"),
-        )
+def _loans(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where(F.col("loan_id").isNotNull())
+
+
+def _days_within_reach(arrivals: DataFrame) -> set[dt.date]:
+    directions = arrivals.selectExpr("day", "if(loan_id IS NULL, 1, -1)").distinct().collect()
+    reach = range(math.ceil(MATCH_WITHIN_HOURS / 24) + 1)
+    return {day + dt.timedelta(days=sign * step) for day, sign in directions for step in reach}
+
+
+def _matches(loans: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each loan with its request, which is there once at most, if it opened in time."""
+    answers = requests.join(loans, "request_id", "left_semi").selectExpr(
+        "request_id", "at AS received_at", "risk_probability", "credit_score"
     )
-    loans = arrivals.where(F.col("loan_id").isNotNull()).drop("risk_probability", "credit_score")
     wait = F.col("at") - F.col("received_at")
     return (
-        salted_join(loans, requests, "request_id", ["loan_id"])
+        look_up(loans.drop("risk_probability", "credit_score"), answers, "request_id", ["loan_id"])
         .where(wait.between(hours(0), hours(MATCH_WITHIN_HOURS)))
-        .where(is_new | F.col("is_new_request"))
         .select(
             "loan_id",
             "request_id",

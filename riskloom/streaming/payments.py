@@ -81,7 +81,7 @@ def landing_writer(payments: DataFrame, outputs: Outputs) -> DataStreamWriter:
         new = batch.distinct()
         if table.exists:
             months = [month for (month,) in batch.select("load_month").distinct().collect()]
-            landed = table.read().where(F.col("load_month").isin(months)).select("transaction_id")
+            landed = table.read_partitions(months).select("transaction_id")
             new = new.join(landed, "transaction_id", "left_anti")
         table.append(new, tag, partition_by=["load_month"])
 

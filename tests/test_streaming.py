@@ -85,7 +85,7 @@ def test_a_stored_but_unacknowledged_batch_counts_once(spark, data_dir, output_d
 
 
 def test_a_writer_keeps_running_and_compacts_its_table(spark, data_dir, output_dir, monkeypatch):
-    monkeypatch.setattr("riskloom.sources.stored_table.UPSERTS_BETWEEN_COMPACTIONS", 1)
+    monkeypatch.setattr("riskloom.sources.stored_table.WRITES_PER_MERGE", 2)
     outputs = Outputs(spark, output_dir)
     add_payments(data_dir, [payment(1), payment(None)])
     query = payments.rfm_writer(stream_table(spark, data_dir, "payments"), outputs).start()
