@@ -101,9 +101,21 @@ def _with_members(requests: DataFrame) -> DataFrame:
     items = F.from_json(sealed, _SEALED_BODY, _STRICT_JSON)
     is_one_value = F.expr("size(_items) = 2 AND get(_items, 1).seal = xxhash64(body)")
 
-    # Given "features" twice, the parser would keep an earlier object over a later non-object.
-    is_named_once = F.expr("""substring_index(body, '"features"', 2) = body""")
-    last_is_object = F.from_json("body", "features string", _STRICT_JSON).features.startswith("{")
-
-    members = F.when(is_one_value & (is_named_once | last_is_object), F.expr("_items[0].features"))
+    members = F.when(is_one_value & _has_sound_features(), F.expr("_items[0].features"))
     return computed_once(requests.withColumn("_items", items), _members=members).drop("_items")
+
+
+def _has_sound_features() -> Column:
+    """A second, stricter look at the few bodies that the first parse may take too lightly.
+
+    Given "features" twice, perhaps once in escapes, it keeps an earlier object over a later value
+    of another type. It also knows spellings of infinity that JSON lacks. With an underscore put
+    into those, and before the brace that opens any text, only a real object still begins with one.
+    """
+    body = F.col("body")
+    is_named_once = F.substring_index(body, '"features"', 2) == body
+    is_plain = is_named_once & ~(body.contains("\\u") | body.contains("+I") | body.contains("INF"))
+    unmistakable = F.regexp_replace(body, r'"(?=\{|\\u007[bB])|\+(?=I)|I(?=NF)', "$0_")
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": "damage"}
+    parsed = F.from_json(unmistakable, "features string, damage string", options)
+    return is_plain | (parsed.features.startswith("{") & parsed.damage.isNull())

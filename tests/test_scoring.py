@@ -39,6 +39,11 @@ VERDICTS = {
     '[{"features": {"a": 1, "é": 2}}]': "malformed_record",
     '{"features": "{\\"a\\": 1, \\"é\\": 2}"}': "malformed_record",
     '{"features": {"a": 1, "é": 2}, "features": 1}': "malformed_record",
+    '{"features": {"a": 1, "é": 2}, "features": "{x"}': "malformed_record",
+    '{"features": {"a": 1, "é": 2}, "features": "\\u007b}"}': "malformed_record",
+    '{"features": {"a": 1, "é": 2}, "\\u0066eatures": 3}': "malformed_record",
+    '{"features": {"a": 1, "é": 2}, "features": null}': "malformed_record",
+    '{"features": "{", "\\u0066eatures": {"a": 1, "é": 2}}': [1.0, 2.0],
     '{"Features": {"a": 1, "é": 2}}': "malformed_record",
     '{"features": {}}': "missing_feature",
     '{"features": {"A": 1, "é": "x"}}': "missing_feature",
@@ -121,6 +126,24 @@ def test_each_family_follows_its_rule_and_the_newest_is_served(spark, data_dir,
     assert sorted(from_saved_model.collect()) == expected
 
 
+def test_models_too_large_together_are_applied_in_groups(spark, data_dir, monkeypatch):
+    add_payments(data_dir, [payment(1, 5.0), payment(2, 9.0)])
+    for number in (1, 2, 3):
+        trees = [split("Amount_sum", 6.0, number / 10, 0.9)]
+        add_model(data_dir, "random_forest", {"Amount_sum": 0.0}, trees=trees, model_id=number)
+    for module in ("model", "registry"):
+        monkeypatch.setattr(f"riskloom.models.{module}.MAX_NODES", 4)
+    predictions = scoring.predict_all_models(spark, data_dir)
+    assert_matches_sql(predictions, scoring_sql.ALL_PREDICTIONS, data_dir)
+    moves = scoring.champion_challenger(spark, data_dir)
+    assert_matches_sql(moves, scoring_sql.BAND_MOVES, data_dir)
+
+    monkeypatch.setattr("riskloom.models.model.MAX_NODES", 2)
+    monkeypatch.delattr("riskloom.models.registry._with_trees")
+    with pytest.raises(ValueError, match="3 nodes exceeds"):
+        load_newest(spark, data_dir)
+
+
 def test_a_lone_model_has_no_challenger(spark, data_dir):
     add_payments(data_dir, [payment(1)])
     add_linear_model(data_dir)
