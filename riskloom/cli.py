@@ -7,22 +7,30 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from riskloom import plans, streaming
 from riskloom.session import build_session
+from riskloom.sources.workspace import scratch_path
 
 _JOB_ARGUMENTS = ["spark", "data_dir"]
 
 
 def find_jobs() -> dict[str, Callable]:
-    """The public functions of ``plans`` and ``streaming`` that take a session and a data folder."""
+    """The jobs of ``plans`` and ``streaming``."""
     modules = [
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
         if module.name != "inputs"
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of the modules that take a session and a data folder."""
     return {
         name: function
         for module in modules
@@ -33,11 +41,11 @@ def find_jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A command per job, with an option for each of the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -54,11 +62,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run one job in the session that ``spark-submit`` describes, or in a local one."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
-    result = job(build_session(), **options)
+    spark = build_session()
+    if "output_dir" in options and not options["output_dir"]:
+        options["output_dir"] = scratch_path(spark)
+        print(f"Tables and models are stored in {options['output_dir']}", file=sys.stderr)
+    result = job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -15,7 +15,7 @@ from riskloom.functions.times import month_start, months_apart
 from riskloom.models.model import RiskModel
 from riskloom.operators.metrics import CONFUSION, confusion_cells, evaluate, with_rates
 from riskloom.operators.ordering import totals_by_value
-from riskloom.operators.requests import distinct_scores, without_copies
+from riskloom.operators.requests import distinct_scores
 from riskloom.operators.selection import is_greatest
 from riskloom.sources.workspace import materialize
 
@@ -35,11 +35,9 @@ def count_outcomes(loans: DataFrame, key: str) -> DataFrame:
 
 
 def scored_outcomes(loans: DataFrame, requests: DataFrame, model: RiskModel) -> DataFrame:
-    """``count_outcomes`` per accepted request, with its score. Other requests are never parsed."""
-    outcomes = count_outcomes(loans, "request_id")
-    behind_loans = without_copies(requests).join(outcomes, "request_id", "left_semi")
-    scores = distinct_scores(behind_loans, model)
-    return outcomes.join(scores.drop("customer_id", "received_at"), "request_id")
+    """``count_outcomes`` per accepted request, with its score. No body is shuffled."""
+    scores = distinct_scores(requests, model).drop("customer_id", "received_at")
+    return count_outcomes(loans, "request_id").join(scores, "request_id")
 
 
 def proxy_against_defaults(loans: DataFrame, flags: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def _mode_of(rows: str, key: str, column: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, {column}) = 1"""
 
 
-def _features_of(rows: str, key: str) -> str:
+def features_of(rows: str, key: str) -> str:
+    """The statistics and modes per key of a relation of payments."""
     return f"""
     SELECT {key}, {FILLED_STATISTICS},
            coalesce(product_category, 'Unknown') AS modal_category,
@@ -39,7 +40,7 @@ def _features_of(rows: str, key: str) -> str:
     LEFT JOIN ({_mode_of(rows, key, "channel_id")}) USING ({key})"""
 
 
-FEATURES = _features_of("payments", "customer_id")
+FEATURES = features_of("payments", "customer_id")
 
 INDEXED_FEATURES = f"""
 SELECT *, CAST(dense_rank() OVER (ORDER BY modal_category) - 1 AS INT) AS category_index,
@@ -67,14 +68,14 @@ def input_names_of(models: str) -> str:
     FROM {models}"""
 
 
-def customer_inputs_of(models: str) -> str:
-    """One row per model, customer and input."""
+def customer_inputs_of(models: str, features: str = FEATURES, key: str = "customer_id") -> str:
+    """One row per model, row of features and input."""
     statistics = " ".join(f"WHEN '{name}' THEN {s}" for name, s in STATISTIC_INPUTS.items())
     return f"""
-    SELECT model_id, customer_id, feature_index, feature,
+    SELECT model_id, {key}, feature_index, feature,
            CASE feature {statistics} WHEN 'Cat_' || modal_category THEN 1
                 WHEN 'Channel_' || modal_channel THEN 1 ELSE 0 END AS feature_value
-    FROM ({FEATURES}), ({input_names_of(models)})"""
+    FROM ({features}), ({input_names_of(models)})"""
 
 
 FEATURE_MATRIX = f"SELECT * EXCLUDE (model_id) FROM ({customer_inputs_of(NEWEST_MODEL)})"
@@ -101,5 +102,5 @@ counted AS (
            {days_between("max(transaction_start_time)", "opened_at")} AS recency
     FROM known GROUP BY loan_id, customer_id, opened_at)
 SELECT loan_id, customer_id, f.* EXCLUDE (loan_id), frequency, recency
-FROM ({_features_of("known", "loan_id")}) f JOIN counted USING (loan_id)
+FROM ({features_of("known", "loan_id")}) f JOIN counted USING (loan_id)
 """

@@ -11,10 +11,12 @@ from riskloom.functions.scores import credit_score
 from riskloom.functions.times import Moment
 from riskloom.models.calibration import Calibration
 from riskloom.models.inference import score_features
-from riskloom.models.registry import load_served, newest_feature_names
+from riskloom.models.registry import load_served, served_feature_names
 from riskloom.models.walk_forward import predict_month_by_month
 from riskloom.operators import backtests, drift
+from riskloom.operators.audit import audit_requests
 from riskloom.operators.features import customer_profiles
+from riskloom.operators.loan_book import open_book_by_band
 from riskloom.operators.metrics import evaluate
 from riskloom.operators.point_in_time import features_at_opening
 from riskloom.operators.requests import distinct_inputs, distinct_scores
@@ -89,13 +91,29 @@ def score_stability(spark: SparkSession, data_dir: str, model_dir: str | None =
     return drift.monthly_score_stability(distinct_scores(read_requests(spark, data_dir), model))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Find, month by month, the inputs on which requests differ from the customer base."""
-    names = newest_feature_names(spark, data_dir)
+    names = served_feature_names(spark, data_dir, model_dir)
     accepted = distinct_inputs(read_requests(spark, data_dir), names)
     return drift.monthly_feature_drift(materialize(read_features(spark, data_dir)), accepted, names)
 
 
+def request_feature_audit(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Rebuild each request's features from the payments known then, and compare the scores."""
+    payments = read_table(spark, data_dir, "payments", [*FEATURE_INPUTS, "loaded_at"])
+    model = load_served(spark, data_dir, model_dir)
+    return audit_requests(read_requests(spark, data_dir), payments, model)
+
+
+def loan_book_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Report the open loans at each month's end by score band, with their expected defaults."""
+    model = load_served(spark, data_dir, model_dir)
+    scores = distinct_scores(read_requests(spark, data_dir), model)
+    return open_book_by_band(_loans(spark, data_dir), scores)
+
+
 def recalibrate_probabilities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the monitoring jobs that fit nothing, stated in DuckDB SQL."""
 
+from riskloom.plans import features_sql, scoring_sql
 from riskloom.plans.evaluation_sql import placements_of
 from riskloom.plans.features_sql import FEATURE_MATRIX, FEATURES, FEATURES_AT_OPENING
 from riskloom.plans.scorecards_sql import BIN_NUMBER, edges_of
@@ -127,3 +128,51 @@ SELECT *, min_recency = (
     WHERE coalesce(separation >= (SELECT max(separation) FROM rules) - 1e-12, true)) AS is_best
 FROM rules
 """
+
+OPEN_BOOK = f"""
+WITH reports AS (
+    SELECT CAST(unnest(generate_series(date_trunc('month', min(opened_at)) + INTERVAL 1 MONTH,
+                                       date_trunc('month', max(opened_at)) + INTERVAL 1 MONTH,
+                                       INTERVAL 1 MONTH)) AS DATE) AS report_date
+    FROM loan_outcomes),
+scored AS (
+    SELECT report_date, l.customer_id, if(isfinite(principal), principal, 0) AS lent,
+           risk_probability, credit_score
+    FROM reports JOIN loan_outcomes l
+        ON opened_at < report_date AND coalesce(closed_at >= report_date, defaulted IS NULL)
+    LEFT JOIN ({DISTINCT_SCORES}) s ON s.customer_id = l.customer_id AND received_at < report_date
+    QUALIFY row_number() OVER (PARTITION BY report_date, loan_id
+                               ORDER BY received_at DESC, s.request_id DESC) = 1)
+SELECT report_date, if(credit_score IS NULL, -1, {band_of("credit_score")}) AS score_band,
+       count(*) AS loans, count(DISTINCT customer_id) AS borrowers, sum(lent) AS exposure,
+       sum(risk_probability) AS expected_defaults,
+       sum(risk_probability * lent) AS expected_default_principal
+FROM scored GROUP BY ALL
+"""
+
+_KNOWN_TO_REQUESTS = """(
+    SELECT request_id, p.*
+    FROM (SELECT DISTINCT request_id, customer_id, received_at FROM score_requests) r
+    LEFT JOIN payments p ON p.customer_id = r.customer_id
+        AND transaction_start_time < received_at AND loaded_at <= received_at)"""
+_REBUILT_INPUTS = features_sql.customer_inputs_of(
+    features_sql.NEWEST_MODEL,
+    features_sql.features_of(_KNOWN_TO_REQUESTS, "request_id"),
+    "request_id",
+)
+
+AUDITED_REQUESTS = f"""
+SELECT request_id, customer_id, known_payments, differing_features,
+       sent.risk_probability AS sent_probability, credit_score AS sent_score,
+       rebuilt.risk_probability AS rebuilt_probability,
+       {scoring_sql.score_of("rebuilt.risk_probability")} AS rebuilt_score
+FROM ({DISTINCT_SCORES}) sent
+JOIN ({scoring_sql.probabilities_of(_REBUILT_INPUTS, "request_id")}) rebuilt USING (request_id)
+JOIN (SELECT request_id, count(transaction_id) AS known_payments
+      FROM {_KNOWN_TO_REQUESTS} GROUP BY request_id) USING (request_id)
+JOIN (SELECT request_id,
+             CAST(count_if(abs(a.feature_value - b.feature_value) > 1e-4) AS INT) differing_features
+      FROM ({REQUEST_INPUTS}) a JOIN ({_REBUILT_INPUTS}) b USING (request_id, feature)
+      GROUP BY request_id) USING (request_id)
+WHERE customer_id IS NOT NULL
+"""

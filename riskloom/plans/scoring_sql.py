@@ -15,7 +15,7 @@ def band_of(score: str) -> str:
     return f"least({score} // 50 * 50, 800)"
 
 
-def _probabilities_of(inputs: str, key: str) -> str:
+def probabilities_of(inputs: str, key: str) -> str:
     """Apply the models to rows of ``model_id, key, feature_index, feature, feature_value``."""
     return f"""
     WITH RECURSIVE inputs AS MATERIALIZED ({inputs}),
@@ -84,7 +84,7 @@ WHERE reason IS NOT NULL
 
 DISTINCT_SCORES = f"""
 SELECT *, {score_of("risk_probability")} AS credit_score
-FROM ({_probabilities_of(_ACCEPTED_MEMBERS, "request_id")})
+FROM ({probabilities_of(_ACCEPTED_MEMBERS, "request_id")})
 JOIN (SELECT DISTINCT request_id, customer_id, received_at FROM score_requests) USING (request_id)
 """
 
@@ -107,7 +107,7 @@ def predictions_of(models: str) -> str:
     """Probability and class per model and customer."""
     return f"""
     SELECT *, CAST(risk_probability > 0.5 AS INT) AS prediction
-    FROM ({_probabilities_of(customer_inputs_of(models), "customer_id")})"""
+    FROM ({probabilities_of(customer_inputs_of(models), "customer_id")})"""
 
 
 ALL_PREDICTIONS = predictions_of("model_versions")

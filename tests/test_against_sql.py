@@ -67,6 +67,8 @@ STATED_RESULTS = {
     monitoring.default_vintages: monitoring_sql.VINTAGE_CURVES,
     monitoring.score_stability: monitoring_sql.SCORE_STABILITY,
     monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
+    monitoring.request_feature_audit: monitoring_sql.AUDITED_REQUESTS,
+    monitoring.loan_book_risk: monitoring_sql.OPEN_BOOK,
     monitoring.recalibrate_proxy: monitoring_sql.RECENCY_RULES,
     exploration.feature_correlations: exploration_sql.CORRELATIONS,
     requests.score_stream: results_sql.ANSWERS,

@@ -15,6 +15,12 @@ def test_a_job_runs_with_its_own_options(spark, output_dir):
     assert_same_rows(pq.read_table(output_dir), expected)
 
 
+def test_a_job_says_where_it_stores_its_tables(spark, capsys):
+    cli.main(["high_risk_flag", sample_dir("sf0.001")])
+    folder = capsys.readouterr().err.split("stored in ")[1].split()[0]
+    assert list(Path(folder).glob("*/_commits"))
+
+
 def test_options_may_be_json():
     arguments = ["grid_search", "data", "--family", "random_forest", "--grid", '{"max_depth": [3]}']
     options = cli.build_parser().parse_args(arguments)

@@ -9,7 +9,7 @@ from riskloom.operators.latest_scores import summarize_requests
 from riskloom.operators.requests import accepted, answer_requests
 from riskloom.plans import evaluation, features, monitoring, scoring, segmentation, training
 from riskloom.sources.tables import read_table
-from tests.support import sample_dir
+from tests.support import MODEL_TABLES, add_file, copy_samples, sample_dir, sample_table
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,7 @@ def plan_of(rows):
         evaluation.approx_roc_auc,
         scoring.champion_challenger,
         monitoring.score_backtest,
+        monitoring.request_feature_audit,
     ],
     ids=lambda job: job.__name__,
 )
@@ -76,3 +77,44 @@ def test_a_busy_callers_requests_are_cut_to_two_before_the_shuffle(large_tables)
     shuffled = re.findall(r"Exchange.*\n(.*)", plan_of(summarize_requests(scored)))
     assert len(shuffled) == 2
     assert all(re.search("WindowGroupLimit.*Partial|partial_count", each) for each in shuffled)
+
+
+def shuffled_columns(rows):
+    pending, names = [rows._jdf.queryExecution().executedPlan()], set()
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            # A partial aggregate renames the columns that it carries.
+            is_aggregated = "Aggregate" in node.child().nodeName()
+            names.update((node.child().child() if is_aggregated else node).schema().fieldNames())
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+    return names
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitoring.score_backtest,
+        monitoring.monthly_model_performance,
+        scoring.latest_customer_scores,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_no_body_is_shuffled(large_tables, data_dir, output_dir, monkeypatch, job):
+    copy_samples(data_dir, "loan_outcomes", *MODEL_TABLES)
+    options = {"output_dir": output_dir} if job is scoring.latest_customer_scores else {}
+    frame, shuffled = type(large_tables.range(1)), set()
+    writer_of = frame.write.fget
+
+    def watched_writer(rows):
+        shuffled.update(shuffled_columns(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(watched_writer))
+    for _ in range(2):
+        for part in range(large_tables.sparkContext.defaultParallelism):
+            add_file(data_dir, "score_requests", sample_table("score_requests")[20 * part :][:20])
+        shuffled.update(shuffled_columns(job(large_tables, data_dir, **options)))
+    assert "request_id" in shuffled and not shuffled & {"body", "inputs"}
