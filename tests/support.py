@@ -16,7 +16,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.sources.folders import Folder
-from riskloom.sources.schemas import TABLES
 
 MODEL_TABLES = ("model_versions", "model_trees")
 
@@ -72,11 +71,10 @@ def add_payments(data_dir, rows, first_id=1):
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = f"{path}/*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
