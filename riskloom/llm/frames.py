@@ -52,6 +52,11 @@ def take_rows(docs: DataFrame, identity: Column, wanted: DataFrame) -> DataFrame
     )
 
 
+def hash_slice(hashes: Column, slices: int) -> Column:
+    """Which of at least so many equal ranges a 64-bit hash lies in, in the order of the hashes."""
+    return F.shiftright(hashes, 64 - slices.bit_length())
+
+
 def join_ranges(
     points: DataFrame, point: str, spans: DataFrame, start: str, length: str, cell: int
 ) -> DataFrame:

@@ -15,14 +15,16 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant, doubles
-from riskloom.llm.frames import join_ranges, row_identity, take_rows
+from riskloom.functions.numeric import or_zero
+from riskloom.llm.frames import hash_slice, join_ranges, row_identity, take_rows
 from riskloom.llm.staging import staged
 from riskloom.operators.lookups import look_up
 from riskloom.operators.ordering import SLICE, Slices, running_totals, slice_count
+from riskloom.sources.workspace import small_copy
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
@@ -94,22 +96,21 @@ def mix_sources(
             F.col("doc_id").cast("bigint"),
             _identity().alias("identity"),
             F.expr(_KEY_OF_SOURCE).alias("source_key"),
-            F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size"),
+            or_zero(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("size"),
         ).withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
     )
     totals = staged(sizes.groupBy("source_key").agg(F.sum("size").alias("source_size")))
-    by_name = Slices.of(totals, "source_key")
-    targets = _with_targets(_with_weights(totals, weights, by_name), budget_share, max_epochs)
+    targets = _with_targets(_with_weights(totals, weights), budget_share, max_epochs)
     in_blocks = targets.withColumn("quota", F.round("target").cast("bigint")).withColumn(
         "blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}")
     )
-    sources = staged(running_totals(by_name.number(in_blocks), [], ["source_key"], ["blocks"]))
+    sources = staged(_sum_along(in_blocks, ["source_key"], ["blocks"]))
 
     plans = sources.select("source_key", "source", "source_size", "target", "quota")
-    documents = look_up(sizes, plans, "source_key", ["row"])
-    shuffled = Slices.of(sizes, "draw", "row").number(documents.where("size > 0"))
-    streams = running_totals(shuffled, ["source_key"], ["draw", "row"], ["size"])
-    pieces = _cut_into_blocks(streams, block_words).join(_slots(sources), ["source_key", "block"])
+    shuffled = sizes.withColumn(SLICE, hash_slice(F.col("draw"), slice_count(docs.sparkSession)))
+    placed = running_totals(shuffled, ["source_key"], ["draw", "row"], ["size"])
+    documents = look_up(staged(placed), plans, "source_key", ["row"])
+    pieces = _cut_into_blocks(documents, block_words).join(_slots(sources), ["source_key", "block"])
     return Mix(
         sources.select("source", "weight", "source_size", "target"),
         documents.select("row", "doc_id", "identity", "source", "size", "source_size", "target"),
@@ -138,15 +139,28 @@ def _identity() -> Column:
     return row_identity("text", "source")
 
 
-def _with_weights(totals: DataFrame, weights: Mapping | Sequence, by_name: Slices) -> DataFrame:
+def _sum_along(sources: DataFrame, order: list[str], counts: list[str]) -> DataFrame:
+    """The ``running_totals`` of the sources: in one task if they prove few, else in slices."""
+    few = small_copy(sources)
+    if few is None:
+        return running_totals(Slices.of(sources, *order).number(sources), [], order, counts)
+    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    everyone = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return few.coalesce(1).select(
+        "*",
+        *[or_zero(F.sum(name).over(earlier)).alias(f"{name}_before") for name in counts],
+        *[F.sum(name).over(everyone).alias(f"{name}_total") for name in counts],
+    )
+
+
+def _with_weights(totals: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     named = totals.withColumn("source", F.expr(_SOURCE_OF_KEY))
     if isinstance(weights, Mapping):
         known = {name: float(weight) for name, weight in weights.items() if name is not None}
         weight = F.coalesce(constant(known, "map<string,double>")[F.col("source")], F.lit(0.0))
         of_null = F.when(F.col("source").isNull(), float(weights.get(None, 0)))
         return named.withColumn("weight", of_null.otherwise(weight))
-    sliced = by_name.number(named.withColumn("one", F.lit(1)))
-    ranked = running_totals(sliced, [], ["source_key"], ["one"])
+    ranked = _sum_along(named.withColumn("one", F.lit(1)), ["source_key"], ["one"])
     weight = F.get(doubles(weights), (F.col("one_before") % len(weights)).cast("int"))
     return staged(ranked.select(*named.columns, weight.alias("weight")))
 
@@ -160,9 +174,7 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
     capped = sources.withColumn("cap", max_epochs * F.col("source_size")).withColumn(
         "full_at", F.coalesce(F.try_divide("cap", "weight"), F.lit(math.inf))
     )
-    order = ["full_at", "source_key"]
-    sliced = Slices.of(capped, *order).number(capped)
-    filling = running_totals(sliced, [], order, ["source_size", "weight"])
+    filling = _sum_along(capped, ["full_at", "source_key"], ["source_size", "weight"])
     left = budget_share * F.col("source_size_total") - max_epochs * F.col("source_size_before")
     open_weight = F.greatest(F.col("weight_total") - F.col("weight_before"), "weight")
     level = filling.where("weight > 0").agg(F.max(left / open_weight)).first()[0] or 0.0
@@ -171,7 +183,7 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
 
 def _slots(sources: DataFrame) -> DataFrame:
     """Every ``slot`` with its ``source_key``, and its rank within the source as ``block``."""
-    slots, count = sources.agg(F.coalesce(F.sum("blocks"), F.lit(0)), F.count("*")).first()
+    slots, count = sources.agg(or_zero(F.sum("blocks")), F.count("*")).first()
     spark = sources.sparkSession
     point = f"bigint(cast(id AS decimal(19, 0)) * {golden_stride(slots)} % {max(slots, 1)})"
     points = spark.range(slots).selectExpr("id AS slot", f"{point} AS point", "1 AS one")
@@ -180,15 +192,15 @@ def _slots(sources: DataFrame) -> DataFrame:
     owned = join_ranges(points, "point", spans, "blocks_before", "blocks", cell)
     sliced = owned.withColumn(SLICE, F.expr(f"slot div {slots // slice_count(spark) + 1}"))
     ranked = running_totals(sliced, ["source_key"], ["slot"], ["one"])
-    return ranked.select("slot", "source_key", F.col("one_before").alias("block"))
+    return staged(ranked.select("slot", "source_key", F.col("one_before").alias("block")))
 
 
-def _cut_into_blocks(streams: DataFrame, width: int) -> DataFrame:
+def _cut_into_blocks(documents: DataFrame, width: int) -> DataFrame:
     """A document covers ``first`` to ``stop`` of its source's stream, once in each epoch."""
     epochs = "sequence(0, (quota - 1 - size_before) div source_size)"
     blocks = f"sequence(first div {width}, (stop - 1) div {width})"
     return (
-        streams.where("size_before < quota")
+        documents.where("size > 0 AND size_before < quota")
         .withColumn("epoch", F.explode(F.expr(epochs)))
         .withColumn("first", F.expr("epoch * source_size + size_before"))
         .withColumn("stop", F.expr("least(first + size, quota)"))

@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import Batches, ids_and_texts
+from riskloom.llm.frames import Batches, hash_slice, ids_and_texts
 from riskloom.llm.kernels.ngram_trie import END, FIRST_WORD, UNKNOWN
 from riskloom.llm.kernels.ragged import Ragged, gathered, offsets_of
 from riskloom.llm.kernels.words import caseless_words, chunks
 from riskloom.llm.staging import staged
-from riskloom.operators.ordering import SLICE, running_totals, slice_count
+from riskloom.operators.ordering import SLICE, running_totals
+from riskloom.session import shuffle_partitions
 from riskloom.sources.workspace import fitted_table
 
 _DOCUMENTS = "doc_ids array<bigint>, is_training array<boolean>, lengths array<bigint>"
@@ -56,8 +57,8 @@ def fit_vocabulary(blocks: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]
     firsts = zip((count for count, _ in classes), first_ids.tolist())
     starts = fitted_table(spark, firsts, "frequency bigint, first_id bigint")
 
-    slice_bits = max(slice_count(spark).bit_length() - 4, 1)
-    sliced = counts.withColumns({SLICE: F.shiftright("word", 64 - slice_bits), "one": F.lit(1)})
+    slice_of_word = hash_slice(F.col("word"), shuffle_partitions(spark))
+    sliced = counts.withColumns({SLICE: slice_of_word, "one": F.lit(1)})
     ranked = running_totals(sliced, ["frequency"], ["word"], ["one"])
     numbered = ranked.join(F.broadcast(starts), "frequency")
     return numbered.selectExpr("word", "first_id + one_before AS id"), classes
