@@ -71,17 +71,14 @@ def search_index(
     """
     asked = staged(_usable(queries).select("vec_id", "vector", "dimension").distinct())
     sizes = asked.groupBy("dimension").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
-    shards = index.select("dimension", "shard").distinct()
-    lists = shards.groupBy("dimension").agg(F.collect_list("shard").alias("shards"))
-    plan = staged(sizes.join(lists, "dimension"))
-
-    nodes = look_up(index, plan.drop("shards"), "dimension", ["shard", "node"])
+    nodes = look_up(index, sizes, "dimension", ["shard", "node"])
     nodes = nodes.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-    blocks = look_up(asked, plan, "dimension", ["vec_id"]).select(
-        F.explode("shards").alias("at_shard"),
-        F.pmod(F.xxhash64("vec_id", "vector"), "blocks").alias("in_block"),
-        F.col("vec_id").alias("query_id"),
-        F.col("vector").alias("query"),
+    blocks = (
+        look_up(asked, sizes, "dimension", ["vec_id"])
+        .groupBy("dimension", F.pmod(F.xxhash64("vec_id", "vector"), "blocks").alias("in_block"))
+        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+        .join(index.selectExpr("dimension", "shard AS at_shard").distinct(), "dimension")
+        .drop("dimension")
     )
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -150,7 +147,8 @@ def _search_shard(
     if not len(block):
         return pa.schema({"query_id": "int64", "vec_id": "int64", "score": "float64"}).empty_table()
     shard = shard.sort_by("node")
-    vectors, queries = _matrix(shard["vector"]), _matrix(block["query"])
+    block = pa.Table.from_struct_array(block["queries"][0].values)
+    vectors, queries = _matrix(shard["vector"]), _matrix(block["vector"])
     entries = np.flatnonzero(shard["is_entry"].to_numpy())
     graph = Graph(on_sphere(vectors), _matrix(shard["neighbours"]), entries)
     nodes = graph.search(directions(queries), beam)
@@ -166,7 +164,7 @@ def _search_shard(
     nodes, scores = nodes[rows, columns], scores[rows, columns]
     members = Ragged.from_arrow(shard["vec_ids"])
     places = ranges(members.offsets[nodes], np.minimum(members.lengths[nodes], k + 1))
-    query_ids = block["query_id"].to_numpy()[rows[places.owners]]
+    query_ids = block["vec_id"].to_numpy()[rows[places.owners]]
     vec_ids = members.values[places.values]
     found = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores[places.owners]})
     return found.filter(query_ids != vec_ids) if skip_own_id else found
