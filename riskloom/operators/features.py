@@ -65,11 +65,14 @@ def fill_missing(features: DataFrame) -> DataFrame:
     return features.fillna({name: defaults[name] for name in features.columns if name in defaults})
 
 
-def raw_statistics(payments: DataFrame, *others: Column) -> DataFrame:
-    """Like ``customer_statistics`` with any other aggregates, but null where undefined."""
+def raw_statistics(payments: DataFrame, *others: Column, keep_unowned: bool = False) -> DataFrame:
+    """Like ``customer_statistics`` with any other aggregates, but null where undefined.
+
+    With ``keep_unowned``, the payments without a customer share a row.
+    """
     require_columns(payments, RFM_INPUTS)
     aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _AGGREGATES.items()]
-    measured = with_measurements(with_customer(payments))
+    measured = with_measurements(payments if keep_unowned else with_customer(payments))
     return measured.groupBy("customer_id").agg(*aggregates, *others)
 
 
@@ -105,15 +108,15 @@ def customer_modes(payments: DataFrame) -> DataFrame:
     return counts.groupBy("customer_id").agg(*winners)
 
 
-def customer_profiles(payments: DataFrame) -> DataFrame:
+def customer_profiles(payments: DataFrame, keep_unowned: bool = False) -> DataFrame:
     """Per customer, all ``FEATURES`` and the ``frequency`` and ``last_time`` behind the label.
 
     Statistics and modes read different columns, and both end partitioned by customer, so
     joining them moves no rows.
     """
     require_columns(payments, FEATURE_INPUTS)
-    modes = customer_modes(payments)
-    return fill_missing(raw_statistics(payments).join(modes, "customer_id", "left"))
+    statistics = raw_statistics(payments, keep_unowned=keep_unowned)
+    return fill_missing(statistics.join(customer_modes(payments), "customer_id", "left"))
 
 
 def build_features(payments: DataFrame) -> DataFrame:
