@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import map_texts
 from riskloom.llm.kernels.tree_scoring import main_text
+from riskloom.llm.kernels.words import decoded
 
 
 def article_text(html: Column) -> Column:
@@ -38,5 +39,4 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
 
 def _articles(pages: pa.Array) -> pa.Array:
-    raw = pages.fill_null("").cast(pa.large_binary()).to_pylist()
-    return pa.array([main_text(page.decode(errors="replace")) for page in raw], pa.string())
+    return pa.array(map(main_text, decoded(pages)), pa.string())

@@ -15,7 +15,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from riskloom.llm.kernels.ragged import Ragged, offsets_of, ranges
-from riskloom.llm.kernels.words import Spans, byte_class, text_bytes
+from riskloom.llm.kernels.words import Spans, byte_class, decoded, text_bytes
 
 _CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 1 << 23
@@ -42,7 +42,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as unsigned 32-bit integers. A null text has none."""
         if not self._piecewise:
-            return _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
+            return _encode_each(self._tokenizer, decoded(texts))
         if self._used > _CACHE_IDS:
             self._forget()
         pieces = split_pieces(texts)

@@ -42,6 +42,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class that tells what its element has or is about, such as "has-sidebar" or "tag-social".
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _TAG_START = re.compile(r"<[A-Za-z/!?]")
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -67,11 +68,13 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements in page order, the root first, and the visible blocks of text."""
     parser = _Parser()
-    # Browsers read a marked section as a comment, where this parser may give up on the page.
-    html = html.replace("<![", "<!_[")
-    # They also drop a tag that the page breaks off in.
+    # Browsers read a marked section as a comment and an absurd character number as unknown, where
+    # this parser may give up on the page.
+    html = _ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_["))
+    # They also drop a tag or comment that the page breaks off in.
     cut_tag = _TAG_START.search(html, html.rfind(">") + 1)
     parser.feed(html[: cut_tag.start()] if cut_tag else html)
+    parser.feed("<!-- -->")
     parser.close()
     parser.end_block()
     return parser.elements, parser.blocks

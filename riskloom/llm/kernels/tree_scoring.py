@@ -53,9 +53,15 @@ def main_text(html: str) -> str:
     furniture = _furniture(elements, _tallies(elements, blocks))
     blocks = [block for block in blocks if block.element not in furniture]
     tallies = _tallies(elements, blocks)
+    containers = {None: None}
+    for element in elements:
+        containers[element] = containers[element.parent] if element.tag in _PROSE else element
     for block in blocks:
-        for container, share in zip(_containers(block.element), _SHARES):
-            tallies[container].score += share * _points(block)
+        container, points = containers[block.element], _points(block)
+        for share in _SHARES:
+            if container:
+                tallies[container].score += share * points
+                container = containers[container.parent]
 
     def merit(element: Element) -> float:
         tally = tallies[element]
@@ -80,10 +86,9 @@ def _points(block: Block) -> float:
     return (for_length + sum(map(block.text.count, _COMMAS))) * (1 - block.link_chars / length)
 
 
-def _containers(element: Element | None) -> Iterator[Element]:
+def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
-        if element.tag not in _PROSE:
-            yield element
+        yield element
         element = element.parent
 
 
@@ -134,7 +139,7 @@ def _furniture(elements: list[Element], tallies: dict[Element, _Tally]) -> set[E
 
 def _with_siblings(best: Element, tallies: dict[Element, _Tally]) -> set[Element]:
     """An article element is whole. Another container grows into a parent that all belongs."""
-    best = next((each for each in _containers(best) if each.tag == "article"), best)
+    best = next((each for each in _lineage(best) if each.tag == "article"), best)
     enough = max(_SIBLING_SHARE * tallies[best].points, _SIBLING_POINTS)
 
     def belongs(sibling: Element) -> bool:

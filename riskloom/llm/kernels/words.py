@@ -59,6 +59,12 @@ def text_bytes(texts: pa.Array) -> Ragged:
     return Ragged(values, bounds - bounds[0])
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """Each text as a string. Spark lets invalid UTF-8 through, which is replaced here."""
+    raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    return [text.decode(errors="replace") for text in raw]
+
+
 def byte_class(members: bytes) -> np.ndarray:
     """A table that tells for each byte whether it is among the members."""
     return np.isin(np.arange(256), list(members))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import Batches, map_texts
 from riskloom.llm.kernels.speaker_model import SHAPE, SpeakerModel
+from riskloom.llm.kernels.words import decoded
 
 _TURNS = "array<struct<role:string, text:string>>"
 
@@ -64,11 +65,10 @@ def render_turns(turns: Column) -> Column:
 def _count(model: SpeakerModel, batches: Batches) -> Batches:
     counts = np.zeros(SHAPE, np.int64)
     for batch in batches:
-        for transcript in batch["transcript"].drop_null():
-            counts += model.count(transcript.as_py())
+        counts += sum(map(model.count, decoded(batch["transcript"])))
     yield pa.record_batch({"cell": np.arange(counts.size), "count": counts.ravel()})
 
 
 def _parse(model: SpeakerModel, transcripts: pa.Array) -> pa.Array:
-    turns = [model.turns(transcript or "") for transcript in transcripts.to_pylist()]
+    turns = [model.turns(transcript) for transcript in decoded(transcripts)]
     return pa.array(turns, pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})))

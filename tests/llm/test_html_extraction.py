@@ -59,9 +59,14 @@ def test_nothing_of_the_article_is_dropped_or_joined():
 
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div><b>" * 20_000 + ONE) == ONE
+    assert main_text("<blockquote>deeper" * 20_000).count("deeper") == 20_000
     assert main_text("<article>" + f"<p><b>{ONE}<br>" * 5000).count(ONE) == 5000
 
 
+def test_broken_references_and_comments_leave_no_markup():
+    assert main_text(f"<p>a &#{'9' * 5000}; b &amp<p>c<!-- <p>never closed") == "a \ufffd b &\n\nc"
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), *"<&#![x "])))
 def test_any_tag_soup_gives_trimmed_blocks(parts):

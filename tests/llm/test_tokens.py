@@ -38,7 +38,8 @@ def as_bytes(ids):
 
 def awkward_texts():
     draw = random.Random(0)
-    parts = [*"abZΣé9.,!'<-  \n\r\t\xa0　́\x85🎮語", "'s", "'ll", "word", "<|endoftext|>"]
+    characters = "abZΣé9.,!'<-  \n\r\t\xa0　́\x85🎮語"
+    parts = [*characters, "'s", "'ll", "word", "<|endoftext|>"]
     return ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
 
 
