@@ -1,7 +1,7 @@
 """One shard of an n-gram model, as an Elias-Fano trie (Pibiri and Venturini, 2017).
 
 An n-gram is a path of word ids, from its last word back to its first. A level keeps three arrays:
-where each parent's children begin, the children's ids, and a one-byte code of each probability.
+where each parent's children begin, the children's ids, and a short code of each probability.
 An id is stored on top of the last value of the range before it. Both pointers and ids are then
 monotone, and a child is found by a successor search relative to its context's range.
 """
@@ -21,7 +21,6 @@ from riskloom.llm.kernels.ragged import number_keys, offsets_of
 UNKNOWN, END, FIRST_WORD = 0, 1, 2
 
 _TAG = b"EFTRIE01"
-_CODE_BITS = 8
 _PSEUDO_COUNT = 0.1
 
 
@@ -85,13 +84,13 @@ class Level:
     codebook: np.ndarray
 
     @classmethod
-    def of(cls, parents: np.ndarray, ids: np.ndarray, values: np.ndarray) -> Level:
+    def of(cls, parents: np.ndarray, ids: np.ndarray, values: np.ndarray, bits: int) -> Level:
         """Encode nodes that are sorted by parent and id."""
         pointers = offsets_of(np.bincount(parents))
         bases = offsets_of(ids[pointers[1:] - 1])
-        codes, codebook = _quantise(values)
+        codes, codebook = _quantise(values, bits)
         monotone_ids = EliasFano.of(np.r_[0, bases[parents] + ids])
-        return cls(EliasFano.of(pointers), monotone_ids, PackedInts.of(codes, _CODE_BITS), codebook)
+        return cls(EliasFano.of(pointers), monotone_ids, PackedInts.of(codes, bits), codebook)
 
     @classmethod
     def load(cls, arrays: Iterator[np.ndarray]) -> Level:
@@ -115,15 +114,15 @@ class Trie:
     levels: tuple[Level, ...]
 
     @classmethod
-    def of(cls, paths: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> Trie:
-        """Smooth and encode counted n-grams, each a column of ``paths``."""
+    def of(cls, paths: np.ndarray, counts: np.ndarray, smoothing: Smoothing, bits: int) -> Trie:
+        """Smooth counted n-grams, each a column of ``paths``, and quantise them to ``bits``."""
         if not len(counts):
             return cls(())
         nodes = _nodes(paths)
         roots, ids, _ = next(nodes)
-        levels = [Level.of(roots, ids, smoothing.alone(ids))]
+        levels = [Level.of(roots, ids, smoothing.alone(ids), bits)]
         for parents, ids, values in _smoothed(ids, nodes, counts, smoothing):
-            levels.append(Level.of(parents, ids, values))
+            levels.append(Level.of(parents, ids, values, bits))
         return cls(tuple(levels))
 
     @classmethod
@@ -199,8 +198,8 @@ def _smoothed(
     yield parents, ids, np.log10(handover * mass / divisor)
 
 
-def _quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _quantise(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Equally wide bins, each of which stands for the mean of its values."""
-    top = (1 << _CODE_BITS) - 1
+    top = (1 << bits) - 1
     codes = np.rint((values - values.min()) * (top / (np.ptp(values) or 1))).astype(np.int64)
     return codes, np.bincount(codes, values) / np.maximum(np.bincount(codes), 1)

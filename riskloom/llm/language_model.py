@@ -40,7 +40,7 @@ _SCORE_UNIT = 1e-6
 
 @dataclass(frozen=True)
 class Settings:
-    """The longest n-gram, the ``Smoothing`` of its priors, and the sizes of the units of work.
+    """The longest n-gram, its ``Smoothing``, the bits of a probability, and the units of work.
 
     A task needs about 25 times ``block_bytes``, or 150 bytes for each of ``shard_tokens``. On a
     large corpus raise both as far as memory allows, to keep the packets between them large.
@@ -49,6 +49,7 @@ class Settings:
     order: int = 3
     strength: float = 8.0
     growth: float = 0.8
+    code_bits: int = 8
     block_bytes: int = 6 << 20
     shard_tokens: int = 1 << 20
 
@@ -141,7 +142,7 @@ def _build_shards(encoded: DataFrame, model: NgramModel) -> None:
         for held in gathered(arrivals, lambda each: each.shape[1], 2 * model.settings.shard_tokens):
             counted = np.hstack([np.vstack(merge_counts(counted[:-1], counted[-1])), *held])
             held.clear()
-        trie = Trie.of(counted[:-1], counted[-1], model.smoothing())
+        trie = Trie.of(counted[:-1], counted[-1], model.smoothing(), model.settings.code_bits)
         trie.write(model.shard_uri(key[0].as_py()))
         ngrams = sum(len(level.codes) for level in trie.levels[1:])
         yield pa.record_batch({"shard": [key[0].as_py()], "n_ngrams": [ngrams]})

@@ -55,8 +55,10 @@ class PlainModel:
         assert row.n_known == sum(ngram[-1] in self.vocabulary for ngram in ngrams)
         assert row.base_score == pytest.approx(sum(math.log10(self.alone(n[-1])) for n in ngrams))
         exact = sum(math.log10(self.probability(ngram)) for ngram in ngrams)
-        # Each n-gram has its own rounding error, which its repeats share.
-        assert row.score == pytest.approx(exact, abs=0.03 * math.hypot(*Counter(ngrams).values()))
+        # The values span less than eight, and a token is off by half a bin and a unit of the sums.
+        per_token = 4 / 2**self.settings.code_bits + 1e-6
+        assert row.score == pytest.approx(exact, abs=per_token * len(ngrams))
+        return exact
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
@@ -71,7 +73,7 @@ def test_the_probabilities_after_any_context_add_up_to_one(order):
 def test_many_blocks_and_shards_score_like_the_plain_model(spark, tmp_path, order):
     hot_pair = [document(n, " ".join(f"w{n * k} of the" for k in range(40))) for n in range(20, 29)]
     rows = [*ODD_DOCUMENTS, *hot_pair, *[document(200 + n, prose(80, n % 15)) for n in range(40)]]
-    settings = Settings(order, block_bytes=1000, shard_tokens=5000)
+    settings = Settings(order, code_bits=18, block_bytes=1000, shard_tokens=5000)
     docs, folder = with_clashes(frame(spark, rows)), str(tmp_path / "model")
     model, scores = train_and_score(docs, F.col("doc_id") % 4 != 1, folder, settings)
     plain = PlainModel([r[1] for r in rows if r[0] is not None and r[0] % 4 != 1], settings)
@@ -95,8 +97,8 @@ def test_context_helps_on_held_out_documents(spark):
     rows = queries.language_model_scores(spark, sample_dir("sf0.001")).collect()
     assert len(rows) == len(texts) and {row.train_tokens for row in rows} == {plain.tokens}
     assert {row.doc_id for row in rows if row.held_out} == held_out
-    for row in rows:
-        plain.assert_scores(row, texts[row.doc_id])
+    exact = sum(plain.assert_scores(row, texts[row.doc_id]) for row in rows)
+    assert sum(row.score for row in rows) == pytest.approx(exact, rel=1e-4)
     gains = sorted(row.score - row.base_score for row in rows if row.held_out)
     assert sum(gains) > 0 and gains[len(gains) // 2] > 0
 

@@ -63,7 +63,11 @@ def test_a_tokenizer_that_splits_elsewhere_gets_whole_texts():
     assert found.to_lists().to_pylist() == [tokenizer.encode("one, two.").ids, []]
 
 
-def test_a_store_reads_back_in_order_and_at_any_position(spark, tmp_path):
+def test_a_store_reads_back_in_order_and_at_any_position(spark, tmp_path, monkeypatch):
+    # Several tasks, each of which writes several shards.
+    monkeypatch.setattr("riskloom.llm.kernels.words.CHUNK_BYTES", 500)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [*ODD_DOCUMENTS, *[document(100 + n, prose(n, n)) for n in range(60)]]
     folder = str(tmp_path / "token store")
     tokenizer = DocumentTokenizer.from_file(spark, tokenizer_path(BYTES), end_id=2)
@@ -78,7 +82,7 @@ def test_a_store_reads_back_in_order_and_at_any_position(spark, tmp_path):
     known = sorted(row[0] for row in rows if row[0] is not None)
     assert [row.doc_id for row in found] == [*known, None, None]
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
-    assert store.manifest().count() > 1
+    assert store.manifest().count() > 8
 
     stream = np.frombuffer(b"".join(row.ids for row in found), "<u4").tolist()
     positions = spark.range(-13, len(stream) + 99, 13).toDF("position")
