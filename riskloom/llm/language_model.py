@@ -29,10 +29,8 @@ from riskloom.llm.word_blocks import each_block, encode_blocks, fit_vocabulary,
 from riskloom.sources.folders import Folder
 
 _PACKETS = "shard bigint, block bigint, packet binary"
-_SCORES = (
-    "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, base_score double,"
-    " score double"
-)
+_PLACE = "block bigint, place bigint"
+_BASE = "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, base_score double"
 _DESCRIPTION = "model.json"
 # Scores are added as whole multiples of this, so that the order of the shards can't matter.
 _SCORE_UNIT = 1e-6
@@ -164,11 +162,9 @@ def _score_blocks(encoded: DataFrame, model: NgramModel) -> DataFrame:
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_look_up, model), "sender bigint, packet binary")
     )
-
-    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _add_up(model, block, answers)
-
-    return encoded.groupBy("block").cogroup(sums.groupBy("sender")).applyInArrow(add_up, _SCORES)
+    rows = encoded.mapInArrow(partial(_without_context, model), f"{_PLACE}, {_BASE}")
+    together = rows.groupBy("block").cogroup(sums.groupBy("sender"))
+    return together.applyInArrow(_add_up, f"{_BASE}, score double")
 
 
 def _paths(tokens: Ragged, order: int) -> np.ndarray:
@@ -220,22 +216,28 @@ def _look_up(model: NgramModel, batches: Batches) -> Batches:
             yield pa.record_batch({"sender": blocks.take(keys), "packet": answers})
 
 
-def _add_up(model: NgramModel, blocks: pa.Table, answers: pa.Table) -> pa.Table:
-    ((block, tokens),) = each_block(blocks.to_batches())
-    units = np.zeros(len(tokens.lengths), np.int64)
+def _without_context(model: NgramModel, batches: Batches) -> Batches:
+    smoothing = model.smoothing()
+    for block, tokens in each_block(batches):
+        counts, size = smoothing.count(tokens.values), len(tokens.lengths)
+        alone = np.log10(smoothing.probability(counts))
+        yield pa.record_batch(
+            {
+                "block": pa.repeat(block["block"][0], size),
+                "place": np.arange(size),
+                "doc_id": block["doc_ids"].flatten(),
+                "is_training": block["is_training"].flatten(),
+                "n_tokens": tokens.lengths,
+                "n_known": Ragged(counts > 0, tokens.offsets).sums(),
+                "base_score": np.add.reduceat(alone, tokens.offsets[:-1]),
+            }
+        )
+
+
+def _add_up(documents: pa.Table, answers: pa.Table) -> pa.Table:
+    units = np.zeros(len(documents), np.int64)
     for packet in answers["packet"]:
         places, sizes, is_negative = unpack(packet.as_py())
         units[places] += np.where(is_negative, -sizes, sizes)
-    smoothing = model.smoothing()
-    counts = smoothing.count(tokens.values)
-    alone = np.log10(smoothing.probability(counts))
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"].flatten(),
-            "is_training": block["is_training"].flatten(),
-            "n_tokens": tokens.lengths,
-            "n_known": Ragged(counts > 0, tokens.offsets).sums(),
-            "base_score": np.add.reduceat(alone, tokens.offsets[:-1]),
-            "score": np.minimum(units, 0) * _SCORE_UNIT,
-        }
-    )
+    in_place = documents.sort_by("place").drop_columns(["block", "place"])
+    return in_place.append_column("score", pa.array(np.minimum(units, 0) * _SCORE_UNIT))
