@@ -47,7 +47,11 @@ _ROLE_NAMES = {
 }
 
 _NAME = r"([^\W\d_][\w.'-]{0,19}(?: [\w.'-]{1,20})?)"
-# After an optional time: "**Name:**", "### Name:", "[Name]", "<|name|>", "<name>" or "Name:".
+# The control tokens with which chat templates open a turn, and those that close one.
+_OPENING = r"(?:<\|im_start\|>|<start_of_turn>|<\|start_header_id\|>)"
+_CLOSING = re.compile(rf"(?:<\|im_end\|>|<end_of_turn>|<\|eot_id\|>)\s*(?={_OPENING}|$)")
+# After an optional time: "**Name:**", "### Name:", "[Name]", a name behind a template's opening,
+# "<|name|>", "<name>" or "Name:".
 _MARKER = re.compile(
     r"(?:[\[(]?\d\d?:\d\d(?::\d\d)?[\])]? )?(?:"
     + "|".join(
@@ -55,6 +59,7 @@ _MARKER = re.compile(
             rf"\*\*{_NAME}(?::\*\*|\*\*:)",
             rf"#{{1,4}} {_NAME}(?::|$)",
             rf"\[{_NAME}\]:?",
+            rf"{_OPENING}{_NAME}(?:<\|end_header_id\|>|$)",
             rf"<\|{_NAME}\|>",
             rf"<{_NAME}>",
             rf"{_NAME}:(?!\S)",
@@ -130,7 +135,7 @@ class SpeakerModel:
 def read_lines(transcript: str) -> list[Line]:
     """The non-empty lines of a transcript, with their features."""
     texts, gaps, fenced, empty, in_fence = [], [], [], 0, False
-    for text in re.split(r"\r\n?|\n", transcript.strip()):
+    for text in re.split(r"\r\n?|\n", _without_closings(transcript.strip())):
         if not text.strip():
             empty += 1
             continue
@@ -144,12 +149,19 @@ def read_lines(transcript: str) -> list[Line]:
     lines = []
     for text, gap, match, marker in zip(texts, gaps, matches, _markers(matches, fenced)):
         content = text[match.end() :] if marker < Marker.QUOTED else text
-        spacing = (Gap.YES if gap or not lines else Gap.NO) if has_gaps else Gap.NONE_ANYWHERE
+        # The space under a marker that stands alone is layout, and no sign of another turn.
+        is_apart = not lines or (gap and lines[-1].content.strip())
+        spacing = (Gap.YES if is_apart else Gap.NO) if has_gaps else Gap.NONE_ANYWHERE
         asks, length = content.rstrip().endswith("?"), bisect(_LENGTH_STEPS, len(content))
         lines.append(Line(text, content, gap, (marker, spacing, asks, length)))
     return lines
 
 
+def _without_closings(transcript: str) -> str:
+    """In a transcript that a template wrote, the token that closes a turn only ends its line."""
+    return _CLOSING.sub("\n", transcript) if re.match(_OPENING, transcript) else transcript
+
+
 def _markers(matches: list[re.Match | None], fenced: list[bool]) -> list[Marker]:
     """The style of a transcript is that of its first line, or else its most frequent one."""
     unfenced = [match for match, is_fenced in zip(matches, fenced) if match and not is_fenced]

@@ -16,12 +16,16 @@ PRIOR = SpeakerModel.from_counts(np.zeros(SHAPE), 1)
 CASES = {
     "System: Be brief.\nUser: Hi\nthere\nAssistant: Hello": "s:Be brief.|u:Hi\nthere|a:Hello",
     "### Human\r\nHi\r\n\r\n### Bot\r\nOne.\r\n\r\nTwo.": "u:Hi|a:One.\n\nTwo.",
+    "### User\n\nHi\n\n### Assistant\n\nHello": "u:Hi|a:Hello",
     "[10:02] <kim> Ready?\n[10:03] <sam> Yes\n[10:04] <kim> Good": "u:Ready?|a:Yes|u:Good",
     "**Agent:** Welcome\n**Robin:** Hi\n**Agent:** Yes?": "a:Welcome|u:Hi|a:Yes?",
     "Q: Why?\nQ: Tell me\nA: Luck.\nNote: it varies": "u:Why?|u:Tell me|a:Luck.\nNote: it varies",
     "User: Log?\nAI: ```\nUser: root\n```": "u:Log?|a:```\nUser: root\n```",
     "[user] Fix this:\nAssistant: helo\n[assistant] Done": "u:Fix this:\nAssistant: helo|a:Done",
     "User: One?\n\nIt is.\n\nUser: Two?\n\nAI: Too.": "u:One?|a:It is.|u:Two?|a:Too.",
+    "<start_of_turn>user\nHi<end_of_turn>\n<start_of_turn>model\nYes?<end_of_turn>": "u:Hi|a:Yes?",
+    "<|start_header_id|>user<|end_header_id|>\n\nHi<|eot_id|>"
+    "<|start_header_id|>assistant<|end_header_id|>\n\nYes?<|eot_id|>": "u:Hi|a:Yes?",
     "Is it far?\n\nNot very.\nA mile.\n\nOn foot?\n\nYes.": (
         "u:Is it far?|a:Not very.\nA mile.|u:On foot?|a:Yes."
     ),
@@ -81,5 +85,12 @@ def test_odd_rows_are_rendered_and_control_tokens_are_disarmed(spark):
     assert format_chats(rows.limit(0), fit_speaker_model(rows.limit(0))).collect() == []
 
 
+def test_a_canonical_chat_is_formatted_as_itself(spark):
+    rows = frame(spark, [(n, made_up_chat(n)[1]) for n in range(200)], "n int, transcript string")
+    once = format_chats(rows, PRIOR)
+    twice = format_chats(once.selectExpr("n", "chat AS transcript"), PRIOR)
+    assert sorted(twice.collect()) == sorted(once.collect())
+
+
 def test_a_very_long_transcript_is_decoded_whole():
     assert len(PRIOR.turns("User: Again?\nAssistant: Yes.\n" * 10_000)) == 20_000
