@@ -33,14 +33,20 @@ FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
     " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
     " dialog disqus footer gdpr header masthead menu menubar modal nav navbar navigation newsletter"
-    " notice pager pagination popup promo recommended related replies reply share sharing sidebar"
-    " signup social sponsor sponsored subscribe toolbar widget".split()
+    " notice pager pagination popup promo recommended related replies reply respond responses share"
+    " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story".split())
 
+# A furniture word that is run together with its place or its shape, as in "topnav" or "commentlist".
+_PLACES = "bottom|global|left|main|page|reader|right|side|site|top|user"
+_SHAPES = "area|bar|block|box|container|form|item|links|list|section|slot|thread|unit|wrap|wrapper"
+_COMPOUND = re.compile(f"(?:{_PLACES})?({'|'.join(sorted(FURNITURE_WORDS))})(?:{_SHAPES})?")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class that tells what its element has or is about, such as "has-sidebar" or "tag-social".
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# A class that tells what its element has, allows or is about: "has-sidebar", "comments-open".
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|comments[-_](?:open|closed|enabled|disabled))"
+)
 _TAG_START = re.compile(r"<[A-Za-z/!?]")
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -172,7 +178,8 @@ def _hint_words(attributes: dict[str, str | None]) -> frozenset[str]:
     if not attributes:
         return frozenset()
     hints = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return frozenset(map(str.lower, _WORD.findall(_DESCRIPTIVE_CLASS.sub("", hints))))
+    words = map(str.lower, _WORD.findall(_DESCRIPTIVE_CLASS.sub("", hints)))
+    return frozenset(match[1] if (match := _COMPOUND.fullmatch(word)) else word for word in words)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

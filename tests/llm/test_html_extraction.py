@@ -24,6 +24,11 @@ LAYOUTS = {
         <footer>Filed under news</footer></article></main><footer><p>{CHATTER}</footer>""",
     "longer comments": f"""<div class="post">{STORY}</div>
         <section id="comments">{f"<article><p>{CHATTER}</article>" * 30}</section>""",
+    "names run together": f"""<div id="siteheader"><p>{CHATTER}</div>
+        <div class="post comments-open">{STORY}<div class="adbox"><p>{CHATTER}</div></div>
+        <ol class="commentlist">{f"<li><p>{CHATTER}" * 9}</ol><p id="cookiebar">{CHATTER}""",
+    "names that only look alike": f"""<div class="commentary navy"><h1 class="subheader">Title</h1>
+        <p class="lead">{ONE}<p class="address">{TWO}<p class="shared">{THREE}</div>""",
     "no names": f"""<div>{LINKS}</div><div>We use cookies.</div>
         <div><div>{STORY}<div>{LINKS}</div></div><div>{LINKS}<p>About us</div></div>
         <div>All rights reserved, always.</div>""",
