@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.kernels.words import chunks
+from riskloom.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
+_COPIES_PER_RUN = 1024
+
 
 def map_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """Apply a kernel to whole texts, a small chunk of each Arrow batch at a time."""
@@ -39,17 +42,32 @@ def row_identity(*columns: str) -> Column:
     return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), *hashes)
 
 
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """Each ``identity``'s row as often as its positive ``copies`` says, numbered as ``copy``.
+
+    Only a first run of copies is written out where the row lies. Further runs are dealt to all
+    tasks, so just the much-repeated rows are shuffled, once for each run.
+    """
+    later_starts = F.expr(f"sequence({_COPIES_PER_RUN}, copies - 1, {_COPIES_PER_RUN})")
+    later_runs = (
+        rows.where(F.col("copies") > _COPIES_PER_RUN)
+        .withColumn("copy", F.explode(later_starts))
+        .repartition(shuffle_partitions(rows.sparkSession), "identity", "copy")
+    )
+    numbers = F.expr(f"sequence(copy, least(copy + {_COPIES_PER_RUN}, copies) - 1)")
+    runs = rows.withColumn("copy", F.lit(0)).unionByName(later_runs)
+    return runs.withColumn("copy", F.explode(numbers)).drop("copies")
+
+
 def take_rows(docs: DataFrame, identity: Column, wanted: DataFrame) -> DataFrame:
     """Whole rows of ``docs``, as often as ``wanted`` says in ``identity`` and ``copies``.
 
     Repeats of a row are merged before the shuffle, so they can't crowd a task.
     """
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return (
-        rows.dropDuplicates(["identity"])
-        .join(wanted.where("copies > 0"), "identity")
-        .select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
-    )
+    counts = wanted.selectExpr("identity", "bigint(copies) AS copies").where("copies > 0")
+    taken = rows.dropDuplicates(["identity"]).join(counts, "identity")
+    return numbered_copies(taken).select("row.*")
 
 
 def hash_slice(hashes: Column, slices: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant, doubles
 from riskloom.functions.numeric import or_zero
-from riskloom.llm.frames import hash_slice, join_ranges, row_identity, take_rows
+from riskloom.llm.frames import hash_slice, join_ranges, numbered_copies, row_identity, take_rows
 from riskloom.llm.staging import staged
 from riskloom.operators.lookups import look_up
 from riskloom.operators.ordering import SLICE, Slices, running_totals, slice_count
@@ -61,7 +61,7 @@ class Mix:
         """
         times = F.round(F.try_divide("taken", "size"))
         wanted = self.usage().groupBy("identity").agg(F.sum(times).alias("copies"))
-        return take_rows(docs, _identity(), wanted)
+        return take_rows(docs, _identity(), staged(wanted))
 
 
 def mix_sources(
@@ -80,9 +80,10 @@ def mix_sources(
     excess is shared out by weight. A source gives its target rounded to a whole word, so its last
     block may be short.
 
-    Each row is a document, whether its ``doc_id`` is null or repeated. Nothing is taken from a
-    null or empty text, and a long one spans blocks. The order comes from a seeded hash of id and
-    text, so reruns agree. No rows give an empty mix, and other columns are ignored.
+    Each row is a document, whether its ``doc_id`` is null or repeated, and the repeats of a row
+    are shuffled apart. Nothing is taken from a null or empty text, and a long one spans blocks.
+    The order comes from a seeded hash, so reruns agree. No rows give an empty mix, and other
+    columns are ignored.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or not all(0 <= weight < math.inf for weight in given):
@@ -90,15 +91,7 @@ def mix_sources(
     if budget_share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("the budget can't be negative, and epochs and blocks must be positive")
 
-    sizes = staged(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col("doc_id").cast("bigint"),
-            _identity().alias("identity"),
-            F.expr(_KEY_OF_SOURCE).alias("source_key"),
-            or_zero(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("size"),
-        ).withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
-    )
+    sizes = staged(_sizes_and_draws(docs, seed))
     totals = staged(sizes.groupBy("source_key").agg(F.sum("size").alias("source_size")))
     targets = _with_targets(_with_weights(totals, weights), budget_share, max_epochs)
     in_blocks = targets.withColumn("quota", F.round("target").cast("bigint")).withColumn(
@@ -139,6 +132,23 @@ def _identity() -> Column:
     return row_identity("text", "source")
 
 
+def _sizes_and_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """Each row's ``size`` and its own ``draw``. Its number holds only once the result is stored."""
+    distinct = docs.groupBy(
+        _identity().alias("identity"),
+        F.expr(_KEY_OF_SOURCE).alias("source_key"),
+        or_zero(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("size"),
+    ).agg(F.count("*").alias("copies"))
+    return numbered_copies(distinct).select(
+        F.monotonically_increasing_id().alias("row"),
+        "identity.doc_id",
+        "identity",
+        "source_key",
+        "size",
+        F.xxhash64(F.lit(seed), "identity", "copy").alias("draw"),
+    )
+
+
 def _sum_along(sources: DataFrame, order: list[str], counts: list[str]) -> DataFrame:
     """The ``running_totals`` of the sources: in one task if they prove few, else in slices."""
     few = small_copy(sources)

@@ -90,6 +90,19 @@ def test_blocks_are_full_and_every_stretch_is_close_to_the_weights(spark):
     assert sorted(again.pieces.drop("row").collect()) == sorted(p[:3] + p[4:] for p in pieces)
 
 
+def test_the_repeats_of_a_row_are_shuffled_apart_and_written_by_several_tasks(spark):
+    docs = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, -1, id) AS doc_id", "'two words' AS text", "'web' AS source"
+    )
+    mix = mix_sources(docs, [1], block_words=3000)
+    per_block = mix.pieces.where("doc_id = -1").groupBy("slot").count().collect()
+    assert [count for _, count in per_block] == pytest.approx([500] * 20, rel=0.2)
+
+    written = mix.resample(docs).selectExpr("doc_id", "spark_partition_id() AS task").collect()
+    per_task = Counter(row.task for row in written if row.doc_id == -1)
+    assert per_task.total() == 10_000 and max(per_task.values()) < 5000
+
+
 @pytest.mark.parametrize("slots", [1, 2, 6, 89, 30_030, 10**12])
 def test_the_stride_visits_every_slot(slots):
     assert math.gcd(golden_stride(slots), slots) == 1
