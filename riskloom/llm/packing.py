@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import Batches, ids_and_texts
+from riskloom.llm.frames import Batches, ids_and_texts, numbered_copies, row_identity
 from riskloom.llm.kernels.ragged import Ragged, gathered, offsets_of, ranges
 from riskloom.llm.kernels.words import chunks
 from riskloom.llm.tokenization import DocumentTokenizer
@@ -49,13 +49,13 @@ def pack_sequences(
     document's ``doc_tokens`` and its ``offset`` in the sequence. Every token lies in one piece.
     Sequence ids are unique but not consecutive, and don't depend on how the input is partitioned.
 
-    Each row is a document, whether its ``doc_id`` is null or repeated. A null or empty text is
-    just the end id. Pieces of equal length go in the order of a seeded hash. A group that repeated
-    rows blow up is packed in parts. No rows give no sequences, and other columns are ignored.
+    Each row is a document, whether its ``doc_id`` is null or repeated, and each repeat of a row
+    draws its own group. A null or empty text is just the end id. Pieces of equal length go in the
+    order of a seeded hash. A group that very long texts blow up is packed in parts. No rows give
+    no sequences, and other columns are ignored.
     """
-    rows = ids_and_texts(docs)
-    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
-    groups = (rows.agg(F.sum(weight)).first()[0] or 0) // packing.group_bytes + 1
+    rows, total_bytes = _with_copy_numbers(docs)
+    groups = total_bytes // packing.group_bytes + 1
 
     def pack_group(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         first_id = key[0].as_py() << _NUMBER_BITS
@@ -66,8 +66,9 @@ def pack_sequences(
             first_id += len(packed)
             yield packed
 
+    draw = F.xxhash64(F.lit(packing.seed), "identity", F.col("copy").cast("bigint"))
     return (
-        rows.withColumn("draw", F.xxhash64(F.lit(packing.seed), "doc_id", "text"))
+        rows.select("doc_id", "text", draw.alias("draw"))
         .withColumn("group", F.pmod("draw", F.lit(groups)))
         .groupBy("group")
         .applyInArrow(pack_group, _SEQUENCES)
@@ -105,6 +106,21 @@ def first_fit(lengths: Sequence[int], capacity: int) -> list[int]:
     return bins
 
 
+def _with_copy_numbers(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their ``identity`` and ``copy`` number, and what they weigh together.
+
+    Numbering takes a shuffle of the texts, which is spared where the weighing finds no repeats.
+    """
+    rows = ids_and_texts(docs, identity=row_identity("text"))
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
+    copies = F.count("*").alias("copies")
+    weighed = rows.groupBy("identity").agg(F.sum(weight).alias("weight"), copies)
+    total_bytes, has_repeats = weighed.selectExpr("sum(weight)", "any(copies > 1)").first()
+    if not has_repeats:
+        return rows.withColumn("copy", F.lit(0)), total_bytes or 0
+    return numbered_copies(rows.groupBy(*rows.columns).agg(copies)), total_bytes
+
+
 def _pack(doc_ids: pa.Array, tokens: Ragged, first_id: int, packing: Packing) -> pa.RecordBatch:
     capacity, doc_tokens = packing.max_length, tokens.lengths
     cuts = ranges(np.zeros_like(doc_tokens), -(-doc_tokens // capacity), step=capacity)

@@ -85,9 +85,10 @@ def write_token_store(
     """
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
-    order = F.asc_nulls_last("doc_id"), F.col("tie_break")
+    # Repeats are interchangeable, so their partition may split them. A retried task has the same.
+    order = F.asc_nulls_last("doc_id"), F.col("tie_break"), F.col("origin")
     shards = staged(
-        ids_and_texts(docs)
+        ids_and_texts(docs, origin=F.spark_partition_id())
         .withColumn("tie_break", F.xxhash64("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -135,14 +135,36 @@ def test_every_token_is_packed_once_however_rows_are_laid_out(spark):
     assert in_order(again.collect()) == in_order(sequences)
 
 
-def test_a_group_blown_up_by_one_repeated_row_is_packed_in_parts(spark):
+def test_a_group_blown_up_by_long_texts_is_packed_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.kernels.words.CHUNK_BYTES", 500)
     rows = [document(1, prose(2000, 0))] * 120
     tokenizer = DocumentTokenizer.from_file(spark, tokenizer_path(WORDS), end_id=1)
-    packed = pack_sequences(frame(spark, rows), tokenizer, Packing(group_bytes=10_000))
+    packed = pack_sequences(frame(spark, rows), tokenizer, Packing(group_bytes=2000))
     sizes = packed.select("sequence_id", "n_tokens").collect()
     assert sum(dict(sizes).values()) == 120 * len(ids_of(WORDS, rows[0][1], 1))
 
 
+def test_the_repeats_of_a_row_spread_over_all_groups(spark):
+    rows = [document(n, prose(12, n)) for n in [*[0] * 3000, *range(1000)]]
+    tokenizer = DocumentTokenizer.from_file(spark, tokenizer_path(WORDS), end_id=1)
+    packed = pack_sequences(frame(spark, rows), tokenizer, Packing(group_bytes=20_000))
+    pieces = list_pieces(packed).select("doc_id", "sequence_id").collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(row[0] for row in rows)
+    groups = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(groups) > 10 and max(groups.values()) < 2 * min(groups.values())
+
+
+def test_the_repeats_of_a_row_are_stored_by_several_tasks(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(0, 4000, 1, 8).selectExpr("if(id % 2 = 0, 998, id) AS doc_id", "'a' AS text")
+    tokenizer = DocumentTokenizer.from_file(spark, tokenizer_path(BYTES), end_id=2)
+    store = write_token_store(docs, tokenizer)
+    assert max(shard.n_documents for shard in store.manifest().collect()) < 1000
+    stored = store.documents().orderBy("start").select("doc_id").collect()
+    assert stored == sorted(docs.select("doc_id").collect())
+
+
 def test_packed_pieces_leave_little_padding(spark):
     pieces = queries.packed_pieces(spark, sample_dir("sf0.001")).collect()
     texts = dict(zip(*sample_table("documents").select(["doc_id", "text"]).to_pydict().values()))
