@@ -48,15 +48,15 @@ def numbered_copies(rows: DataFrame) -> DataFrame:
     Only a first run of copies is written out where the row lies. Further runs are dealt to all
     tasks, so just the much-repeated rows are shuffled, once for each run.
     """
-    later_starts = F.expr(f"sequence({_COPIES_PER_RUN}, copies - 1, {_COPIES_PER_RUN})")
     later_runs = (
         rows.where(F.col("copies") > _COPIES_PER_RUN)
-        .withColumn("copy", F.explode(later_starts))
-        .repartition(shuffle_partitions(rows.sparkSession), "identity", "copy")
+        .withColumn("run", F.expr(f"explode(sequence(1, (copies - 1) div {_COPIES_PER_RUN}))"))
+        .repartition(shuffle_partitions(rows.sparkSession), "identity", "run")
     )
-    numbers = F.expr(f"sequence(copy, least(copy + {_COPIES_PER_RUN}, copies) - 1)")
-    runs = rows.withColumn("copy", F.lit(0)).unionByName(later_runs)
-    return runs.withColumn("copy", F.explode(numbers)).drop("copies")
+    first = F.col("run") * _COPIES_PER_RUN
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_RUN, "copies") - 1)
+    runs = rows.withColumn("run", F.lit(0)).unionByName(later_runs)
+    return runs.withColumn("copy", F.explode(numbers)).drop("copies", "run")
 
 
 def take_rows(docs: DataFrame, identity: Column, wanted: DataFrame) -> DataFrame:
