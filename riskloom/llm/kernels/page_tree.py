@@ -38,7 +38,7 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story".split())
 
-# A furniture word that is run together with its place or its shape, as in "topnav" or "commentlist".
+# A furniture word run together with its place or its shape, as in "topnav" or "commentlist".
 _PLACES = "bottom|global|left|main|page|reader|right|side|site|top|user"
 _SHAPES = "area|bar|block|box|container|form|item|links|list|section|slot|thread|unit|wrap|wrapper"
 _COMPOUND = re.compile(f"(?:{_PLACES})?({'|'.join(sorted(FURNITURE_WORDS))})(?:{_SHAPES})?")
