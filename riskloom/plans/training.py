@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scores import predicted_class
 from riskloom.models import tuning
-from riskloom.models.fitting import FITTERS, NEWTON, examples_of, side_by_side
+from riskloom.models.fitting import FITTERS, MLLIB, NEWTON, examples_of, side_by_side
 from riskloom.models.inference import customer_probability
 from riskloom.models.model import BOOSTED, FAMILIES, FOREST, LOGISTIC, RiskModel
 from riskloom.models.registry import ModelRegistry
@@ -24,8 +24,8 @@ from riskloom.sources.workspace import fitted_table, materialize
 # Modest models of each family, which suffice to exercise saving and loading.
 ROUNDTRIP_PARAMS = {
     LOGISTIC: {"C": 1},
-    FOREST: {"n_estimators": 50, "max_depth": 5},
-    BOOSTED: {"n_estimators": 50, "max_depth": 3, "learning_rate": 0.1},
+    FOREST: {"n_estimators": 50, "max_depth": 5, "grower": MLLIB},
+    BOOSTED: {"n_estimators": 50, "max_depth": 3, "learning_rate": 0.1, "grower": MLLIB},
 }
 
 
@@ -68,7 +68,8 @@ def random_forest(
     It learns from all training customers, or from about ``max_examples`` of them if that is set.
     """
     params = {"n_estimators": n_estimators, "max_depth": max_depth, "max_examples": max_examples}
-    return _train_and_predict(Outputs(spark, output_dir), data_dir, FOREST, **params)[1]
+    outputs = Outputs(spark, output_dir)
+    return _train_and_predict(outputs, data_dir, FOREST, grower=MLLIB, **params)[1]
 
 
 def boosted_trees(
@@ -81,7 +82,8 @@ def boosted_trees(
 ) -> DataFrame:
     """Train and save gradient-boosted trees, and predict each labelled customer."""
     params = {"n_estimators": n_estimators, "max_depth": max_depth, "learning_rate": learning_rate}
-    return _train_and_predict(Outputs(spark, output_dir), data_dir, BOOSTED, **params)[1]
+    outputs = Outputs(spark, output_dir)
+    return _train_and_predict(outputs, data_dir, BOOSTED, grower=MLLIB, **params)[1]
 
 
 def grid_search(
