@@ -26,6 +26,8 @@ from riskloom.sources.workspace import scratch_path
 
 # The fewest writes that are worth merging.
 WRITES_PER_MERGE = 8
+# The largest table of which a bit per row is broadcast.
+_MASKED_BYTES = 8 * 1024**3
 
 _VERSION = "table_version"
 # In a merged folder, the version in which each row was first written.
@@ -97,7 +99,9 @@ class StoredTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that equal a row of ``matching`` in its key columns."""
-        return self._current(self._live(), matching).drop(_ORIGIN)
+        live = self._live()
+        rows = self._current(live) if matching is None else self._look_up(live, matching)
+        return rows.drop(_ORIGIN)
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The appended rows of some days or months. The other partitions aren't even listed."""
@@ -138,7 +142,7 @@ class StoredTable:
         sizes = [self._describe(commit).get("bytes", 0) for commit in live]
         for first in range(len(live) - WRITES_PER_MERGE + 1):
             if sizes[first] <= sum(sizes[first + 1 :]):
-                rows, layout = self._current(live[first:]), self._layout()
+                rows, layout = self._look_up(live[first:]), self._layout()
                 action = live[-1].action if first else "replace"
                 rows = rows.hint("rebalance", *layout["partition_by"])
                 self._write(rows, action, "", layout, {}, live[first].since)
@@ -151,24 +155,43 @@ class StoredTable:
             live = [*(earlier for earlier in live if earlier.version < since), commit]
         return live
 
-    def _current(self, commits: Sequence[Commit], matching: DataFrame | None = None) -> DataFrame:
-        def scan(some: Sequence[Commit]) -> DataFrame:
-            rows = self._scan(some)
+    def _look_up(self, commits: Sequence[Commit], matching: DataFrame | None = None) -> DataFrame:
+        """Find the wanted rows from their keys alone, and pick them by their place in the files.
+
+        No whole row is shuffled, least of all the superseded ones, which soon are the majority.
+        """
+
+        def matched(rows: DataFrame) -> DataFrame:
             if matching is None:
                 return rows
             return rows.join(matching, _alike(rows, matching, matching.columns), "left_semi")
 
+        if all(commit.action != "upsert" for commit in commits[1:]):
+            return matched(self._scan(commits))
+        word = ["_file", "_word"]
+        places = (
+            F.expr("xxhash64(_metadata.file_path) AS _file"),
+            F.expr("_metadata.row_index DIV 64 AS _word"),
+            F.expr("shiftleft(1L, int(_metadata.row_index % 64)) AS _bit"),
+        )
+        wanted = matched(_newest(self._scan(commits, *places), self._layout()["key"]))
+        masks = wanted.groupBy(*word).agg(F.bit_or("_bit").alias("_mask"))
+        if sum(self._describe(commit).get("bytes", 0) for commit in commits) <= _MASKED_BYTES:
+            masks = F.broadcast(masks)
+        picked = self._scan(commits, *places).join(masks, word).where("(_mask & _bit) != 0")
+        return picked.drop(*word, "_bit", "_mask")
+
+    def _current(self, commits: Sequence[Commit]) -> DataFrame:
         key = self._layout()["key"]
         upserts = [commit for commit in commits[1:] if commit.action == "upsert"]
         if not upserts:
-            return scan(commits)
-        changes = scan(upserts)
+            return self._scan(commits)
+        changes = self._scan(upserts)
         if len(upserts) > 1:
-            newest_first = Window.partitionBy(*key).orderBy(F.desc(_ORIGIN))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        base, changed = scan(commits[: -len(upserts)]), self._scan(upserts)
+            changes = _newest(changes, key)
+        base, changed = self._scan(commits[: -len(upserts)]), self._scan(upserts)
         unchanged = base.join(changed, _alike(base, changed, key), "left_anti")
-        return changes.drop("_age").union(unchanged)
+        return changes.union(unchanged)
 
     def _describe(self, commit: Commit) -> dict:
         if commit not in self._descriptions:
@@ -180,10 +203,10 @@ class StoredTable:
             raise FileNotFoundError(f"no finished write in {self._path}")
         return self._describe(self._commits[-1])
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan_folders([self._folder(commit.version) for commit in commits])
+    def _scan(self, commits: Sequence[Commit], *others: Column) -> DataFrame:
+        return self._scan_folders([self._folder(commit.version) for commit in commits], *others)
 
-    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
+    def _scan_folders(self, folders: Sequence[str], *others: Column) -> DataFrame:
         schema = StructType.fromJson(self._layout()["schema"])
         versioned = StructType(list(schema)).add(_ORIGIN, "long").add(_VERSION, "long")
         if folders:
@@ -193,7 +216,7 @@ class StoredTable:
             rows = self._spark.createDataFrame([], versioned).limit(0)
         # Partition columns come back last, wherever they stood.
         quoted = ["`" + name.replace("`", "``") + "`" for name in schema.names]
-        return rows.select(*quoted, F.coalesce(_ORIGIN, _VERSION).alias(_ORIGIN))
+        return rows.select(*quoted, F.coalesce(_ORIGIN, _VERSION).alias(_ORIGIN), *others)
 
     def _started_versions(self) -> list[int]:
         names = Folder(self._spark, self._path).names()
@@ -229,6 +252,11 @@ def _layout_of(rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[
     return {"schema": rows.schema.jsonValue(), "key": list(key), "partition_by": list(partition_by)}
 
 
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*key).orderBy(F.desc(_ORIGIN))
+    return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+
+
 def _alike(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [left[name].eqNullSafe(right[name]) for name in columns]
 

@@ -1,4 +1,5 @@
 import math
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -71,6 +72,21 @@ def test_small_upserts_merge_without_rewriting_a_large_table(spark, output_dir,
     assert sorted(some.collect()) == [(1, "e"), (98, "b")]
 
 
+def test_a_lookup_finds_the_newest_rows_and_shuffles_only_keys(spark, output_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table, expected = StoredTable(session, output_dir), {}
+    for step in (1, 2, 3):
+        keys = session.range(0, 600, step, 2).selectExpr("nullif(id, 0) AS key")
+        table.upsert(keys.selectExpr("key", f"{step} AS payload"), ["key"])
+        expected |= {key or None: step for key in range(0, 600, step) if key % 7 == 0}
+    found = table.read(matching=session.range(0, 700, 7).selectExpr("nullif(id, 0) AS key"))
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("payload" in columns for columns in shuffled)
+    assert found.count() == len(expected) and dict(found.collect()) == expected
+
+
 def test_merged_appends_keep_their_versions_partitions_and_notes(spark, output_dir, monkeypatch):
     monkeypatch.setattr(stored_table, "WRITES_PER_MERGE", 3)
     table = StoredTable(spark, output_dir)
